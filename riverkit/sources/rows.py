@@ -1,0 +1,13 @@
+"""Datasets from literal records."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A small DataFrame from literal records with a declared schema."""
+    return spark.createDataFrame(list(rows), schema)
