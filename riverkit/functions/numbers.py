@@ -39,9 +39,10 @@ def parse_double(text: Column) -> Column:
     )
 
 
-def _significant_digits(java_text: Column) -> Column:
-    mantissa = F.regexp_replace(java_text, r"E.*$|[-.]", "")
-    return F.length(F.regexp_replace(F.regexp_replace(mantissa, r"^0+", ""), r"0+$", ""))
+def _mantissa_digits(java_text: Column) -> Column:
+    """Digit characters before any exponent: at least the significant digits. String
+    functions only (no regular expression), as this runs on every printed value."""
+    return F.length(F.translate(F.substring_index(java_text, "E", 1), "-.", ""))
 
 
 def _java_layout(sign: Column, digits: Column, exp: Column) -> Column:
@@ -70,44 +71,61 @@ def _java_layout(sign: Column, digits: Column, exp: Column) -> Column:
     return F.concat(sign, body)
 
 
+def _rebuilt_shortest(col: Column) -> Column:
+    """Shortest round-trip digits from 15-, 16- and 17-digit forms, laid out the JVM way.
+
+    The JVM formatter rounds from its own digit string, so each length is tried both as
+    formatted and as the next longer form cut short; the first that reads back exactly wins.
+    Null when none does. Intermediate values are bound once through lambda arguments, since
+    this path is evaluated without generated code.
+    """
+    f15, f16, f17 = (F.format_string(f"%.{p}e", col) for p in (14, 15, 16))
+    forms = [f15, F.regexp_replace(f16, "[0-9]e", "e"), f16, F.regexp_replace(f17, "[0-9]e", "e"), f17]
+    # Tried in order and only as far as needed; most values stop at the first or third form.
+    chosen_case = F.when(forms[0].try_cast("double") == col, forms[0])
+    for form in forms[1:]:
+        chosen_case = chosen_case.when(form.try_cast("double") == col, form)
+    pattern = r"^(-?)([0-9])\.([0-9]*)e([+-][0-9]+)$"
+
+    def parts(c: Column) -> Column:
+        return F.struct(
+            F.regexp_extract(c, pattern, 1).alias("sign"),
+            F.concat(
+                F.regexp_extract(c, pattern, 2),
+                F.regexp_replace(F.regexp_extract(c, pattern, 3), "0+$", ""),
+            ).alias("digits"),
+            F.regexp_extract(c, pattern, 4).try_cast("int").alias("exp"),
+        )
+
+    def lay_out(chosen: Column) -> Column:
+        laid_out = F.transform(F.array(parts(chosen)), lambda t: _java_layout(t["sign"], t["digits"], t["exp"]))[0]
+        return F.when(chosen.rlike(pattern), laid_out)
+
+    return F.transform(F.array(chosen_case), lay_out)[0]
+
+
 def jvm_double_text(col: Column) -> Column:
     """A double as the JVM prints it, with the shortest digits that read back to the same value.
 
     ``NaN``, ``Infinity``, ``-Infinity``, ``0.0`` and ``-0.0`` are spelled out; null stays null.
     Spark's cast already prints in JVM layout, and when that text has at most 15 significant
     digits it is the shortest (two different decimals of 15 or fewer digits never name the
-    same double). Longer texts are rebuilt from 15-, 16- and 17-digit forms, taking the first
-    that reads back exactly. The JVM formatter rounds from its own digit string, so each
-    length is tried both as formatted and as the next longer form cut short.
+    same double). Only longer texts are rebuilt; that rare path runs inside a higher-order
+    function, which keeps the generated code of the common path small.
     """
     java_text = col.cast("string")
-    tidy = F.regexp_replace(
+    mantissa = F.substring_index(java_text, "E", 1)
+    # A fraction ending in 0 after its first digit would be a non-minimal form; drop the zeros.
+    untidy = mantissa.endswith("0") & ~mantissa.endswith(".0")
+    tidy = F.when(untidy, F.regexp_replace(
         F.regexp_replace(java_text, r"(\.[0-9]*?)0+(E|$)", "$1$2"), r"\.(E|$)", ".0$1"
-    )
-    f15, f16, f17 = (F.format_string(f"%.{p}e", col) for p in (14, 15, 16))
-    forms = [
-        f15, F.regexp_replace(f16, "[0-9]e", "e"),
-        f16, F.regexp_replace(f17, "[0-9]e", "e"),
-        f17,
-    ]
-    chosen = F.when(forms[0].cast("double") == col, forms[0])
-    for form in forms[1:]:
-        chosen = chosen.when(form.cast("double") == col, form)
-    pattern = r"^(-?)([0-9])\.([0-9]*)e([+-][0-9]+)$"
-    digits = F.concat(
-        F.regexp_extract(chosen, pattern, 2),
-        F.regexp_replace(F.regexp_extract(chosen, pattern, 3), "0+$", ""),
-    )
-    rebuilt = _java_layout(
-        F.regexp_extract(chosen, pattern, 1), digits,
-        F.regexp_extract(chosen, pattern, 4).cast("int"),
-    )
+    )).otherwise(java_text)
+    rebuilt = F.transform(F.array(col), _rebuilt_shortest)[0]
     special = F.isnan(col) | (col == F.lit(float("inf"))) | (col == F.lit(float("-inf"))) | (col == F.lit(0.0))
     return (
         F.when(col.isNull() | special, java_text)
-        .when(_significant_digits(java_text) <= F.lit(15), tidy)
-        .when(chosen.isNotNull(), rebuilt)
-        .otherwise(tidy)
+        .when(_mantissa_digits(java_text) <= F.lit(15), tidy)
+        .otherwise(F.coalesce(rebuilt, tidy))
     )
 
 
