@@ -65,6 +65,21 @@ def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbered version folders under ``path`` (Hadoop file system, so shared storage works)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted(int(n) for n in names if n.isdigit())
+
+
+def _version_path(path: str, version: int) -> str:
+    return os.path.join(path, f"{version:012d}")
+
+
 def _latest_updates(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """Final result of an update-mode stream: per key, the row of its latest batch."""
     updates = spark.read.schema(f"{schema}, batch_id long").parquet(path)
@@ -143,10 +158,49 @@ def running_counts_stream(lines: DataFrame) -> DataFrame:
     )
 
 
+def running_counts_batches(tokens: DataFrame, run_dir: str, out: str) -> None:
+    """Running word counts over a stream of tokens, kept JVM-side across micro-batches.
+
+    Each micro-batch numbers its occurrences per word with an ordered scan, adds the word's
+    total from the previous version of a totals table, writes the rows under ``out``, and
+    writes the next totals version. A replayed batch reads the same previous version and
+    rewrites the same outputs, so results are exactly once.
+    """
+    spark = tokens.sparkSession
+    totals_path = os.path.join(run_dir, "totals")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = [v for v in _versions(spark, totals_path) if v < batch_id]
+        if earlier:
+            before = spark.read.schema("word string, total long").parquet(_version_path(totals_path, earlier[-1]))
+        else:
+            before = spark.createDataFrame([], "word string, total long")
+        batch.persist()
+        try:
+            running = words.running_word_count(batch)
+            counted = running.join(before, on="word", how="left").select(
+                "line_id", "pos", "word", (F.col("count") + F.coalesce(F.col("total"), F.lit(0))).alias("count")
+            )
+            counted.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+            added = batch.groupBy("word").agg(F.count(F.lit(1)).alias("added"))
+            after = before.join(added, on="word", how="full_outer").select(
+                "word", (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).alias("total")
+            )
+            after.write.mode("overwrite").parquet(_version_path(totals_path, batch_id))
+        finally:
+            batch.unpersist()
+
+    _run_batches(tokens, run_dir, write)
+
+
 def wordcount_stream_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Running word count over a stream of lines: the new total for every occurrence."""
     run_dir = run_dir or work_path(spark, "wordcount-stream")
-    return _run_to_parquet(running_counts_stream(stream_table(spark, folder, "word_lines")), run_dir)
+    out = os.path.join(run_dir, "counts")
+    tokens = words.drop_empty(words.tokenize(stream_table(spark, folder, "word_lines")))
+    running_counts_batches(tokens, run_dir, out)
+    return spark.read.schema("line_id long, pos int, word string, count long").parquet(out) \
+        .select("line_id", "pos", "word", "count")
 
 
 def wordcount_update_batches(spark: SparkSession, folder: str, parts: int = 4) -> DataFrame:
@@ -290,19 +344,20 @@ def temperature_upsert_job(spark: SparkSession, folder: str, run_dir: str | None
     base = read_table(spark, folder, "temperatures")
 
     def table_before(batch_id: int) -> DataFrame:
-        if batch_id == 0:
+        earlier = [v for v in _versions(spark, versions) if v < batch_id]
+        if not earlier:
             return base
-        return spark.read.schema(base.schema).parquet(os.path.join(versions, f"{batch_id - 1:012d}"))
+        return spark.read.schema(base.schema).parquet(_version_path(versions, earlier[-1]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         merged = sinks.upsert_last_values(table_before(batch_id), batch)
-        merged.write.mode("overwrite").parquet(os.path.join(versions, f"{batch_id:012d}"))
+        merged.write.mode("overwrite").parquet(_version_path(versions, batch_id))
 
     _run_batches(stream_table(spark, folder, "readings"), run_dir, write)
-    done = sorted(d for d in os.listdir(versions) if d.isdigit()) if os.path.isdir(versions) else []
+    done = _versions(spark, versions)
     if not done:
         return base
-    return spark.read.schema(base.schema).parquet(os.path.join(versions, done[-1]))
+    return spark.read.schema(base.schema).parquet(_version_path(versions, done[-1]))
 
 
 def reading_index_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,14 +39,18 @@ def test_jump_alert_stream_survives_restarts(spark, workdir):
 def test_running_word_count_stream_equals_batch(spark, workdir):
     values = ["hello flink", "hello  123", "", "hello hello", "Hello world", "hello spark"]
     landing = os.path.join(workdir, "landing")
-    run_dir = os.path.join(workdir, "run")
+    run_dir, table_run = os.path.join(workdir, "run"), os.path.join(workdir, "table-run")
+    out = os.path.join(table_run, "counts")
     for k, (lo, hi) in enumerate([(0, 2), (2, 4), (4, 6)]):
         _land(spark, landing, k, [(i + 1, values[i]) for i in range(lo, hi)], PLAIN_LINES)
         stream = spark.readStream.schema(PLAIN_LINES).option("recursiveFileLookup", "true").parquet(landing)
         result = streams._run_to_parquet(streams.running_counts_stream(stream), run_dir)
+        streams.running_counts_batches(words.drop_empty(words.tokenize(stream)), table_run, out)
     batch = spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], PLAIN_LINES)
-    want = words.running_word_count(words.drop_empty(words.tokenize(batch)))
-    assert rows(result, "line_id", "pos", "word", "count") == rows(want, "line_id", "pos", "word", "count")
+    want = rows(words.running_word_count(words.drop_empty(words.tokenize(batch))), "line_id", "pos", "word", "count")
+    assert rows(result, "line_id", "pos", "word", "count") == want
+    table_result = spark.read.schema("line_id long, pos int, word string, count long").parquet(out)
+    assert rows(table_result, "line_id", "pos", "word", "count") == want
 
 
 def test_user_functions_agree_with_built_ins(spark):
