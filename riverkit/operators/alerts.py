@@ -125,7 +125,9 @@ def rising_alerts(
 
     Plan: an ordered scan gives each reading its clock and previous temperature; a second
     one numbers the sensor's runs between falls; each run's rises then fold independently,
-    so a hot sensor spreads over many tasks by run.
+    so a hot sensor spreads over many tasks by run. The two intermediate results are
+    checkpointed, which writes them to the checkpoint folder once instead of recomputing
+    them for each of their readers.
     """
     clock = F.col("timestamp") if clock is None else clock
     present = readings.where(F.col(value).isNotNull()).select(
@@ -143,14 +145,16 @@ def rising_alerts(
     )
     cur, prev = F.col(value), F.col("__prev")
     comparable = F.col("__prev_order").isNotNull() & ~F.isnan(cur) & ~F.isnan(prev)
+    # Both later scans and the run ends read these rows; a reliable checkpoint (in the
+    # cluster's checkpoint folder) computes them once and cuts the lineage.
     flagged = scanned.select(
         key, order, "clock",
         (comparable & (cur > prev)).alias("rise"),
         (comparable & (cur < prev)).alias("fall"),
-    )
+    ).checkpoint(eager=True)
     runs = ordered_scan(
         flagged, [key], [order], ranges, [RunningSum("run", F.col("fall").cast("long"))]
-    )
+    ).where(F.col("rise") | F.col("fall")).checkpoint(eager=True)
     # The fall that opens run k ends run k - 1.
     ends = runs.where("fall").select(
         key, (F.col("run") - F.lit(1)).alias("run"), F.col("clock").alias("run_end")

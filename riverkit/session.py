@@ -75,3 +75,22 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique path under the shared folder for one run of one job."""
     name = "-".join(p for p in parts if p)
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Make this package importable on executors: zip it into the shared folder and add the
+    zip to the context, as ``--py-files`` would. Functions and classes that run inside tasks
+    (pandas folds, keyed processors, partition sinks) are then found by name."""
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    target = work_path(spark, "riverkit-package") + ".zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    spark.sparkContext.addPyFile(target)
+    return target
