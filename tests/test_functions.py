@@ -8,7 +8,7 @@ from riverkit.functions import blank_tokens, jvm_double_text, jvm_trim, parse_do
 
 
 def java_text(x: float) -> str:
-    """Reference printer: shortest round-trip digits in the JVM's layout."""
+    """Model printer: shortest round-trip digits in the JVM's layout."""
     if x != x:
         return "NaN"
     if math.isinf(x):
