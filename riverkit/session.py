@@ -1,14 +1,16 @@
 """Session settings and the shared working folder.
 
 Jobs that write (stream checkpoints, sink folders, lineage cuts) put their files under the
-folder the cluster names in ``spark.checkpoint.dir``. On a cluster that folder is shared
-storage; the library never falls back to a machine-local temporary folder.
+folder the cluster names in ``spark.checkpoint.dir``, by path or by address (``hdfs://``,
+``s3a://``, ``file://``).
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -49,24 +51,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "river
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage the cluster can reach"
-        )
-    return path.rstrip("/")
+    """The folder, or address, that driver and executors share: ``spark.checkpoint.dir``.
 
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured shared folder, or ``fallback`` when none is configured (tests only)."""
+    Where it is unset, a session whose tasks run inside the driver gets a fresh temporary
+    folder, because one machine shares its own disk. A cluster has to name the folder.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        path = fallback
-    if not spark.sparkContext.getCheckpointDir():
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at storage that every executor reaches"
+            )
+        path = tempfile.mkdtemp(prefix="riverkit-shared-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
@@ -74,23 +73,26 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique path under the shared folder for one run of one job."""
     name = "-".join(p for p in parts if p)
-    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
 
+_shipped: set[str] = set()
 
-def ship_package(spark: SparkSession) -> str:
-    """Make this package importable on executors: zip it into the shared folder and add the
-    zip to the context, as ``--py-files`` would. Functions and classes that run inside tasks
-    (pandas folds, keyed processors, partition sinks) are then found by name."""
-    import zipfile
 
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = os.path.dirname(package_dir)
-    target = work_path(spark, "riverkit-package") + ".zip"
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, as ``--py-files`` would, once per
+    application: the driver zips it on its own disk and Spark sends the zip to every executor.
+    Functions and classes that run inside tasks are then found by name."""
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="riverkit-")), "riverkit.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package):
             for name in files:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, root))
-    spark.sparkContext.addPyFile(target)
-    return target
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package)))
+    context.addPyFile(target)
+    _shipped.add(context.applicationId)
