@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from riverkit.llm.frames import settled, sized
+from riverkit.llm.frames import bound, settled, sized
 
 
 def word_list(text: Column) -> Column:
@@ -45,22 +45,26 @@ def benchmark_matches(
     shingle, which only an equally short document can contain; null and empty texts match nothing.
     Items with the same words are searched once and reported each; repeated rows are reported once.
     """
+    def marks(body: str) -> Column:
+        return bound(F.transform(word_list(F.col(body)), lambda x: F.xxhash64(x)), lambda x: shingle_hashes(x, size))
+
+    def shingles(body: str) -> Column:
+        return bound(word_list(F.col(body)), lambda x: shingle_texts(x, size))
+
     known = settled(
-        items.select(F.col(item).alias("item"), word_list(F.col(item_text)).alias("words")).where("size(words) > 0")
-        .select("item", F.transform("words", lambda x: F.xxhash64(x)).alias("hashes"), shingle_texts(F.col("words"), size).alias("wanted"))
-        .select("item", F.array_distinct(shingle_hashes(F.col("hashes"), size)).alias("marks"), "wanted", F.xxhash64("wanted").alias("set"))
+        items.select(F.col(item).alias("item"), F.array_distinct(marks(item_text)).alias("marks"), shingles(item_text).alias("wanted"))
+        .where("size(wanted) > 0").withColumn("set", F.xxhash64("wanted"))
     )
     misses = F.floor(F.size("marks") * (100 - percent) / 100).cast("int")
     probes = settled(known.select(F.explode(F.slice(F.array_sort("marks"), F.lit(1), misses + 1)).alias("mark"), "set").distinct())
-    hashed = docs.select(F.col(key).alias("key"), F.transform(word_list(F.col(text)), lambda x: F.xxhash64(x)).alias("hashes"))
     found = settled(
-        hashed.select("key", F.explode(shingle_hashes(F.col("hashes"), size)).alias("mark"))
+        docs.select(F.col(key).alias("key"), F.explode(marks(text)).alias("mark"))
         .join(sized(probes), "mark").select("key", "set").distinct()
     )
     suspects = settled(found.select("key").distinct())
     texts = (
         docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(sized(suspects), "key", "left_semi")
-        .select("key", shingle_texts(word_list(F.col("text")), size).alias("own"))
+        .select("key", shingles("text").alias("own"))
     )
     shared = F.size(F.array_intersect("own", "wanted"))
     return (

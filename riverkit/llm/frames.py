@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from riverkit.session import shared_dir
@@ -19,6 +21,12 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once a row. A function that loops over an array would
+    otherwise compute it again for every element."""
+    return F.get(F.transform(F.array(value), lambda x: use(x)), F.lit(0))
+
+
 def id_remainder(key: Column, parts: int) -> Column:
     """``crc32`` of the id as text, modulo ``parts``: a split that never depends on the rows
     around it. A null id counts as the empty text."""
