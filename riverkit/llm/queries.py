@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riverkit.llm import bpe, decontamination, exact_dedup, language, near_dedup, sharding
+from riverkit.llm import (
+    bpe, decontamination, exact_dedup, language, language_model, near_dedup, sharding, toxicity,
+)
 from riverkit.llm.frames import id_remainder
 from riverkit.sources import read_table
 
@@ -56,3 +58,21 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.bpe_tokens(docs).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def perplexity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents, learned from nine tenths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = id_remainder(F.col("doc_id"), 10) == 0
+    return language_model.perplexity_scores(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, learned from four fifths of the labels."""
+    held_out = id_remainder(F.col("doc_id"), 5) == 0
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    return toxicity.toxicity_scores(read_table(spark, folder, "documents"), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
+    )
