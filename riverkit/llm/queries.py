@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riverkit.llm import (
-    bpe, decontamination, exact_dedup, language, language_model, near_dedup, sharding, toxicity,
+    bpe, decontamination, exact_dedup, html_text, language, language_model, near_dedup, quality, sharding,
+    toxicity,
 )
 from riverkit.llm.frames import id_remainder
 from riverkit.sources import read_table
@@ -76,3 +77,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.toxicity_scores(read_table(spark, folder, "documents"), labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned without labels."""
+    return quality.quality_scores(read_table(spark, folder, "documents"))
