@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from riverkit.llm.words import slices
+from riverkit.llm.words import slices, spread
 from riverkit.session import ship_package
 
 # White space as the vocabulary's word pattern counts it.
@@ -198,12 +198,6 @@ class Vocabulary:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-def spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """The positions ``first[i] .. first[i] + count[i] - 1`` of every i, in a row."""
-    ends = np.cumsum(count)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - count), count)
-
-
 @lru_cache(maxsize=2)
 def vocabulary(source: str) -> Vocabulary:
     return Vocabulary(source)

@@ -27,7 +27,7 @@ MOST_DISHES = 1024
 STRENGTH = 1.0
 BURN_IN = 10
 SAMPLES = 10
-COPIES = 32
+COPIES = 8
 BASE_PRIOR = 0.1
 
 
@@ -90,31 +90,42 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.ra
     """Sample the tables of each dish: its customers come in one after the other and open a table
     in proportion to ``opening``, or join one in proportion to the customers there less the
     discount. While an eighth more customers come in, the odds are held."""
+    shape = customers.shape
+    customers, opening = customers.ravel(), np.broadcast_to(opening, shape).ravel()
     tables = np.minimum(customers, 1)
-    seated = tables.copy()
-    while (seated < customers).any():
-        come = np.minimum(customers - seated, np.maximum(seated // 8, 1))
-        tables = tables + rng.binomial(come, opening / (opening + np.maximum(seated - discount * tables, 1e-9)))
-        seated = seated + come
-    return tables
+    live = np.flatnonzero(customers > 1)
+    seated = np.ones(len(live), np.int64)
+    while len(live):
+        come = np.minimum(customers[live] - seated, np.maximum(seated // 8, 1))
+        join = np.maximum(seated - discount * tables[live], 1e-9)
+        tables[live] += rng.binomial(come, opening[live] / (opening[live] + join))
+        seated += come
+        going = seated < customers[live]
+        live, seated = live[going], seated[going]
+    return tables.reshape(shape)
 
 
 def context_probabilities(pairs: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """P(dish | dish before), averaged over sampled seatings."""
     size = len(pairs)
+    above, dish = np.nonzero(pairs)
+    customers = pairs[above, dish]
     total = pairs.sum(1, keepdims=True)
-    tables, parent_tables = np.minimum(pairs, 1), np.minimum(pairs.sum(0), 1)
+    tables, parent_tables = np.ones_like(customers), np.minimum(pairs.sum(0), 1)
     mean = np.zeros(pairs.shape)
+
+    def free() -> np.ndarray:
+        return STRENGTH + discount * np.bincount(above, tables, minlength=size)
+
     for sweep in range(BURN_IN + SAMPLES):
-        guests = tables.sum(0)
-        free = STRENGTH + discount * parent_tables.sum()
-        parent_tables = seat(guests, np.full(size, free / size), discount, rng)
-        free = STRENGTH + discount * parent_tables.sum()
-        parent = (guests - discount * parent_tables + free / size) / (STRENGTH + guests.sum())
-        tables = seat(pairs, (STRENGTH + discount * tables.sum(1, keepdims=True)) * parent, discount, rng)
-        free = STRENGTH + discount * tables.sum(1, keepdims=True)
+        guests = np.bincount(dish, tables, minlength=size).astype(np.int64)
+        parent_tables = seat(guests, np.full(size, (STRENGTH + discount * parent_tables.sum()) / size), discount, rng)
+        parent = guests - discount * parent_tables + (STRENGTH + discount * parent_tables.sum()) / size
+        parent = parent / (STRENGTH + guests.sum())
+        tables = seat(customers, free()[above] * parent[dish], discount, rng)
         if sweep >= BURN_IN:
-            mean += (pairs - discount * tables + free * parent) / (STRENGTH + total)
+            mean += free()[:, None] * parent / (STRENGTH + total)
+            mean[above, dish] += (customers - discount * tables) / (STRENGTH + total[above, 0])
     return mean / SAMPLES
 
 

@@ -29,7 +29,7 @@ LETTER[97:123] = LETTER[128:] = True
 SYMBOL = np.zeros(256, bool)
 SYMBOL[list(b"#$%&*+<=>@\\^_`{|}~!")] = True
 
-# For each heuristic, the share from which it votes against a text, and that up to which it votes for it.
+# For each measure, the share from which a text is objectionable, and that up to which it is sound.
 VOTES = {
     "symbols": (0.04, 0.01), "capitals": (0.3, 0.1), "repeats": (0.2, 0.02),
     "symbol words": (0.3, 0.05), "lone symbols": (0.1, 0.01),
@@ -62,26 +62,31 @@ def measures(column: pa.Array) -> np.ndarray:
 
 
 def votes(column: pa.Array) -> np.ndarray:
-    """1 for a good text, 0 for a bad one, -1 for no vote; nobody votes on a text without words."""
+    """1 for a good text, 0 for a bad one, -1 for no vote; nobody votes on a text without words. Each
+    measure has a labeller that only objects; the last labeller judges by all measures together."""
     found = measures(column)
     bad, good = np.array(list(VOTES.values())).T
-    said = np.where(found >= bad, 0, np.where(found <= good, 1, -1))
+    object_ = found >= bad
+    overall = np.where(object_.any(1), 0, np.where((found <= good).all(1), 1, -1))
+    said = np.column_stack([np.where(object_, 0, -1), overall])
     said[np.diff(word_hashes(column)[1]) == 0] = -1
     return said
 
 
 def posteriors(patterns: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The probability that a text is good for each pattern of votes, by expectation-maximisation
-    over how often each pattern occurs. It starts from the share of votes for the text."""
-    spoken = patterns >= 0
-    good = (np.where(spoken, patterns, 0).sum(1) + 0.5) / (spoken.sum(1) + 1)
-    good = np.where((patterns == 0).any(1), np.minimum(good, 0.4), good)
+    over how often each pattern occurs. Silence counts as a vote of its own; the first guess is
+    that a text to which nobody objects is good."""
+    good = np.where((patterns == 0).any(1), 0.1, 0.9)
     for _ in range(100):
         logs = []
         for weight in (count * good, count * (1 - good)):
-            share = (weight.sum() + 1) / (count.sum() + 2)
-            yes = ((weight[:, None] * (patterns == 1)).sum(0) + 1) / ((weight[:, None] * spoken).sum(0) + 2)
-            logs.append(np.log(share) + np.where(spoken, np.where(patterns == 1, np.log(yes), np.log(1 - yes)), 0).sum(1))
+            chance = np.log((weight.sum() + 1) / (count.sum() + 2))
+            for vote in (-1, 0, 1):
+                said = patterns == vote
+                share = ((weight[:, None] * said).sum(0) + 0.1) / (weight.sum() + 0.3)
+                chance = chance + (said * np.log(share)).sum(1)
+            logs.append(chance)
         good = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50)))
     return good
 
@@ -124,7 +129,7 @@ def quality_scores(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             yield pa.RecordBatch.from_arrays([pa.array(found.tolist(), pa.list_(pa.int64())), pa.array(count)], names=["votes", "n"])
 
     table = docs.select("text").mapInArrow(vote, "votes array<long>, n long").groupBy("votes").agg(F.sum("n").alias("n")).orderBy("votes").toArrow()
-    patterns = np.array(table["votes"].to_pylist(), np.int64).reshape(-1, len(VOTES))
+    patterns = np.array(table["votes"].to_pylist(), np.int64).reshape(-1, len(VOTES) + 1)
     heard = (patterns >= 0).any(1)
     patterns, count = patterns[heard], table["n"].to_numpy()[heard]
     known = dict(zip(map(tuple, patterns.tolist()), posteriors(patterns, count).tolist(), strict=True))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from riverkit.llm.frames import settled
-from riverkit.llm.words import slices, word_hashes
+from riverkit.llm.words import slices, spread, word_hashes
 from riverkit.session import ship_package
 
 # Labelled documents that the index holds at most, drawn by a hash of their ids.
@@ -125,21 +125,24 @@ def build_index(docs: DataFrame, examples: DataFrame) -> Index:
 
 def nearest(index: Index, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The examples of the largest cosine with a unit vector, and these cosines. Blocks are opened
-    by the largest cosine they could hold, until none can beat the worst neighbour found."""
+    by the largest cosine they could hold, ever more at a time, until none can beat the worst
+    neighbour found."""
     limit = weight @ index.most[term]
     blocks = index.most.shape[1]
+    order = np.argsort(-limit, kind="stable")
     found, cosine = np.empty(0, np.int64), np.empty(0)
-    for block in np.argsort(-limit, kind="stable"):
-        if limit[block] <= 0 or len(found) == NEIGHBOURS and limit[block] <= cosine[-1]:
-            break
-        score = np.zeros(BLOCK)
-        for t, w in zip(term, weight, strict=True):
-            a, b = index.starts[t * blocks + block], index.starts[t * blocks + block + 1]
-            score[index.postings[a:b] - block * BLOCK] += w * index.weights[a:b]
+    at, width = 0, 4
+    while at < blocks and limit[order[at]] > (cosine[-1] if len(found) == NEIGHBOURS else 0):
+        cells = (term[:, None] * blocks + order[at:at + width]).ravel()
+        first, count = index.starts[cells], index.starts[cells + 1] - index.starts[cells]
+        posting = spread(first, count)
+        share = np.repeat(np.repeat(weight, len(cells) // len(term)), count) * index.weights[posting]
+        score = np.bincount(index.postings[posting], share)
         hit = np.flatnonzero(score)
-        found, cosine = np.append(found, hit + block * BLOCK), np.append(cosine, score[hit])
+        found, cosine = np.append(found, hit), np.append(cosine, score[hit])
         best = np.lexsort((found, -cosine))[:NEIGHBOURS]
         found, cosine = found[best], cosine[best]
+        at, width = at + width, 2 * width
     return found, cosine
 
 
