@@ -1,6 +1,6 @@
 """Main text of web pages: what fills the slots of the template that a host's pages share.
 
-Tokens are the containers of a page, each named by its path, and its runs of text. Tokens that
+Tokens are the containers of a page, each named by its path, and its blocks of text. Tokens that
 occur equally often on every page of the host form an equivalence class. The class of the page
 itself, once on every page, is the template's skeleton: a token belongs to the template if its
 enclosing container does too. Text of the template is dropped, and so are the slots of menus,
@@ -42,31 +42,31 @@ CHROME_NAMES = set(
 )
 
 
-class Run(NamedTuple):
+class Block(NamedTuple):
     path: str      # of the enclosing containers
-    block: int     # runs of one block belong together
-    text: str
+    text: str      # with single blanks inside
     chrome: bool   # in a menu, an advert or the like
     article: bool  # in an article or the main part
 
 
-def read_page(source: str) -> tuple[list[str], list[Run]]:
-    """The paths of a page's containers and its runs of text, in page order. Unclosed containers
+def read_page(source: str) -> tuple[list[str], list[Block]]:
+    """The paths of a page's containers and its blocks of text, in page order. Unclosed containers
     end with the one around them."""
-    paths, runs = [], []
+    paths: list[str] = []
+    runs: dict[tuple, str] = {}
     stack = [("", "", False, False)]
     block, at = 0, 0
 
-    def text(until: int) -> None:
-        if piece := source[at:until]:
-            runs.append(Run(stack[-1][1], block, references.unescape(piece), *stack[-1][2:]))
+    def add(text: str) -> None:
+        place = (block, *stack[-1][1:])
+        runs[place] = runs.get(place, "") + text
 
     for m in MARKUP.finditer(source):
-        text(m.start())
+        add(references.unescape(source[at:m.start()]))
         at = m.end()
         tag = (m[3] or "").lower()
         if tag == "br":
-            runs.append(Run(stack[-1][1], block, " ", *stack[-1][2:]))
+            add(" ")
         block += tag in BLOCKS
         if tag not in CONTAINERS and tag not in CHROME_TAGS:
             continue
@@ -81,12 +81,9 @@ def read_page(source: str) -> tuple[list[str], list[Run]]:
         chrome = chrome or tag in CHROME_TAGS or tag == "header" and not article or tag not in ("html", "body") and bool(words & CHROME_NAMES)
         stack.append((tag, f"{path}/{tag}.{names.get('class', '')}", chrome, article or tag in ("article", "main") or names.get("role") == "main"))
         paths.append(stack[-1][1])
-    text(len(source))
-    return paths, runs
-
-
-def squeezed(text: str) -> str:
-    return " ".join(text.split())
+    add(references.unescape(source[at:]))
+    blocks = ((path, " ".join(text.split()), *kind) for (_, path, *kind), text in runs.items())
+    return paths, [Block(*x) for x in blocks if x[1]]
 
 
 def token(path: str, text: str = "") -> int:
@@ -97,16 +94,11 @@ def main_text(source: str, template: set[int]) -> str:
     """The page's own text: blocks with single blanks inside, parted by an empty line. Where a page
     has an article or main part, only that counts. If all of it is text of the template, as on
     pages that are copies of each other, it is the page's own after all."""
-    runs = [x for x in read_page(source)[1] if not x.chrome]
-    if any(x.article and squeezed(x.text) for x in runs):
-        runs = [x for x in runs if x.article]
-    own = [x for x in runs if token(x.path, squeezed(x.text)) not in template]
-    if not any(squeezed(x.text) for x in own):
-        own = runs
-    blocks: dict[int, str] = {}
-    for run in own:
-        blocks[run.block] = blocks.get(run.block, "") + run.text
-    return "\n\n".join(x for x in map(squeezed, blocks.values()) if x)
+    blocks = [x for x in read_page(source)[1] if not x.chrome]
+    if any(x.article for x in blocks):
+        blocks = [x for x in blocks if x.article]
+    own = [x for x in blocks if token(x.path, x.text) not in template]
+    return "\n\n".join(x.text for x in own or blocks)
 
 
 def host_of(url: Column) -> Column:
@@ -126,9 +118,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
         for part in slices(batches, "html"):
             seen: dict[tuple, list[int]] = {}
             for host, page, source in zip(*(part[x].to_pylist() for x in ("host", "page", "html")), strict=True):
-                paths, runs = read_page(source or "")
+                paths, blocks = read_page(source or "")
                 tokens = [(token(x), token(x.rpartition("/")[0])) for x in ["", *paths]]
-                tokens += [(token(x.path, s), token(x.path)) for x in runs if (s := squeezed(x.text)) and not x.chrome]
+                tokens += [(token(x.path, x.text), token(x.path)) for x in blocks if not x.chrome]
                 for own, around in tokens:
                     sums = seen.setdefault((host, own, around), [0, 0])
                     sums[0] += page
