@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # An optional sign and ASCII decimal digits: the accepted shape of an integer field.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 # An optional sign, digits with an optional point and fraction (at least one digit overall),
 # and an optional exponent: the accepted shape of a decimal number field.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Spelled-out specials accepted for a double, with optional sign, any case.
-SPECIAL_PATTERN = r"(?i)^([+-]?)(nan|infinity|inf)$"
+SPECIAL_PATTERN = r"(?i)\A([+-]?)(nan|infinity|inf)\z"
 
 
 def parse_long(text: Column) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from riverkit.operators.windows import event_time_millis, micros
+from riverkit.operators.windows import event_time_millis, event_time_seconds, micros
 from riverkit.plans import OrderRanges, RunningMax, order_ranges, ordered_scan
 
 
@@ -123,12 +123,12 @@ def sliding_window_lateness(
     first_start = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(slide))
     starts = F.filter(
         F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda k: first_start - k * F.lit(slide)),
-        lambda s: s + F.lit(size) > F.col("timestamp"),
+        lambda s: F.col("timestamp") - s < F.lit(size),
     )
-    prev_wm_ms = F.col("__max_before") * F.lit(1000) - F.lit(micros(bound) // 1000)
+    prev_wm_ms = F.col("__max_before").cast("double") * F.lit(1000) - F.lit(micros(bound) // 1000)
     exploded = scanned.select(*readings.columns, "__max_before", F.explode(starts).alias("window_start_s"))
     closed = F.coalesce(
-        (F.col("window_start_s") + F.lit(size)) * F.lit(1000) - F.lit(1) <= prev_wm_ms, F.lit(False)
+        (F.col("window_start_s").cast("double") + F.lit(size)) * F.lit(1000) - F.lit(1) <= prev_wm_ms, F.lit(False)
     )
     return exploded.select(*readings.columns, "window_start_s", closed.alias("closed"))
 
@@ -149,12 +149,12 @@ def _closed_window_count(ts: Column, max_before: Column, size: int, slide: int,
     (plus one millisecond); closed windows are always the earliest ones."""
     count = -(-size // slide)
     first_start = ts - F.pmod(ts, F.lit(slide))
-    prev_wm_ms = max_before * F.lit(1000) - F.lit(micros(bound) // 1000)
+    prev_wm_ms = max_before.cast("double") * F.lit(1000) - F.lit(micros(bound) // 1000)
     total = F.lit(0)
     for k in range(count):
         start = first_start - F.lit(k * slide)
-        holds = start + F.lit(size) > ts
-        closed = (start + F.lit(size)) * F.lit(1000) - F.lit(1) <= prev_wm_ms
+        holds = ts - start < F.lit(size)
+        closed = (start.cast("double") + F.lit(size)) * F.lit(1000) - F.lit(1) <= prev_wm_ms
         total = total + F.when(holds & F.coalesce(closed, F.lit(False)), 1).otherwise(0)
     return total.cast("int")
 
@@ -184,7 +184,7 @@ def on_time_window_min(
     kept = windows.where(~F.col("closed") & F.col("temperature").isNotNull())
     return kept.groupBy("id", "window_start_s").agg(F.min("temperature").alias("min_temperature")).select(
         "id",
-        F.timestamp_seconds("window_start_s").alias("window_start"),
-        F.timestamp_seconds(F.col("window_start_s") + F.lit(size)).alias("window_end"),
+        event_time_seconds(F.col("window_start_s")).alias("window_start"),
+        event_time_seconds(F.try_add("window_start_s", F.lit(size))).alias("window_end"),
         "min_temperature",
     )

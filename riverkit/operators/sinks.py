@@ -61,8 +61,7 @@ def last_values(
 ) -> DataFrame:
     """Per key, the row with the largest ``order``: ``(key, order, value)``, value as given
     (null or NaN included). A combinable aggregate, so a hot key is pre-aggregated."""
-    last = F.max(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))).alias("__last")
-    return rows.groupBy(key).agg(last).select(key, F.col("__last.o").alias(order), F.col("__last.v").alias(value))
+    return rows.groupBy(key).agg(F.max(order).alias(order), F.max_by(value, order).alias(value))
 
 
 def upsert_last_values(

@@ -9,7 +9,6 @@ through its rows batch by batch.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -105,14 +104,17 @@ def reduce_window(
             values = pdf["__value"].to_numpy()
             if isinstance(fn, np.ufunc):
                 starts = [0] + [i for i in range(1, len(gkeys)) if gkeys[i] != gkeys[i - 1]]
+                if gkeys[0] == current:
+                    # The rows so far come first, so the fold doesn't depend on where batches end.
+                    values = np.concatenate(([acc], values))
+                    starts = [0] + [s + 1 for s in starts[1:]]
+                    gkeys = [current, *gkeys]
+                    current = None
                 partial = fn.reduceat(values, starts)
                 for j, s in enumerate(starts):
-                    if gkeys[s] == current:
-                        acc = fn(acc, partial[j])
-                    else:
-                        if current is not None:
-                            rows.append((*current, acc))
-                        current, acc = gkeys[s], partial[j]
+                    if current is not None:
+                        rows.append((*current, acc))
+                    current, acc = gkeys[s], partial[j]
             else:
                 for g, v in zip(gkeys, values.tolist()):
                     if g == current:
@@ -268,7 +270,8 @@ def write_partitions(df: DataFrame, sink: Callable[[], PartitionSink], epoch_id:
 
 
 class JsonLinesSink(PartitionSink):
-    """Writes each partition's rows as one JSON-lines file in ``folder``; the file is named by
+    """Writes each partition's rows as one JSON-lines file in ``folder``, a path or an address that
+    every executor reaches; the file is named by
     partition and epoch, so a replayed partition overwrites its own file instead of
     duplicating it."""
 
@@ -278,18 +281,21 @@ class JsonLinesSink(PartitionSink):
         self.path = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        self.path = os.path.join(self.folder, f"part-{epoch_id:06d}-{partition_id:06d}.json")
-        self.handle = open(self.path + ".inprogress", "w", encoding="utf-8")
+        from pyarrow.fs import FileSystem
+
+        self.files, folder = FileSystem.from_uri(self.folder)
+        self.files.create_dir(folder)
+        self.path = f"{folder}/part-{epoch_id:06d}-{partition_id:06d}.json"
+        self.handle = self.files.open_output_stream(self.path + ".inprogress")
         return True
 
     def process(self, row) -> None:
         import json
 
-        self.handle.write(json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n")
+        self.handle.write((json.dumps(row.asDict(), ensure_ascii=False, default=str) + "\n").encode())
 
     def close(self, error: BaseException | None) -> None:
         if self.handle is not None:
             self.handle.close()
             if error is None:
-                os.replace(self.path + ".inprogress", self.path)
+                self.files.move(self.path + ".inprogress", self.path)

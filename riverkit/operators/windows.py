@@ -28,8 +28,8 @@ def _interval(us: int) -> str:
 
 
 def event_time_seconds(col: Column) -> Column:
-    """Epoch seconds as a UTC timestamp."""
-    return F.timestamp_seconds(col)
+    """Epoch seconds as a UTC timestamp; null where no timestamp can hold it."""
+    return F.when(col.between(-_MAX_MILLIS // 1000, _MAX_MILLIS // 1000), F.timestamp_seconds(col))
 
 
 def event_time_millis(col: Column) -> Column:

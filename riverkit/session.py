@@ -8,6 +8,7 @@ folder the cluster names in ``spark.checkpoint.dir``, by path or by address (``h
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -67,7 +68,7 @@ def shared_dir(spark: SparkSession) -> str:
         path = spark.sparkContext.getCheckpointDir()
     elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    return re.sub(r"^file:/(?!/)", "file:///", path).rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -100,18 +100,13 @@ def arrival_slices(df: DataFrame, order: str, parts: int) -> list[DataFrame]:
 
 
 def land(slice_df: DataFrame, landing: str, k: int) -> str:
-    """Write one arrival as a single file under ``landing`` (one file keeps it one micro-batch)."""
+    """Write one arrival under ``landing``, in as many files as it has partitions. A stream that is
+    run to its end after each arrival takes each as one micro-batch."""
     folder = os.path.join(landing, f"part-{k:04d}")
-    slice_df.repartition(1).write.parquet(folder)
+    slice_df.write.parquet(folder)
     return folder
 
 
-def replay_as_feed(df: DataFrame, order: str, landing: str, parts: int) -> list[str]:
-    """Land ``df`` in ``landing`` as ``parts`` files cut at ranges of ``order``, returning the
-    part folders in arrival order. Used to replay a table as a feed."""
-    return [land(piece, landing, k) for k, piece in enumerate(arrival_slices(df, order, parts))]
-
-
 # --- stateful alert and count streams ----------------------------------------------------
 
 def jump_alerts_stream(lines: DataFrame) -> DataFrame:
@@ -209,14 +204,12 @@ def wordcount_update_batches(spark: SparkSession, folder: str, parts: int = 4) -
     run_dir = work_path(spark, "wordcount-update")
     lines = read_table(spark, folder, "word_lines")
     landing = os.path.join(run_dir, "landing")
-    replay_as_feed(lines, "line_id", landing, parts)
-    stream = (
-        spark.readStream.schema(lines.schema).option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 1).parquet(landing)
-    )
-    counts = words.word_count(words.drop_empty(words.tokenize(stream)))
     out = os.path.join(run_dir, "updates")
-    _run_batches(counts, run_dir, _batch_writer(out), mode="update")
+    for k, piece in enumerate(arrival_slices(lines, "line_id", parts)):
+        land(piece, landing, k)
+        stream = spark.readStream.schema(lines.schema).option("recursiveFileLookup", "true").parquet(landing)
+        counts = words.word_count(words.drop_empty(words.tokenize(stream)))
+        _run_batches(counts, run_dir, _batch_writer(out), mode="update")
     return spark.read.schema("word string, count long, batch_id long").parquet(out) \
         .select("batch_id", "word", "count")
 
@@ -292,7 +285,10 @@ def sliding_max_stream_job(spark: SparkSession, folder: str, clock: str = "recei
     run_dir = work_path(spark, "sliding-max")
     readings = stream_table(spark, folder, "readings")
     stamped = readings.withColumn("proc_time", F.current_timestamp() if clock is None else F.col(clock))
-    agg = windows.sliding_max(stamped.withWatermark("proc_time", "1 minute"), 15, 5, time=F.col("proc_time"))
+    if clock is None:
+        # The wall clock never runs behind, so old windows can go; a replayed one may arrive in any order.
+        stamped = stamped.withWatermark("proc_time", "1 minute")
+    agg = windows.sliding_max(stamped, 15, 5, time=F.col("proc_time"))
     out = os.path.join(run_dir, "updates")
     _run_batches(agg, run_dir, _batch_writer(out), mode="update")
     return _latest_updates(
@@ -308,14 +304,14 @@ def stream_window_late_batches(spark: SparkSession, folder: str, parts: int = 4)
     run_dir = work_path(spark, "late-batches")
     lines = read_table(spark, folder, "reading_lines")
     landing = os.path.join(run_dir, "landing")
-    replay_as_feed(lines, "line_id", landing, parts)
-    stream = (
-        spark.readStream.schema(lines.schema).option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 1).parquet(landing)
-    )
-    parsed = parsing.parse_readings(stream).withColumn("event_time", F.timestamp_seconds("timestamp"))
-    agg = windows.window_min(parsed.withWatermark("event_time", "1 second"), 15, 5, time=F.col("event_time"))
-    return _run_to_parquet(agg, run_dir)
+    result = None
+    for k, piece in enumerate(arrival_slices(lines, "line_id", parts)):
+        land(piece, landing, k)
+        stream = spark.readStream.schema(lines.schema).option("recursiveFileLookup", "true").parquet(landing)
+        parsed = parsing.parse_readings(stream).withColumn("event_time", windows.event_time_seconds(F.col("timestamp")))
+        agg = windows.window_min(parsed.withWatermark("event_time", "1 second"), 15, 5, time=F.col("event_time"))
+        result = _run_to_parquet(agg, run_dir)
+    return result
 
 
 def sensor_window_stream_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -337,11 +333,12 @@ def temperature_upsert_job(spark: SparkSession, folder: str, run_dir: str | None
 
     Each micro-batch writes one new complete version of the table (the previous version
     merged with the batch's last value per sensor) to ``versions/<batch id>``, so a batch is
-    one atomic commit and a replayed batch rewrites the same version.
+    one atomic commit and a replayed batch rewrites the same version. A version keeps the ``seq``
+    of each value: the later reading wins, however the readings are cut into batches.
     """
     run_dir = run_dir or work_path(spark, "upsert")
     versions = os.path.join(run_dir, "versions")
-    base = read_table(spark, folder, "temperatures")
+    base = read_table(spark, folder, "temperatures").withColumn("seq", F.lit(None).cast("long"))
 
     def table_before(batch_id: int) -> DataFrame:
         earlier = [v for v in _versions(spark, versions) if v < batch_id]
@@ -350,14 +347,15 @@ def temperature_upsert_job(spark: SparkSession, folder: str, run_dir: str | None
         return spark.read.schema(base.schema).parquet(_version_path(versions, earlier[-1]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merged = sinks.upsert_last_values(table_before(batch_id), batch)
+        latest = sinks.last_values(batch).select(F.col("id").alias("sensor"), F.col("temperature").alias("temp"), "seq")
+        order = F.coalesce("seq", F.lit(-1 << 63))
+        merged = table_before(batch_id).unionByName(latest).groupBy("sensor").agg(
+            F.max_by("temp", order).alias("temp"), F.max("seq").alias("seq")
+        )
         merged.write.mode("overwrite").parquet(_version_path(versions, batch_id))
 
     _run_batches(stream_table(spark, folder, "readings"), run_dir, write)
-    done = _versions(spark, versions)
-    if not done:
-        return base
-    return spark.read.schema(base.schema).parquet(_version_path(versions, done[-1]))
+    return table_before(1 << 62).select("sensor", "temp")
 
 
 def reading_index_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,7 +392,7 @@ def write_partitions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [
     "freezing_alert_stream_job", "jump_alert_stream_job", "keyed_event_window_job", "messages",
-    "reading_index_job", "replay_as_feed", "resume_from_checkpoint", "sensor_window_stream_job",
+    "reading_index_job", "resume_from_checkpoint", "sensor_window_stream_job",
     "sliding_max_stream_job", "stream_window_late_batches", "student_query_stream_job",
     "temperature_upsert_job", "tokenize_stream_job", "topic_consumer_job", "topic_word_count_job",
     "wordcount_stream_job", "wordcount_update_batches", "write_partitions_job",
