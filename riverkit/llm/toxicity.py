@@ -111,6 +111,12 @@ def build_index(docs: DataFrame, examples: DataFrame) -> Index:
     count = np.concatenate([np.empty(0, np.int64), *(np.asarray(x.values) for x in table["count"])])
     weight = (1 + np.log(np.maximum(count, 1))) * idf[term]
     weight = weight / np.sqrt(np.bincount(owner, weight**2, minlength=len(used)))[owner]
+    # Examples with the same heaviest term lie together, so that few blocks can hold a large cosine.
+    heaviest = np.zeros(len(used), np.int64)
+    rising = np.lexsort((weight, owner))
+    heaviest[owner[rising]] = term[rising]
+    near = np.argsort(heaviest, kind="stable")
+    used, owner = used[near], np.argsort(near)[owner]
     blocks = len(used) // BLOCK + 1
     cell = term * blocks + owner // BLOCK
     order = np.lexsort((owner, cell))
@@ -128,19 +134,23 @@ def nearest(index: Index, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndar
     by the largest cosine they could hold, ever more at a time, until none can beat the worst
     neighbour found."""
     limit = weight @ index.most[term]
-    blocks = index.most.shape[1]
+    blocks = len(limit)
     order = np.argsort(-limit, kind="stable")
     found, cosine = np.empty(0, np.int64), np.empty(0)
     at, width = 0, 4
     while at < blocks and limit[order[at]] > (cosine[-1] if len(found) == NEIGHBOURS else 0):
-        cells = (term[:, None] * blocks + order[at:at + width]).ravel()
+        opened = order[at:at + width]
+        cells = (term[:, None] * blocks + opened).ravel()
         first, count = index.starts[cells], index.starts[cells + 1] - index.starts[cells]
         posting = spread(first, count)
-        share = np.repeat(np.repeat(weight, len(cells) // len(term)), count) * index.weights[posting]
-        score = np.bincount(index.postings[posting], share)
-        hit = np.flatnonzero(score)
-        found, cosine = np.append(found, hit), np.append(cosine, score[hit])
-        best = np.lexsort((found, -cosine))[:NEIGHBOURS]
+        place = np.repeat(np.tile(np.arange(len(opened)) * BLOCK, len(term)), count) + index.postings[posting] % BLOCK
+        share = np.repeat(np.repeat(weight, len(opened)), count) * index.weights[posting]
+        score = np.bincount(place, share, minlength=len(opened) * BLOCK)
+        least = np.partition(score, -NEIGHBOURS)[-NEIGHBOURS]
+        hit = np.flatnonzero((score >= least) & (score > 0))
+        found = np.append(found, opened[hit // BLOCK] * BLOCK + hit % BLOCK)
+        cosine = np.append(cosine, score[hit])
+        best = np.lexsort((index.ids[found], -cosine))[:NEIGHBOURS]
         found, cosine = found[best], cosine[best]
         at, width = at + width, 2 * width
     return found, cosine
