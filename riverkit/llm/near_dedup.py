@@ -24,6 +24,10 @@ ROWS = 7
 SHINGLE_SLICE_BYTES = 1 << 19
 SHINGLE_BITS = np.uint64(48)
 
+# The most frequent shingles, which are put last when sets are compared by their rarest ones.
+# This only orders shingles: a smaller table leaves more pairs to confirm and loses none.
+COMMON_SHINGLES = 100_000
+
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles of ``size`` words as sorted 48-bit hashes, and each set's
@@ -135,6 +139,56 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     )
 
 
+def rarest_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per document, those of its ``n`` shingles that can be the first it shares with a similar set,
+    with their positions ``at``, when all sets are in one order that begins with rare shingles."""
+    counts = full_sets(docs, size).select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    common = counts.where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow().sort_by("shingle")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (common["shingle"].to_numpy().astype(np.uint64), common["count"].to_numpy())
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, often = shared.value
+        for part in slices(batches, "text", SHINGLE_SLICE_BYTES):
+            values, bounds = shingle_sets(part["text"], size)
+            n = np.diff(bounds)
+            owner = np.repeat(np.arange(len(n)), n)
+            rank = np.zeros(len(values), np.int64)
+            if len(known):
+                near = np.minimum(np.searchsorted(known, values), len(known) - 1)
+                rank = np.where(known[near] == values, often[near], 0)
+            values = values[np.lexsort((values, rank, owner))]
+            at = np.arange(len(values)) - bounds[owner]
+            first = at * 100 <= n[owner] * (100 - percent)
+            yield pa.RecordBatch.from_arrays(
+                [part["id"].take(pa.array(owner[first])), *map(pa.array, (n[owner[first]], values[first].view(np.int64), at[first]))],
+                names=["id", "n", "shingle", "at"],
+            )
+
+    return docs.mapInArrow(run, "id long, n long, shingle long, at long")
+
+
+def pairs_between_groups(groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of documents in different groups (``id``, ``component``) that may be similar.
+
+    Similar sets share at least ``percent / (100 + percent)`` of their summed sizes. The first
+    shingle they share, rare ones first, therefore stands near the front of both, and nearest in the
+    smaller one. Texts that have only a common passage in common differ in rare shingles, so
+    they never meet, however many they are.
+    """
+    groups = sized(groups)
+    rare = settled(rarest_shingles(docs.join(groups, "id", "left_semi"), size, percent).join(groups, "id"))
+    small = rare.where(F.col("at") * (100 + percent) <= F.col("n") * (100 - percent))
+    large = rare.select("shingle", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "at", "component")))
+    most = F.least(F.col("n") - F.col("at"), F.col("n2") - F.col("at2"))
+    return (
+        small.join(large, "shingle").where("n <= n2 and component <> component2")
+        .where(most * (100 + percent) >= (F.col("n") + F.col("n2")) * percent)
+        .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -145,8 +199,8 @@ def near_duplicates(
     Two documents are linked if their sets of ``size``-word shingles share ``percent`` or more of
     their union. Documents with the same set count once, as a class named by its smallest id. In
     every bucket of a band the classes are first compared with one of them, which settles most
-    groups of copies; then every pair that may still join two groups is compared. Nothing is
-    capped. A pair of similarity 0.85 goes unproposed once in 100,000.
+    groups of copies. Of the buckets that still hold several groups, all pairs are compared whose
+    rarest shingles allow the similarity. Nothing is capped. A pair of similarity 0.85 goes unproposed once in 100,000.
 
     A null or empty text has no shingles and stays alone. Ids are whole numbers; rows with a null
     id keep a null ``component_id`` and stay. Rows that repeat an id share its group.
@@ -171,15 +225,12 @@ def near_duplicates(
 
     # What the stars left open: buckets that still hold several groups.
     placed = buckets.join(groups.withColumnRenamed("id", "class"), "class", "left").select(
-        "bucket", "class", "n", F.coalesce("component_id", "class").alias("component")
+        "bucket", "class", F.coalesce("component_id", "class").alias("component")
     )
     open_ = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = settled(placed.join(open_.select("bucket"), "bucket"))
-    other = placed.select("bucket", F.col("class").alias("b"), F.col("n").alias("m"), F.col("component").alias("own"))
-    rest = (
-        placed.join(other, "bucket").where(F.col("class") < F.col("b")).where("component <> own").where(alike)
-        .select(F.col("class").alias("a"), "b").distinct().join(stars, ["a", "b"], "left_anti")
-    )
+    left = settled(placed.join(open_.select("bucket"), "bucket").select(F.col("class").alias("id"), "component").distinct())
+    # A star's centre has the smaller id, as ``a`` has here.
+    rest = pairs_between_groups(left, docs, size, percent).join(stars, ["a", "b"], "left_anti")
     more = settled(confirmed(settled(rest), docs, size, percent))
     if not more.isEmpty():
         groups = connected_components(links.union(more))

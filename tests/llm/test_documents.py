@@ -96,6 +96,21 @@ def test_near_duplicates_around_a_hub(spark):
     assert {x.component_id for x in found.collect()} == {0}
 
 
+def test_pairs_between_groups_that_share_a_passage(spark):
+    """Every similar pair is proposed, and few of those that have only the passage in common."""
+    rng = random.Random(5)
+    passage = made_up_text(rng, words=100)
+    rows = [f"{passage} {made_up_text(rng, words=rng.choice([2, 5, 9, 30, 40, 50]))}" for _ in range(90)]
+    sets = [shingles(x, 3) for x in rows]
+    pairs = {(a, b) for b in range(len(rows)) for a in range(b)}
+    similar = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    docs = table(spark, rows).select(F.col("doc_id").alias("id"), "text")
+    groups = docs.select("id", F.col("id").alias("component"))
+    found = {tuple(x) for x in near_dedup.pairs_between_groups(groups, docs, 3, 85).collect()}
+    assert similar and similar <= found
+    assert len(found - similar) < len(pairs - similar) / 10
+
+
 def test_connected_components(spark):
     rng = random.Random(3)
     chain = [(i, i + 1) for i in range(40)]
