@@ -37,11 +37,11 @@ ASCII_WORDS = re.compile(
 # Array cells of all trees that are merged at a time: they stay in a core's cache.
 TREE_CELLS = 1 << 17
 
-# Encoded words that a task keeps for later texts, about 100 MB.
-KEPT_WORDS = 400_000
+# Encoded words that a task keeps for later texts, about 50 MB.
+KEPT_WORDS = 200_000
 
 # Bytes of text that are encoded at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def byte_letters() -> list[str]:
