@@ -1,13 +1,13 @@
 """Language-model scores: a hierarchical Pitman-Yor model over words.
 
-Each text is a sequence of words and one end. Words that make up at least 1/1024 of the training
-tokens, and the end, are dishes of their own in the context restaurants, one for each preceding
-word of that kind; the remaining words share one dish there and have a restaurant among
-themselves. All context restaurants share one parent, whose base is uniform. Seatings are sampled
-by Gibbs sweeps, and the predictive probabilities are averaged over them.
-
-Counting and scoring run on the tasks. The driver holds the dishes' pair counts and the number
-of words by count, whose sizes are bounded by 1026 squared and the root of twice the tokens.
+Each text is a sequence of words and one end. Every word of the training texts, and the end, has a
+context restaurant, whose dishes are the words that follow it. All context restaurants share one
+parent, whose base is uniform. Seatings are sampled by Gibbs sweeps, and the predictive
+probabilities are taken from their averages.
+
+Pairs of words are counted, seated and looked up on the tasks, as tables that grow with the texts.
+The driver holds only the number of words by their guests in the parent, whose size is bounded by
+the root of twice the tokens: words with equally many guests there are equally likely.
 """
 
 from __future__ import annotations
@@ -20,70 +20,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from riverkit.llm.frames import settled
-from riverkit.llm.words import slices, word_hashes
+from riverkit.llm.words import BASE, mix, slices, word_hashes
 from riverkit.session import ship_package
 
-MOST_DISHES = 1024
 STRENGTH = 1.0
 BURN_IN = 10
 SAMPLES = 10
 COPIES = 8
 BASE_PRIOR = 0.1
 
+# Sweeps over the context restaurants, after which the tables hardly change any more.
+SWEEPS = 3
 
-class Model(NamedTuple):
-    frequent: np.ndarray      # sorted hashes of the frequent words
-    counts: np.ndarray        # their training counts, and that of the end
-    context: np.ndarray       # log10 P(dish | dish before); rows and columns: frequent, end, other
-    other_counts: np.ndarray  # counts at which the other words' probabilities are known
-    other: np.ndarray         # log10 P(word | other) at those counts
-    tokens: int
-    words: int
 
+class Parent(NamedTuple):
+    guests: np.ndarray  # numbers of guests, ascending from 0 for unknown words
+    chance: np.ndarray  # P(word) at those numbers
 
-def token_stream(column: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with a 0 as each text's end, the texts' bounds, and each token's dish."""
-    words, bounds = word_hashes(column)
-    tokens = np.insert(words, bounds[1:], 0)
-    bounds = bounds + np.arange(len(bounds))
-    at = np.searchsorted(frequent, tokens)
-    known = frequent[np.minimum(at, len(frequent) - 1)] == tokens if len(frequent) else np.zeros(len(tokens), bool)
-    dish = np.where(known, at, len(frequent) + 1)
-    dish[bounds[1:] - 1] = len(frequent)
-    return tokens, bounds, dish
+    def of(self, guests: np.ndarray) -> np.ndarray:
+        return self.chance[np.searchsorted(self.guests, np.rint(guests).astype(np.int64))]
 
 
-def before(dish: np.ndarray, end: int) -> np.ndarray:
-    """The dish before each token; a text begins after an end."""
-    return np.concatenate(([end], dish[:-1]))
+def token_stream(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes with a 0 as each text's end, and the texts' bounds."""
+    words, bounds = word_hashes(column)
+    return np.insert(words, bounds[1:], 0), bounds + np.arange(len(bounds))
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Training count (``n``) of every word hash; 0 stands for the end."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 8 << 20):
-            tokens, count = np.unique(token_stream(part["text"], np.empty(0, np.uint64))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(count)], names=["word", "n"])
+def before(tokens: np.ndarray) -> np.ndarray:
+    """The token before each token; a text begins after an end."""
+    return np.append(np.uint64(0), tokens[:-1])
 
-    return docs.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def pair_hashes(tokens: np.ndarray) -> np.ndarray:
+    """One hash for each token and the one before it."""
+    return mix(before(tokens) * np.uint64(BASE) + tokens)
 
-def count_pairs(docs: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """How often each dish follows each other one."""
-    size = len(frequent) + 2
 
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """How often (``n``) each ``word`` follows each other one (``above``); 0 stands for the end."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
-        for part in slices(batches, "text"):
-            dish = token_stream(part["text"], frequent)[2]
-            total += np.bincount(before(dish, size - 2) * size + dish, minlength=size * size)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["pair", "n"])
-
-    table = docs.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(size * size, np.int64)
-    pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
-    return pairs.reshape(size, size)
+        for part in slices(batches, "text", 16 << 20):
+            tokens = token_stream(part["text"])[0]
+            pair, first, count = np.unique(pair_hashes(tokens), return_index=True, return_counts=True)
+            columns = (pair, before(tokens)[first], tokens[first])
+            yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in columns), pa.array(count)], names=["pair", "above", "word", "n"])
+
+    return docs.mapInArrow(run, "pair long, above long, word long, n long").groupBy("pair").agg(
+        F.min("above").alias("above"), F.min("word").alias("word"), F.sum("n").alias("n")
+    )
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -105,30 +90,6 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.ra
     return tables.reshape(shape)
 
 
-def context_probabilities(pairs: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """P(dish | dish before), averaged over sampled seatings."""
-    size = len(pairs)
-    above, dish = np.nonzero(pairs)
-    customers = pairs[above, dish]
-    total = pairs.sum(1, keepdims=True)
-    tables, parent_tables = np.ones_like(customers), np.minimum(pairs.sum(0), 1)
-    mean = np.zeros(pairs.shape)
-
-    def free() -> np.ndarray:
-        return STRENGTH + discount * np.bincount(above, tables, minlength=size)
-
-    for sweep in range(BURN_IN + SAMPLES):
-        guests = np.bincount(dish, tables, minlength=size).astype(np.int64)
-        parent_tables = seat(guests, np.full(size, (STRENGTH + discount * parent_tables.sum()) / size), discount, rng)
-        parent = guests - discount * parent_tables + (STRENGTH + discount * parent_tables.sum()) / size
-        parent = parent / (STRENGTH + guests.sum())
-        tables = seat(customers, free()[above] * parent[dish], discount, rng)
-        if sweep >= BURN_IN:
-            mean += free()[:, None] * parent / (STRENGTH + total)
-            mean[above, dish] += (customers - discount * tables) / (STRENGTH + total[above, 0])
-    return mean / SAMPLES
-
-
 def word_probabilities(count: np.ndarray, words: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """P(word | other) by the word's count, given how many words have it; a first count of 0
     stands for all unknown words together. Words of one count are exchangeable, so some copies of
@@ -146,29 +107,63 @@ def word_probabilities(count: np.ndarray, words: np.ndarray, discount: float, rn
     return mean / SAMPLES
 
 
-def train(docs: DataFrame, counts: DataFrame) -> Model:
-    """The model of ``docs`` (``text``), whose words are counted in ``counts``."""
-    tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    table = counts.where((F.col("n") * MOST_DISHES >= tokens) | (F.col("word") == 0)).toArrow()
-    word, n = table["word"].to_numpy().astype(np.int64).view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(word)
-    order = order[word[order] != 0]
-    frequent = word[order]
-    by_count = counts.where((F.col("n") * MOST_DISHES < tokens) & (F.col("word") != 0)).groupBy("n").count().toArrow()
-    other = np.append(0, by_count["n"].to_numpy()).astype(np.int64)
-    words = np.append(0, by_count["count"].to_numpy()).astype(np.int64)
-    words = words[np.argsort(other)]
-    other = np.sort(other)
-    once, twice = words[other == 1].sum(), words[other == 2].sum()
-    discount = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9))
-    rng = np.random.default_rng(0)
-    return Model(
-        frequent, np.append(n[order], n[word == 0].sum()),
-        np.log10(context_probabilities(count_pairs(docs, frequent), discount, rng)),
-        other, np.log10(word_probabilities(other, words, discount, rng)), tokens, kinds,
+def tally(pairs: DataFrame) -> DataFrame:
+    """For each word its count (``n``), its tables in all context restaurants, which are its
+    ``guests`` in the parent, and the tables in its own restaurant (``own``)."""
+    none = F.lit(0.0)
+    return add_up(
+        pairs.select("word", "n", F.col("tables").alias("guests"), none.alias("own"))
+        .unionAll(pairs.select("above", F.lit(0).cast("long"), none, "tables"))
+    )
+
+
+def add_up(words: DataFrame) -> DataFrame:
+    return words.groupBy("word").agg(*(F.sum(x).alias(x) for x in ("n", "guests", "own")))
+
+
+def parent_of(words: DataFrame, discount: float) -> Parent:
+    """The parent restaurant's probabilities, given every word's guests there."""
+    table = words.groupBy(F.rint("guests").cast("long").alias("guests")).count().orderBy("guests").toArrow()
+    guests, kinds = (np.append(0, table[x].to_numpy()).astype(np.int64) for x in ("guests", "count"))
+    return Parent(guests, word_probabilities(guests, kinds, discount, np.random.default_rng(0)))
+
+
+def sweep(pairs: DataFrame, words: DataFrame, parent: Parent, discount: float) -> DataFrame:
+    """``pairs`` with their mean number of ``tables`` over newly sampled seatings."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                n, guests, own = (batch[x].to_numpy() for x in ("n", "guests", "own"))
+                rng = np.random.default_rng(batch["pair"][0].as_py() & (1 << 63) - 1)
+                opening = (STRENGTH + discount * own) * parent.of(guests)
+                tables = seat(np.tile(n, (COPIES, 1)), opening, discount, rng).mean(0)
+                yield pa.RecordBatch.from_arrays([*(batch[x] for x in ("pair", "above", "word", "n")), pa.array(tables)], names=["pair", "above", "word", "n", "tables"])
+
+    return (
+        pairs.select("pair", "above", "word", "n")
+        .join(words.select("word", "guests"), "word").join(words.select(F.col("word").alias("above"), "own"), "above")
+        .select("pair", "above", "word", "n", "guests", "own").sortWithinPartitions("pair")  # the same draws in every run
+        .mapInArrow(run, "pair long, above long, word long, n long, tables double")
     )
 
 
+def train(docs: DataFrame) -> tuple[DataFrame, DataFrame, Parent, float]:
+    """The model of ``docs`` (``text``): the seated pairs, the tallied words, the parent's
+    probabilities and the discount. A pair met once always has one table."""
+    pairs = settled(count_pairs(docs).withColumn("tables", F.lit(1.0)))
+    once, more = pairs.where("n = 1"), pairs.where("n > 1")
+    still = settled(tally(once))
+    words = settled(add_up(still.unionAll(tally(more))))
+    single, double = words.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    discount = float(np.clip(single / max(single + 2 * double, 1), 0.1, 0.9))
+    parent = parent_of(words, discount)
+    for _ in range(SWEEPS):
+        more = settled(sweep(more, words, parent, discount))
+        words = settled(add_up(still.unionAll(tally(more))))
+        parent = parent_of(words, discount)
+    return once.unionAll(more), words, parent, discount
+
+
 def perplexity_scores(
     docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -178,78 +173,69 @@ def perplexity_scores(
     ``train_tokens``, ``base_score`` (log10 probability under smoothed word counts) and ``score``
     (log10 probability under the model; perplexity is ``10 ** (-score / n_tokens)``).
 
-    Tasks settle the frequent words of a block of documents themselves. For the others each block
-    asks for its distinct words' counts, so that no word brings more than one row per block. A
-    null or empty text is one end. Without training rows every token is unknown.
+    Each block of documents asks for its distinct words and pairs, so that none brings more than
+    one row per block. A null or empty text is one end. Without training rows every token is unknown.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    training = training.select(F.col(text).alias("text"))
-    counts = settled(count_words(training))
-    model = train(training, counts)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    pairs, words, parent, discount = train(training.select(F.col(text).alias("text")))
+    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     id_type = docs.schema["id"].dataType.simpleString()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        model = shared.value
-        end = len(model.frequent)
         for number, part in enumerate(slices(batches, "text", 4 << 20)):
-            tokens, bounds, dish = token_stream(part["text"], model.frequent)
-            first = bounds[:-1]
-            own = dish <= end
-            count = np.append(model.counts, 0)[dish]
-            log = np.where(own, np.log10(count + BASE_PRIOR), 0.0)
-            chance = model.context[before(dish, end), dish]
-            rare = np.flatnonzero(~own)
-            words, place = np.unique(tokens[rare], return_inverse=True)
-            totals = [np.add.reduceat(x, first) for x in (own & (count > 0), log, chance)]
-            totals = np.stack([np.diff(bounds), *totals]).astype(float)
-            block = TaskContext.get().partitionId() << 32 | number
+            tokens, bounds = token_stream(part["text"])
+            asked = [np.unique(x, return_inverse=True) for x in (tokens, pair_hashes(tokens))]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([block]), pa.ListArray.from_arrays([0, len(part)], part["id"]), pa.array([totals.tobytes()]),
-                    pa.array([np.searchsorted(rare, bounds).astype(np.int32).tobytes()]), pa.array([place.astype(np.int32).tobytes()]),
-                    pa.ListArray.from_arrays([0, len(words)], pa.array(words.view(np.int64))),
+                    pa.array([TaskContext.get().partitionId() << 32 | number]), pa.ListArray.from_arrays([0, len(part)], part["id"]),
+                    *(pa.array([x.astype(np.int32).tobytes()]) for x in (bounds, asked[0][1], asked[1][1])),
+                    *(pa.ListArray.from_arrays([0, len(x)], pa.array(x.view(np.int64))) for x, _ in asked),
                 ],
-                names=["block", "ids", "totals", "bounds", "place", "words"],
+                names=["block", "ids", "bounds", "word_at", "pair_at", "words", "pairs"],
             )
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        norm = np.log10(model.tokens + BASE_PRIOR * (model.words + 1))
+        norm = np.log10(total + BASE_PRIOR * (kinds + 1))
+
+        def answers(found: pa.Scalar, at: np.ndarray, name: str) -> np.ndarray:
+            value = np.zeros(int(at.max()) + 1)
+            if found.values is not None:
+                value[found.values.field("pos").to_numpy()] = found.values.field(name).to_numpy()
+            return value
+
         for batch in batches:
             for row in range(len(batch)):
                 ids = batch["ids"][row].values
-                length, known, base, score = np.frombuffer(batch["totals"][row].as_py()).reshape(4, -1)
-                bounds = np.frombuffer(batch["bounds"][row].as_py(), np.int32)
-                place = np.frombuffer(batch["place"][row].as_py(), np.int32)
-                count = np.zeros(int(place.max()) + 1 if len(place) else 0, np.int64)
-                found = batch["found"][row].values
-                if found is not None and len(found):
-                    count[found.field("pos").to_numpy()] = found.field("n").to_numpy()
-                sums = []
-                for value in (count > 0, np.log10(count + BASE_PRIOR), model.other[np.searchsorted(model.other_counts, count)]):
-                    running = np.concatenate(([0.0], np.cumsum(value[place])))
-                    sums.append(running[bounds[1:]] - running[bounds[:-1]])
+                bounds, word, pair = (np.frombuffer(batch[x][row].as_py(), np.int32) for x in ("bounds", "word_at", "pair_at"))
+                n, guests, own = (answers(batch["known"][row], word, x) for x in ("n", "guests", "own"))
+                above = np.append(word[bounds[1] - 1], word[:-1])
+                seated = answers(batch["seated"][row], pair, "share")[pair]
+                chance = (seated + (STRENGTH + discount * own)[above] * parent.of(guests)[word]) / (STRENGTH + n[above])
+                known, base, score = (np.add.reduceat(x, bounds[:-1]) for x in ((n > 0)[word].astype(np.int64), np.log10(n + BASE_PRIOR)[word], np.log10(chance)))
+                length = np.diff(bounds).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        ids, pa.array(length.astype(np.int64)), pa.array(np.rint(known + sums[0]).astype(np.int64)),
-                        pa.array(np.full(len(ids), model.tokens, np.int64)), pa.array(base + sums[1] - length * norm), pa.array(score + sums[2]),
-                    ],
+                    [ids, pa.array(length), pa.array(known), pa.array(np.full(len(ids), total, np.int64)), pa.array(base - length * norm), pa.array(score)],
                     names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
 
     made = settled(docs.mapInArrow(
-        blocks, f"block long, ids array<{id_type}>, totals binary, bounds binary, place binary, words array<long>"
+        blocks, f"block long, ids array<{id_type}>, bounds binary, word_at binary, pair_at binary, words array<long>, pairs array<long>"
     ))
-    answers = (
-        made.select("block", F.posexplode("words").alias("pos", "word")).join(counts, "word")
-        .groupBy("block").agg(F.collect_list(F.struct("pos", "n")).alias("found"))
+    known = (
+        made.select("block", F.posexplode("words").alias("pos", "word")).join(words, "word")
+        .groupBy("block").agg(F.collect_list(F.struct("pos", "n", "guests", "own")).alias("known"))
+    )
+    seated = (
+        made.select("block", F.posexplode("pairs").alias("pos", "pair"))
+        .join(pairs.select("pair", (F.col("n") - discount * F.col("tables")).alias("share")), "pair")
+        .groupBy("block").agg(F.collect_list(F.struct("pos", "share")).alias("seated"))
     )
     return (
-        made.drop("words").join(answers, "block", "left").select("ids", "totals", "bounds", "place", "found")
+        made.drop("words", "pairs").join(known, "block", "left").join(seated, "block", "left")
+        .select("ids", "bounds", "word_at", "pair_at", "known", "seated")
         .mapInArrow(finish, f"id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
         .withColumnRenamed("id", key)
     )

@@ -209,15 +209,27 @@ def test_perplexity_scores(spark, texts):
     assert len(unknown) == len(texts) and not any(x.n_known for x in unknown)
 
 
-def test_word_model_is_a_distribution():
+def test_rare_words_are_predicted_from_the_word_before(spark):
+    """Every word is rarer than one token in 2,000, and each pair always goes together."""
+    pairs = [f"left{i} right{i}" for i in range(1500)]
+    docs = table(spark, [" ".join(pairs[i:i + 50]) for i in range(0, 1500, 50)] * 2)
+    found = by_id(language_model.perplexity_scores(table(spark, ["left7 right7 left90 right90", "left7 right90 left90 right7"]), docs))
+    assert found[0].score > found[1].score + 3
+
+
+def test_word_model_is_a_distribution(spark, texts):
     import numpy as np
 
-    rng = np.random.default_rng(0)
-    pairs = rng.poisson(2, (6, 6))
-    pairs[2] = 0
-    assert np.allclose(language_model.context_probabilities(pairs, 0.5, rng).sum(1), 1, atol=1e-6)
+    pairs, words, parent, discount = language_model.train(table(spark, texts).select("text"))
+    own = by_id(words, "word")
+    chance = parent.chance[0] + sum(parent.of(np.array([x.guests]))[0] for x in own.values())
+    seated = Counter()
+    for x in pairs.collect():
+        seated[x.above] += x.n - discount * x.tables
+    total = [(seated[k] + (language_model.STRENGTH + discount * x.own) * chance) / (language_model.STRENGTH + x.n) for k, x in own.items()]
+    assert len(seated) == len(own) and np.allclose(total, 1, atol=1e-6)
     count, words = np.array([0, 1, 2, 9]), np.array([0, 50, 10, 2])
-    chance = language_model.word_probabilities(count, words, 0.5, rng)
+    chance = language_model.word_probabilities(count, words, 0.5, np.random.default_rng(0))
     assert math.isclose(chance[0] + (chance * words).sum(), 1, rel_tol=1e-6)
 
 
