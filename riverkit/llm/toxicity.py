@@ -16,24 +16,27 @@ from riverkit.session import ship_package
 # Labelled documents that the index holds at most, drawn by a hash of their ids.
 MAX_EXAMPLES = 20_000
 
-# A term counts if its link with the label has this chi-square: chance gives that once in 10**8.
+# A term's link with the label is certain from this chi-square on: chance gives that once in 10**8.
+# Such terms weigh more than the others, else long texts are near by their topic alone.
 LEAST_LINK = 33.0
-MAX_TERMS = 10_000
+LINKED_WEIGHT = 10.0
 
 NEIGHBOURS = 25
 BLOCK = 64
 
 
 class Index(NamedTuple):
-    terms: np.ndarray      # sorted word hashes
-    idf: np.ndarray
-    labels: np.ndarray     # of the examples that contain a term
+    terms: np.ndarray      # sorted hashes of all words of the examples
+    idf: np.ndarray        # their weights, those of linked terms raised
+    labels: np.ndarray     # of the examples that contain a word
     ids: np.ndarray
-    starts: np.ndarray     # [term, block]: where the block's postings begin
-    postings: np.ndarray   # examples, by term and block
+    cells: np.ndarray      # where each term's cells begin; a cell is a block of examples with the term
+    block: np.ndarray      # of each cell
+    most: np.ndarray       # the largest weight in each cell
+    starts: np.ndarray     # where each cell's postings begin
+    postings: np.ndarray   # examples, by cell
     weights: np.ndarray    # their normalised TF-IDF weights
-    most: np.ndarray       # [term, block]: the largest weight there
-    silent: float          # share of toxic examples among those without any term
+    silent: float          # score of texts that share no word with an example
 
 
 def term_counts(column: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,8 +51,8 @@ def term_counts(column: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.nda
     return pair // len(terms), pair % len(terms), count
 
 
-def linked_terms(examples: DataFrame) -> np.ndarray:
-    """Hashes of the words whose presence depends on the label, by a chi-square test."""
+def example_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all words, and whether a word's presence depends on the label, by a chi-square test."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 4 << 20):
             words, bounds = word_hashes(part["text"])
@@ -68,8 +71,10 @@ def linked_terms(examples: DataFrame) -> np.ndarray:
     excess = F.col("bad") * F.lit(float(total)) - F.col("n") * F.lit(float(toxic))
     spread = F.col("n") * (F.lit(float(total)) - F.col("n")) * F.lit(float(toxic) * (total - toxic))
     link = F.when(spread > 0, excess * excess * F.lit(float(total)) / spread).otherwise(0.0)
-    found = counts.where(link >= LEAST_LINK).orderBy(link.desc(), "term").limit(MAX_TERMS).select("term").toArrow()
-    return np.sort(found["term"].to_numpy().astype(np.int64).view(np.uint64))
+    found = counts.select("term", (link >= LEAST_LINK).alias("linked")).toArrow()
+    terms = found["term"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(terms)
+    return terms[order], found["linked"].to_numpy().astype(bool)[order]
 
 
 def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarray]:
@@ -79,7 +84,8 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[int, np.nd
         for part in slices(batches, "text"):
             total[:-1] += np.bincount(term_counts(part["text"], terms)[1], minlength=len(terms))
             total[-1] += len(part)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["at", "n"])
+        met = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(total[met])], names=["at", "n"])
 
     table = docs.select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     total = np.zeros(len(terms) + 1, np.int64)
@@ -89,26 +95,26 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[int, np.nd
 
 def build_index(docs: DataFrame, examples: DataFrame) -> Index:
     """An index of ``examples`` (``id``, ``text``, ``toxic``), with term weights from all ``docs``."""
-    terms = linked_terms(examples)
+    terms, linked = example_terms(examples)
     total, seen = document_frequencies(docs, terms)
-    idf = np.log((total + 1) / (seen + 1)) + 1e-6
+    idf = (np.log((total + 1) / (seen + 1)) + 1e-6) * np.where(linked, LINKED_WEIGHT, 1.0)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             owner, term, count = term_counts(part["text"], terms)
             bounds = np.searchsorted(owner, np.arange(len(part) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part["id"], part["toxic"], *(pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int64))) for x in (term, count))],
+                [part["id"], part["toxic"], *(pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int32))) for x in (term, count))],
                 names=["id", "toxic", "term", "count"],
             )
 
-    table = examples.mapInArrow(vectors, "id long, toxic long, term array<long>, count array<long>").orderBy("id").toArrow().combine_chunks()
+    table = examples.mapInArrow(vectors, "id long, toxic long, term array<int>, count array<int>").orderBy("id").toArrow().combine_chunks()
     label, lengths = table["toxic"].to_numpy(), np.array([len(x) for x in table["term"]], np.int64)
     silent = label[lengths == 0]
     used = np.flatnonzero(lengths)
     owner = np.repeat(np.arange(len(used)), lengths[used])
-    term = np.concatenate([np.empty(0, np.int64), *(np.asarray(x.values) for x in table["term"])])
-    count = np.concatenate([np.empty(0, np.int64), *(np.asarray(x.values) for x in table["count"])])
+    term = np.concatenate([np.empty(0, np.int32), *(np.asarray(x.values) for x in table["term"])]).astype(np.int64)
+    count = np.concatenate([np.empty(0, np.int32), *(np.asarray(x.values) for x in table["count"])])
     weight = (1 + np.log(np.maximum(count, 1))) * idf[term]
     weight = weight / np.sqrt(np.bincount(owner, weight**2, minlength=len(used)))[owner]
     # Examples with the same heaviest term lie together, so that few blocks can hold a large cosine.
@@ -120,31 +126,56 @@ def build_index(docs: DataFrame, examples: DataFrame) -> Index:
     blocks = len(used) // BLOCK + 1
     cell = term * blocks + owner // BLOCK
     order = np.lexsort((owner, cell))
-    most = np.zeros(len(terms) * blocks)
-    np.maximum.at(most, cell, weight)
+    owner, weight = owner[order].astype(np.int32), weight[order].astype(np.float32)
+    cell, starts = np.unique(cell[order], return_index=True)
+    share = label.mean() if len(label) else 0.0
     return Index(
         terms, idf, label[used], table["id"].to_numpy()[used],
-        np.searchsorted(cell[order], np.arange(len(terms) * blocks + 1)), owner[order], weight[order],
-        most.reshape(len(terms), blocks), float((silent.sum() + 0.5) / (len(silent) + 1) if len(label) else 0.0),
+        np.searchsorted(cell, np.arange(len(terms) + 1) * blocks), (cell % blocks).astype(np.int32),
+        np.maximum.reduceat(weight, starts) if len(starts) else weight, np.append(starts, len(owner)), owner, weight,
+        float((silent.sum() + share) / (len(silent) + 1)),
     )
 
 
+def packed(index: Index) -> Index:
+    """The index without what follows from the rest; every executor keeps a copy of it on disk."""
+    return index._replace(
+        block=index.block.astype(np.uint16), most=index.most[:0], starts=np.diff(index.starts).astype(np.uint8),
+        postings=(index.postings % BLOCK).astype(np.uint8),
+    )
+
+
+def unpacked(index: Index) -> Index:
+    """A packed index for use by ``nearest``, with the examples numbered within their blocks."""
+    starts = np.append(0, np.cumsum(index.starts, dtype=np.int64))
+    most = np.maximum.reduceat(index.weights, starts[:-1]) if len(index.weights) else index.weights
+    return index._replace(starts=starts, most=most)
+
+
 def nearest(index: Index, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The examples of the largest cosine with a unit vector, and these cosines. Blocks are opened
     by the largest cosine they could hold, ever more at a time, until none can beat the worst
     neighbour found."""
-    limit = weight @ index.most[term]
-    blocks = len(limit)
+    count = index.cells[term + 1] - index.cells[term]
+    cell, heavy = spread(index.cells[term], count), np.repeat(weight, count)
+    blocks = len(index.labels) // BLOCK + 1
+    limit = np.bincount(index.block[cell], heavy * index.most[cell], minlength=blocks)
     order = np.argsort(-limit, kind="stable")
+    rank = np.empty(blocks, np.int32)
+    rank[order] = np.arange(blocks)
+    turn = rank[index.block[cell]]
+    ends = np.append(0, np.cumsum(np.bincount(turn, minlength=blocks)))
+    by_turn = np.argsort(turn, kind="stable")
+    cell, heavy, turn = cell[by_turn], heavy[by_turn], turn[by_turn]
     found, cosine = np.empty(0, np.int64), np.empty(0)
     at, width = 0, 4
     while at < blocks and limit[order[at]] > (cosine[-1] if len(found) == NEIGHBOURS else 0):
         opened = order[at:at + width]
-        cells = (term[:, None] * blocks + opened).ravel()
-        first, count = index.starts[cells], index.starts[cells + 1] - index.starts[cells]
+        mine = slice(ends[at], ends[at + len(opened)])
+        first, count = index.starts[cell[mine]], index.starts[cell[mine] + 1] - index.starts[cell[mine]]
         posting = spread(first, count)
-        place = np.repeat(np.tile(np.arange(len(opened)) * BLOCK, len(term)), count) + index.postings[posting] % BLOCK
-        share = np.repeat(np.repeat(weight, len(opened)), count) * index.weights[posting]
+        place = np.repeat((turn[mine] - at) * BLOCK, count) + index.postings[posting] % BLOCK
+        share = np.repeat(heavy[mine], count) * index.weights[posting]
         score = np.bincount(place, share, minlength=len(opened) * BLOCK)
         least = np.partition(score, -NEIGHBOURS)[-NEIGHBOURS]
         hit = np.flatnonzero((score >= least) & (score > 0))
@@ -162,10 +193,11 @@ def toxicity_scores(
     """For every document ``key``, ``score`` (0 to 1) and ``evidence``: the ids of the toxic examples
     among its nearest neighbours, the nearest first.
 
-    The examples are the documents that ``labels`` marks 0 or 1, at most ``MAX_EXAMPLES`` of them. Only terms
-    whose link with the label can't be chance count; their weights come from all documents. The
-    score is the neighbours' label, weighted by cosine. A text without such a term, be it null or
-    empty, scores as the examples without one do. Without examples every score is 0.
+    The examples are the documents that ``labels`` marks 0 or 1, at most ``MAX_EXAMPLES`` of them. All their
+    words count, those whose link with the label can't be chance the most; their weights come from
+    all documents. The score is the neighbours' label, weighted by cosine. A text that shares no word
+    with an example, be it null or empty, scores as the examples without words and the mean label do.
+    Without examples every score is 0.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -173,10 +205,10 @@ def toxicity_scores(
     marked = labels.where(F.col(toxic).isin(0, 1)).select(F.col(key).cast("long").alias("id"), F.col(toxic).cast("long").alias("toxic"))
     drawn = settled(marked.dropna().dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES))
     examples = settled(docs.join(F.broadcast(drawn), "id").select("id", "text", "toxic"))
-    shared = spark.sparkContext.broadcast(build_index(docs, examples))
+    shared = spark.sparkContext.broadcast(packed(build_index(docs, examples)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+        index = unpacked(shared.value)
         for part in slices(batches, "text"):
             owner, term, count = term_counts(part["text"], index.terms)
             bounds = np.searchsorted(owner, np.arange(len(part) + 1))

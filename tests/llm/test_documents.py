@@ -252,6 +252,31 @@ def test_toxicity(spark):
     assert {x.score for x in toxicity.toxicity_scores(docs, marks.limit(0)).collect()} == {0.0}
 
 
+def test_toxicity_of_texts_with_rare_insults(spark):
+    """Each made-up insult is in two examples only, too few to tell from chance."""
+    rng = random.Random(8)
+    rows = [made_up_text(rng, words=12) + (f" zork{i // 8} blurg{i // 8}" if i % 4 == 0 else "") for i in range(200)]
+    docs = table(spark, [*rows, *(f"zork{k} blurg{k}" for k in range(25))])
+    found = by_id(toxicity.toxicity_scores(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")))
+    for k in range(25):
+        assert found[200 + k].score > 0.5 and set(found[200 + k].evidence) == {8 * k, 8 * k + 4}
+
+
+def test_nearest_examples_equal_brute_force(spark):
+    import numpy as np
+
+    rng = random.Random(9)
+    docs = table(spark, [made_up_text(rng, words=rng.randint(2, 60)) for _ in range(300)])
+    index = toxicity.build_index(docs, docs.select(F.col("doc_id").alias("id"), "text", (F.col("doc_id") % 3 == 0).cast("long").alias("toxic")))
+    full = np.zeros((300, len(index.terms)))
+    term = np.repeat(np.repeat(np.arange(len(index.terms)), np.diff(index.cells)), np.diff(index.starts))
+    full[index.postings, term] = index.weights
+    for row in full[:40]:
+        used = np.flatnonzero(row)
+        cosine = toxicity.nearest(index, used, row[used])[1]
+        assert np.allclose(cosine, np.sort(full @ row)[::-1][:len(cosine)]) and len(cosine) == toxicity.NEIGHBOURS
+
+
 def test_quality(spark):
     rng = random.Random(6)
     good = [made_up_text(rng, words=80) for _ in range(150)]
