@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riverkit.llm import (
     bpe, decontamination, exact_dedup, html_text, language, language_model, near_dedup, quality, sharding,
-    toxicity,
+    toxicity, url_filter,
 )
 from riverkit.llm.frames import id_remainder
 from riverkit.sources import read_table
@@ -87,3 +87,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, learned without labels."""
     return quality.quality_scores(read_table(spark, folder, "documents"))
+
+
+# Sections of sites that are shut out or let in whatever their addresses look like.
+URL_RULES = [
+    url_filter.Rule("allow", "com"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which web pages may be used, judged by their addresses."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.url_verdicts(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
