@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riverkit.llm import (
-    bpe, decontamination, exact_dedup, html_text, language, language_model, near_dedup, quality, sharding,
+    alignment, bpe, decontamination, exact_dedup, html_text, language, language_model, near_dedup, quality, sharding,
     toxicity, url_filter,
 )
 from riverkit.llm.frames import id_remainder
@@ -103,3 +103,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which web pages may be used, judged by their addresses."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return url_filter.url_verdicts(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.token_alignment(docs).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    )
