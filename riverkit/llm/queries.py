@@ -108,7 +108,6 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies match in every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return alignment.token_alignment(docs).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    return alignment.token_alignment(docs, digest=True).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
     )
