@@ -127,8 +127,3 @@ def jvm_double_text(col: Column) -> Column:
         .when(_mantissa_digits(java_text) <= F.lit(15), tidy)
         .otherwise(F.coalesce(rebuilt, tidy))
     )
-
-
-def long_text(col: Column) -> Column:
-    """A 64-bit integer in decimal, as the JVM prints it."""
-    return col.cast("string")

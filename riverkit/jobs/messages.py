@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from riverkit.operators import messages
+from riverkit.session import work_path
 from riverkit.sources import decoded_records, read_table
 
 # Send time used when a job must be repeatable: 2026-03-02 12:00:00 UTC in epoch milliseconds.
@@ -37,6 +40,36 @@ def delivery_report_per_topic(spark: SparkSession, folder: str) -> DataFrame:
     return messages.delivery_report_per_topic(read_table(spark, folder, "send_receipts"))
 
 
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Acknowledged messages beside what the topics hold: lost, stored despite an error, or twice."""
+    return messages.delivery_audit(
+        read_table(spark, folder, "send_receipts"), read_table(spark, folder, "topic_records")
+    )
+
+
+def message_delay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and hour, how long stamped messages took to reach the topic."""
+    return messages.message_delay_report(read_table(spark, folder, "topic_records"))
+
+
+def published_readings(
+    spark: SparkSession, folder: str, topic: str = "test", write: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """One message per reading, stamped with its send time and published: ``(topic, key, value)``.
+
+    ``write`` sends the messages, such as ``lambda x: messages.publish(x, servers)``. By default they are
+    written as files under the shared folder and read back. The number that was sent is written
+    beside them, as ``sent``, when the last one is out.
+    """
+    path = work_path(spark, "published")
+    readings = read_table(spark, folder, "readings")
+    outgoing = messages.encode_messages(readings, topic, keep=["received_at"])
+    outgoing = messages.stamp_messages(outgoing, F.unix_millis("received_at")).drop("received_at")
+    sent = messages.counted_write(outgoing, write or (lambda rows: rows.write.parquet(f"{path}/messages")))
+    spark.createDataFrame([(topic, sent)], "topic string, sent long").coalesce(1).write.json(f"{path}/sent")
+    return outgoing if write else spark.read.schema(outgoing.schema).parquet(f"{path}/messages")
+
+
 def assign_partition(spark: SparkSession, folder: str) -> DataFrame:
     """The partition chosen for re-sending every topic record (always 0)."""
     records = read_table(spark, folder, "topic_records").withColumnRenamed("partition", "source_partition") \
@@ -96,6 +129,26 @@ ASSIGNED_PARTITIONS_SQL = """
 SELECT topic, "partition" AS source_partition, "offset" AS source_offset, 0 AS "partition" FROM topic_records
 """
 
+DELIVERY_AUDIT_SQL = """
+WITH sent AS (SELECT topic, msg_key, bool_or("offset" IS NOT NULL) AS acknowledged FROM send_receipts GROUP BY topic, msg_key),
+     stored AS (SELECT topic, key, count(*) AS records FROM topic_records WHERE key IS NOT NULL GROUP BY topic, key)
+SELECT sent.topic, msg_key, acknowledged, coalesce(records, 0) AS records
+FROM sent LEFT JOIN stored ON sent.topic = stored.topic AND encode(msg_key) = stored.key
+"""
+
+MESSAGE_DELAYS_SQL = """
+WITH stamped AS (
+    SELECT topic, date_trunc('hour', "timestamp") AS hour_start,
+           epoch_us("timestamp") // 1000 - CAST(decode(value[1:13]) AS BIGINT) AS delay
+    FROM topic_records WHERE regexp_matches(hex(value), '^(3[0-9]){13}2C'))
+SELECT topic, hour_start, count(*) AS messages, max(delay) AS max_delay_ms, quantile_disc(delay, 0.99) AS p99_delay_ms
+FROM stamped GROUP BY topic, hour_start
+"""
+
+PUBLISHED_READINGS_SQL = """
+SELECT 'test' AS topic, CAST(seq AS VARCHAR) AS key, epoch_us(received_at) // 1000 || ',message_' || seq AS value FROM readings
+"""
+
 PARTITION_PROGRESS_SQL = """
 SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset
 FROM topic_records GROUP BY topic, "partition"

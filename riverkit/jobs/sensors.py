@@ -11,9 +11,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riverkit.operators import alerts, eventtime, parsing, relational, routing, sinks, udfs, windows
+from riverkit.operators import alerts, eventtime, parsing, relational, routing, sessions, sinks, udfs, windows
 from riverkit.plans import order_ranges
+from riverkit.session import work_path
 from riverkit.sources import read_table
+from riverkit.streaming.carried import CarriedRows
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,15 +74,24 @@ def merge_status(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def freezing_outputs(readings: DataFrame, path: str, divert: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(main, alerts)``, both written under ``path`` from one read: the readings, and an alert for each one
+    below 32 degrees. With ``divert``, alerting readings leave the main output."""
+    freezing = routing.is_below(F.col("temperature"), routing.FREEZING)
+    main = ~freezing if divert else F.lit(True)
+    outputs = routing.deliver(readings, {"main": main, "alerts": freezing}, path)
+    message = routing.freezing_alert_message(F.col("id"))
+    return outputs["main"], outputs["alerts"].select("seq", "id", message.alias("message"))
+
+
 def freezing_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The side output: ``(seq, id, message)`` for readings below 32 degrees."""
-    _, side = routing.freezing_alerts(_readings(spark, folder))
-    return side
+    """Alerts ``(seq, id, message)`` for readings below 32 degrees, delivered beside all readings."""
+    return freezing_outputs(_readings(spark, folder), work_path(spark, "freezing"))[1]
 
 
 def divert_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main output after diverting readings below 32 degrees."""
-    main, _ = routing.divert_alerts(_readings(spark, folder))
+    """The readings that stay after those below 32 degrees were diverted to an output of alerts."""
+    main, _ = freezing_outputs(_readings(spark, folder), work_path(spark, "diverted"), divert=True)
     return main.select("seq", "id", "timestamp", "temperature")
 
 
@@ -89,6 +100,47 @@ def print_labelled(spark: SparkSession, folder: str, label: str | None = "input"
     return sinks.print_labelled(_readings(spark, folder), label)
 
 
+# --- summaries ---------------------------------------------------------------------------
+
+def sensor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """When each sensor was active: its readings, parted where it was silent for 60 s or more."""
+    return sessions.sessions(_readings(spark, folder), gap=60)
+
+
+def hourly_temperatures(lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """``(summary, bad lines)``, both tables under ``target``: temperatures per sensor and hour of
+    event time, and the lines that give no reading.
+
+    Lines that repeat a reading count once. Each table has one folder per run and is read from the
+    newest, so a rerun replaces it as a whole and readers never see half of it.
+    """
+    spark = lines.sparkSession
+    sensor, seconds, temperature, parsed = parsing.reading_fields(F.col("value"))
+    rows = lines.select("line_id", "value", sensor.alias("id"), seconds.alias("timestamp"), temperature.alias("temperature"), parsed.alias("parsed"))
+    fits = windows.event_time_seconds(F.col("timestamp")).isNotNull()
+    hour = windows.event_time_seconds(F.when(fits, F.col("timestamp") - F.pmod("timestamp", F.lit(3600))))
+    rows = rows.withColumn("hour_start", hour)
+    good = F.col("parsed") & F.col("hour_start").isNotNull()
+    outputs = routing.deliver(rows, {"good": good, "bad": ~good}, work_path(spark, "hourly"))
+
+    finite = F.when(~F.isnan("temperature") & (F.abs("temperature") != float("inf")), F.col("temperature"))
+    summary = outputs["good"].select("id", "timestamp", "temperature", "hour_start").distinct().groupBy("id", "hour_start").agg(
+        F.count(F.lit(1)).alias("readings"), F.min(finite).alias("min_temperature"),
+        F.max(finite).alias("max_temperature"), F.avg(finite).alias("avg_temperature"),
+    )
+    tables = []
+    for name, keys, table in (("summary", ["id", "hour_start"], summary), ("bad", ["line_id"], outputs["bad"].select("line_id", "value"))):
+        kept = CarriedRows(spark, f"{target}/{name}", table.schema, keys)
+        kept.replace(kept.next_id(), table)
+        tables.append(kept.before())
+    return tables[0], tables[1]
+
+
+def sensor_hourly_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Hourly temperatures per sensor from raw lines; bad lines go to a table beside the summary."""
+    return hourly_temperatures(read_table(spark, folder, "reading_lines"), target or work_path(spark, "hourly-summary"))[0]
+
+
 # --- alerts ------------------------------------------------------------------------------
 
 def temperature_jumps(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,40 +342,6 @@ def reduce_window(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumnRenamed("temperature", "min_temperature")
 
 
-class RisingTemperature(udfs.KeyedProcessor):
-    """The rising-temperature alert written as a keyed processor with one timer."""
-
-    def __init__(self, hold: int = 1):
-        self.hold = hold
-
-    def process(self, row: dict, ctx: udfs.KeyedContext) -> None:
-        x, state = row["temperature"], ctx.state
-        if state is None:
-            ctx.state = {"prev": x, "timer": None}
-            return
-        prev, timer = state["prev"], state["timer"]
-        if x > prev and timer is None:
-            state["timer"] = ctx.clock + self.hold
-            ctx.register_timer(state["timer"])
-        elif x < prev and timer is not None:
-            ctx.delete_timer(timer)
-            state["timer"] = None
-        state["prev"] = x
-
-    def on_timer(self, t, ctx: udfs.KeyedContext) -> None:
-        ctx.emit(ctx.key[0], int(t), f"{ctx.key[0]}{alerts.RISING_SUFFIX}")
-        ctx.state["timer"] = None
-
-
-def process_keyed(spark: SparkSession, folder: str) -> DataFrame:
-    """User logic with per-key state and event-time timers: the rising alert as a processor."""
-    readings = _readings(spark, folder).where(F.col("temperature").isNotNull())
-    return udfs.process_keyed(
-        readings.select("id", "seq", "timestamp", "temperature"), ["id"], "seq", RisingTemperature,
-        "id string, fire_time bigint, message string", time="timestamp",
-    )
-
-
 # SQL (DuckDB dialect, tables as views under their names) restating what the jobs return.
 
 def _jvm_trim_sql(expr: str) -> str:
@@ -568,3 +586,46 @@ GROUP BY id, s
 
 ASCENDING_WINDOW_MIN_SQL = _on_time_min_sql("SELECT * FROM readings", "seq", 0)
 LINE_WINDOW_MIN_SQL = _on_time_min_sql(PARSED_READINGS_SQL, "line_id", 1000)
+
+SESSIONS_SQL = """
+WITH marked AS (
+    SELECT id, timestamp,
+           CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY id ORDER BY timestamp) < 60 THEN 0 ELSE 1 END AS begins
+    FROM readings),
+numbered AS (
+    SELECT id, timestamp,
+           sum(begins) OVER (PARTITION BY id ORDER BY timestamp, begins DESC ROWS UNBOUNDED PRECEDING) AS number
+    FROM marked)
+SELECT id, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS readings
+FROM numbered GROUP BY id, number
+"""
+
+HOURLY_SUMMARY_SQL = f"""
+WITH distinct_readings AS (SELECT DISTINCT id, timestamp, temperature FROM ({PARSED_READINGS_SQL})),
+finite AS (
+    SELECT id, timestamp // 3600 * 3600 AS hour,
+           CASE WHEN {_is_number_sql('temperature')} AND abs(temperature) <> 'inf'::DOUBLE THEN temperature END AS t
+    FROM distinct_readings)
+SELECT id, make_timestamp(hour * 1000000) AS hour_start, count(*) AS readings, min(t) AS min_temperature,
+       max(t) AS max_temperature, avg(t) AS avg_temperature
+FROM finite GROUP BY id, hour
+"""
+
+# Lines are judged by arrival hours: the newest time of all hours before the last one, minus 5 s.
+HOURLY_WATERMARK_WINDOWS_SQL = f"""
+WITH lines AS (
+    SELECT line_id, key, ts_ms, epoch_ms(received_at) // 3600000 AS hour
+    FROM event_lines LEFT JOIN ({PARSED_KEYED_EVENTS_SQL}) USING (line_id)),
+hours AS (SELECT hour, max(ts_ms) AS newest FROM lines GROUP BY hour),
+judged AS (
+    SELECT hour, greatest(coalesce(max(newest) OVER (ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING), 0)
+                          - 5000, 0) AS watermark
+    FROM hours),
+kept AS (
+    SELECT key, line_id, ts_ms, ts_ms - (ts_ms % 5000 + 5000) % 5000 AS start
+    FROM lines JOIN judged USING (hour)
+    WHERE abs(ts_ms) < 9223372036854770 AND ts_ms - (ts_ms % 5000 + 5000) % 5000 + 5000 > watermark)
+SELECT key, make_timestamp(start * 1000) AS window_start, make_timestamp((start + 5000) * 1000) AS window_end,
+       arg_min(line_id, (ts_ms, line_id)) AS line_id, min(ts_ms) AS ts_ms
+FROM kept GROUP BY key, start
+"""

@@ -22,15 +22,20 @@ from riverkit.plans import OrderRanges, RunningMax, order_ranges, ordered_scan
 
 
 def with_running_max(
-    df: DataFrame, order: str, time: Column, ranges: OrderRanges | None = None,
+    df: DataFrame, order: str, time: Column, ranges: OrderRanges | None = None, newest: int | None = None,
 ) -> DataFrame:
-    """Add ``__max_upto`` and ``__max_before``: the largest ``time`` up to and before each row."""
+    """Add ``__max_upto`` and ``__max_before``: the largest ``time`` up to and before each row.
+    ``newest`` is the largest time of rows that came before all of ``df``, such as earlier
+    micro-batches."""
     if ranges is None:
         ranges = order_ranges(df, order)
-    return ordered_scan(
+    scanned = ordered_scan(
         df.withColumn("__time", time), [], [order], ranges,
         [RunningMax("__max_upto", F.col("__time")), RunningMax("__max_before", F.col("__time"), inclusive=False)],
     ).drop("__time")
+    if newest is None:
+        return scanned
+    return scanned.withColumns({x: F.greatest(x, F.lit(newest)) for x in ("__max_upto", "__max_before")})
 
 
 def reading_watermarks(
@@ -71,9 +76,10 @@ def keyed_event_lateness(
     order: str = "line_id",
     time_ms: str = "ts_ms",
     ranges: OrderRanges | None = None,
+    newest: int | None = None,
 ) -> DataFrame:
     """Parsed keyed events with ``late``: their tumbling window had closed on arrival."""
-    scanned = with_running_max(events, order, F.col(time_ms), ranges)
+    scanned = with_running_max(events, order, F.col(time_ms), ranges, newest)
     prev_wm = F.greatest(F.col("__max_before"), F.lit(0)) - F.lit(bound_ms)
     start = F.try_subtract(F.col(time_ms), F.pmod(F.col(time_ms), F.lit(size_ms)))
     end = F.try_add(start, F.lit(size_ms))
@@ -101,38 +107,13 @@ def keep_on_time(
     bound_ms: int = 5000,
     order: str = "line_id",
     ranges: OrderRanges | None = None,
+    newest: int | None = None,
 ) -> DataFrame:
     """The events a tumbling event-time window keeps."""
-    flagged = keyed_event_lateness(events, size_ms, bound_ms, order, ranges=ranges)
+    flagged = keyed_event_lateness(events, size_ms, bound_ms, order, ranges=ranges, newest=newest)
     return flagged.where(~F.col("late")).select(*events.columns)
 
 
-def sliding_window_lateness(
-    readings: DataFrame,
-    size: int = 15,
-    slide: int = 5,
-    bound: float = 1.0,
-    order: str = "seq",
-    ranges: OrderRanges | None = None,
-) -> DataFrame:
-    """One row per reading and sliding window holding it (epoch-second windows
-    ``[s, s + size)``, ``s`` a multiple of ``slide``), with ``closed``: the window had closed
-    under the watermark after the previous reading. Adds ``window_start_s``."""
-    scanned = with_running_max(readings, order, F.col("timestamp"), ranges)
-    count = -(-size // slide)
-    first_start = F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(slide))
-    starts = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda k: first_start - k * F.lit(slide)),
-        lambda s: F.col("timestamp") - s < F.lit(size),
-    )
-    prev_wm_ms = F.col("__max_before").cast("double") * F.lit(1000) - F.lit(micros(bound) // 1000)
-    exploded = scanned.select(*readings.columns, "__max_before", F.explode(starts).alias("window_start_s"))
-    closed = F.coalesce(
-        (F.col("window_start_s").cast("double") + F.lit(size)) * F.lit(1000) - F.lit(1) <= prev_wm_ms, F.lit(False)
-    )
-    return exploded.select(*readings.columns, "window_start_s", closed.alias("closed"))
-
-
 def late_readings(
     readings: DataFrame, size: int = 15, slide: int = 5, bound: float = 1.0, order: str = "seq",
     ranges: OrderRanges | None = None,
@@ -172,19 +153,45 @@ def late_share_per_sensor(
     ).withColumn("late_share", F.col("late") / F.col("readings"))
 
 
-def on_time_window_min(
+def on_time_panes(
     readings: DataFrame, size: int = 15, slide: int = 5, bound: float = 1.0, order: str = "seq",
-    ranges: OrderRanges | None = None,
+    ranges: OrderRanges | None = None, newest: int | None = None,
 ) -> DataFrame:
-    """Sliding-window minimum per sensor over the readings each window kept on arrival.
+    """Smallest temperatures per sensor and sliding window, ``(id, window_start_s, min_temperature)``,
+    over the readings each window kept on arrival.
 
-    Readings with a null temperature move the watermark but are not aggregated.
+    Readings with equal windows are aggregated before they are repeated for each window. Those with
+    a null temperature move the watermark but are not aggregated; nor are times whose windows no
+    timestamp can hold.
     """
-    windows = sliding_window_lateness(readings, size, slide, bound, order, ranges)
-    kept = windows.where(~F.col("closed") & F.col("temperature").isNotNull())
-    return kept.groupBy("id", "window_start_s").agg(F.min("temperature").alias("min_temperature")).select(
-        "id",
-        event_time_seconds(F.col("window_start_s")).alias("window_start"),
-        event_time_seconds(F.try_add("window_start_s", F.lit(size))).alias("window_end"),
-        "min_temperature",
+    ts, count = F.col("timestamp"), -(-size // slide)
+    scanned = with_running_max(readings.select(order, "id", "timestamp", "temperature"), order, ts, ranges, newest)
+    held = scanned.where(event_time_seconds(ts).isNotNull() & F.col("temperature").isNotNull())
+    last_start = ts - F.pmod(ts, F.lit(slide))
+    # The earliest window holds only the first part of a slide, unless the size is a multiple of it.
+    windows = F.when(ts - last_start < size - (count - 1) * slide, count).otherwise(count - 1)
+    kept = windows - _closed_window_count(ts, F.col("__max_before"), size, slide, bound)
+    panes = held.groupBy("id", last_start.alias("last_start"), kept.alias("kept")).agg(
+        F.min("temperature").alias("min_temperature")
+    )
+    each = F.explode(F.sequence(F.lit(0), F.col("kept") - 1)).alias("back")
+    return panes.where("kept > 0").select("id", "last_start", "min_temperature", each).groupBy(
+        "id", (F.col("last_start") - F.col("back") * slide).alias("window_start_s")
+    ).agg(F.min("min_temperature").alias("min_temperature"))
+
+
+def window_times(windows: DataFrame, size: int, start: str = "window_start_s") -> DataFrame:
+    """Windows with timestamps in place of epoch seconds. Those that no timestamp can hold are left out."""
+    first, last = event_time_seconds(F.col(start)), event_time_seconds(F.col(start) + F.lit(size))
+    rest = [x for x in windows.columns if x not in ("id", start)]
+    return windows.where(first.isNotNull() & last.isNotNull()).select(
+        "id", first.alias("window_start"), last.alias("window_end"), *rest
     )
+
+
+def on_time_window_min(
+    readings: DataFrame, size: int = 15, slide: int = 5, bound: float = 1.0, order: str = "seq",
+    ranges: OrderRanges | None = None,
+) -> DataFrame:
+    """Sliding-window minimum per sensor over the readings each window kept on arrival."""
+    return window_times(on_time_panes(readings, size, slide, bound, order, ranges), size)

@@ -7,9 +7,12 @@ expressions over a DataFrame of messages; an interceptor chain is a chain of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, functions as F
 
 from riverkit.functions import jvm_double_text, utf8_text
+from riverkit.operators.percentiles import exact_percentile
 from riverkit.operators.parsing import reading_fields
 
 # Prefix of the demo message value, followed by the message number.
@@ -18,10 +21,13 @@ MESSAGE_PREFIX = "message_"
 RECEIPT_SEPARATOR = "---"
 
 
-def encode_messages(df: DataFrame, topic: str = "test", number: str = "seq") -> DataFrame:
-    """``(topic, key, value)``: key is the row number as text, value ``message_<n>``."""
+def encode_messages(
+    df: DataFrame, topic: str = "test", number: str = "seq", keep: Sequence[str] = ()
+) -> DataFrame:
+    """``(*keep, topic, key, value)``: key is the row number as text, value ``message_<n>``."""
     key = F.col(number).cast("string")
     return df.select(
+        *keep,
         F.lit(topic).alias("topic"), key.alias("key"), F.concat(F.lit(MESSAGE_PREFIX), key).alias("value")
     )
 
@@ -126,6 +132,43 @@ def delivery_report_per_topic(receipts: DataFrame) -> DataFrame:
     )
 
 
+def delivery_audit(receipts: DataFrame, records: DataFrame) -> DataFrame:
+    """Per topic and message key with a receipt: ``acknowledged``, whether any send of it succeeded, and
+    ``records``, how many records of the topic have exactly the key's UTF-8 bytes.
+
+    An acknowledged message without records is lost; one with several was stored more than once. Both
+    sides are counted per key before they meet, so a key that repeats is one row in the join.
+    """
+    sent = receipts.groupBy("topic", "msg_key").agg(F.bool_or(F.col("offset").isNotNull()).alias("acknowledged"))
+    stored = records.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
+    sent = sent.withColumn("key", F.encode("msg_key", "UTF-8"))
+    return sent.join(stored, ["topic", "key"], "left").select(
+        "topic", "msg_key", "acknowledged", F.coalesce("records", F.lit(0)).alias("records")
+    )
+
+
+def message_delays(records: DataFrame) -> DataFrame:
+    """``(topic, hour_start, delay_ms)`` of every record whose value starts with a send time: 13 digits of
+    epoch milliseconds and a comma. The delay runs from there to the record's own timestamp."""
+    value = F.col("value").cast("string")
+    sent = F.regexp_extract(value, "^([0-9]{13}),", 1)
+    return records.where(sent != "").select(
+        "topic", F.date_trunc("hour", "timestamp").alias("hour_start"),
+        (F.unix_millis("timestamp") - sent.cast("long")).alias("delay_ms"),
+    )
+
+
+def message_delay_report(records: DataFrame, percent: int = 99) -> DataFrame:
+    """Per topic and hour of arrival: ``messages`` with a send time, their largest delay, and the delay
+    that ``percent`` % of them don't exceed."""
+    delays = message_delays(records)
+    keys = ["topic", "hour_start"]
+    most = exact_percentile(delays, keys, "delay_ms", percent).withColumnRenamed("delay_ms", f"p{percent}_delay_ms")
+    return delays.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("messages"), F.max("delay_ms").alias("max_delay_ms")
+    ).join(most, keys)
+
+
 def topic_partition_progress(records: DataFrame) -> DataFrame:
     """Per topic and partition: records read and the first and last offset."""
     return records.groupBy("topic", "partition").agg(
@@ -141,6 +184,14 @@ def to_kafka_frame(messages: DataFrame) -> DataFrame:
     return messages.select(*cols)
 
 
+def counted_write(messages: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Write messages with ``write`` and return how many it took. Spark counts them on their way, so
+    the number is that of the write itself. A send that fails for good fails the write."""
+    sent = Observation("sent")
+    write(messages.observe(sent, F.count(F.lit(1)).alias("messages")))
+    return sent.get["messages"]
+
+
 def publish(
     messages: DataFrame,
     bootstrap_servers: str,

@@ -98,13 +98,3 @@ def parse_students(lines: DataFrame, value_col: str = "value", keep: list[str] |
     uid, name, age, ok = student_fields(F.col(value_col))
     return lines.select(*keep, uid.alias("uid"), name.alias("name"), age.alias("age"), ok.alias(_OK)) \
         .where(F.col(_OK)).drop(_OK)
-
-
-def parse_lines(lines: DataFrame, kind: str, **kwargs) -> DataFrame:
-    """Dispatch by record kind: ``readings``, ``keyed_events`` or ``students``."""
-    parsers = {
-        "readings": parse_readings,
-        "keyed_events": parse_keyed_events,
-        "students": parse_students,
-    }
-    return parsers[kind](lines, **kwargs)

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 HIGH, LOW = "high", "low"
 WARNING, HEALTHY = "warning", "healthy"
+# Readings below this temperature alert.
+FREEZING = 32.0
 # Alert text prefix for freezing readings, followed by the sensor id.
 FREEZING_PREFIX = "freezing alert for "
 
@@ -57,7 +59,7 @@ def freezing_alert_message(id_col: Column) -> Column:
 
 
 def freezing_alerts(
-    readings: DataFrame, threshold: float = 32.0, keep: list[str] | None = None
+    readings: DataFrame, threshold: float = FREEZING, keep: list[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """``(main, side)``: every reading unchanged, and an alert for each one strictly below
     ``threshold`` (null and NaN never alert; negative infinity does)."""
@@ -69,7 +71,7 @@ def freezing_alerts(
 
 
 def divert_alerts(
-    readings: DataFrame, threshold: float = 32.0, keep: list[str] | None = None
+    readings: DataFrame, threshold: float = FREEZING, keep: list[str] | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """``(main, side)`` split exclusively: alerting readings leave the main output."""
     keep = ["seq"] if keep is None else keep
@@ -78,7 +80,10 @@ def divert_alerts(
     return readings.where(~alerting), side
 
 
-def split_outputs(df: DataFrame, routes: dict[str, Column]) -> dict[str, DataFrame]:
-    """Several filtered outputs of one input; under ``foreachBatch`` with ``persist`` they
-    share a single read of each micro-batch."""
-    return {name: df.where(cond) for name, cond in routes.items()}
+def deliver(df: DataFrame, routes: dict[str, Column], path: str) -> dict[str, DataFrame]:
+    """Write each row to every output whose condition it meets, in one pass over ``df``, and return the
+    outputs by name. They are folders under ``path``, a new folder."""
+    names = F.filter(F.array(*[F.when(meets, F.lit(name)) for name, meets in routes.items()]), lambda x: x.isNotNull())
+    df.select("*", F.explode(names).alias("output")).write.partitionBy("output").parquet(path)
+    written = df.sparkSession.read.schema(T.StructType([*df.schema, T.StructField("output", T.StringType())])).parquet(path)
+    return {name: written.where(F.col("output") == name).drop("output") for name in routes}

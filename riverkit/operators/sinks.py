@@ -30,6 +30,11 @@ def print_labelled(readings: DataFrame, label: str | None = None, keep: list[str
     return readings.select(*keep, labelled_line(fields, label).alias("line"))
 
 
+def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
+    """Write one text line per row to the files of a new folder. Run again, it writes the same ones."""
+    lines.select(column).write.mode("overwrite").text(path)
+
+
 def reading_documents(readings: DataFrame, keep: list[str] | None = None, index: str = READING_INDEX) -> DataFrame:
     """One JSON document per reading with a temperature: ``(*keep, index, doc)``.
 
@@ -89,13 +94,6 @@ def upsert_last_values(
     )
 
 
-def write_table_version(df: DataFrame, path: str, mode: str = "error") -> str:
-    """Write one complete version of a table to ``path`` (a new folder per version, so a
-    reader never sees a half-written table)."""
-    df.write.mode(mode).parquet(path)
-    return path
-
-
 def jdbc_upsert_statements(table: str, key: str, value: str, staging: str) -> list[str]:
     """Set-based upsert from a staging table, run in one transaction: update matched keys,
     then insert the missing ones. Portable across databases without ``MERGE``."""

@@ -1,21 +1,23 @@
 """Extension points for user logic: row maps, flat maps, window folds, keyed processors with
 state and timers, and partition sinks.
 
-All of them hand Python Arrow batches (``mapInPandas``), never single rows across the JVM
-boundary, and none holds more than one key's state or one group's accumulator at a time:
-input is hash-partitioned by key and sorted within partitions, and each task streams
-through its rows batch by batch.
+All of them hand Python Arrow batches, never single rows across the JVM boundary. Window folds
+hold one group's accumulator at a time: input is hash-partitioned by key and window and sorted
+within partitions, and each task streams through its rows batch by batch.
 """
 
 from __future__ import annotations
 
+from collections import namedtuple
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.types import StructType
 
 from riverkit.operators.windows import micros
@@ -137,98 +139,59 @@ def reduce_window(
     )
 
 
-class KeyedContext:
-    """What a keyed processor sees: its key's value state, timers and the output."""
-
-    def __init__(self, key: tuple):
-        self.key = key
-        self.state: Any = None
-        self.timers: set = set()
-        self.clock: Any = None
-        self.out: list[tuple] = []
-
-    def register_timer(self, t) -> None:
-        self.timers.add(t)
-
-    def delete_timer(self, t) -> None:
-        self.timers.discard(t)
-
-    def emit(self, *values) -> None:
-        self.out.append(values)
-
-
-class KeyedProcessor:
-    """User logic per key. Override :meth:`process` and, with timers, :meth:`on_timer`.
-
-    The clock of a key is the largest value of the time column seen so far for it. Before a
-    row is processed, timers strictly below the clock fire in time order; timers still
-    pending when the key's input ends fire too.
-    """
-
-    def process(self, row: dict, ctx: KeyedContext) -> None:
-        raise NotImplementedError
-
-    def on_timer(self, t, ctx: KeyedContext) -> None:
-        return None
-
-
-def _fire_due(proc: KeyedProcessor, ctx: KeyedContext, limit=None) -> None:
-    while ctx.timers:
-        t = min(ctx.timers)
-        if limit is not None and not t < limit:
-            return
-        ctx.timers.discard(t)
-        proc.on_timer(t, ctx)
+def process_keyed(
+    stream: DataFrame, keys: list[str], processor: StatefulProcessor, schema: StructType | str,
+    time_mode: str = "None", output_mode: str = "Append",
+) -> DataFrame:
+    """Run user logic per key of a stream: a Spark ``StatefulProcessor`` with its own state and, with
+    ``time_mode`` "ProcessingTime" or "EventTime", timers. It sees a key's rows of a micro-batch in
+    no given order, and one task handles them all."""
+    return stream.groupBy(*keys).transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=schema, outputMode=output_mode, timeMode=time_mode
+    )
 
 
-def process_keyed(
-    df: DataFrame,
-    keys: list[str],
-    order: str,
-    processor: Callable[[], KeyedProcessor],
-    schema: StructType | str,
-    time: str | None = None,
+def fold_records(
+    df: DataFrame, keys: list[str], time: F.Column, fn: Callable[[Any, Any], Any], size: float,
+    slide: float | None = None, offset: float = 0, order: str = "seq",
 ) -> DataFrame:
-    """Run a :class:`KeyedProcessor` per key over rows in ``order``; ``schema`` describes
-    what it emits. With ``time``, timers run on that column's clock.
+    """Fold the whole rows of each key's window in arrival order: ``(*keys, window_start, window_end, *rest)``.
 
-    Rows are hash-partitioned by key and sorted within partitions, and each task streams
-    through them: only the current key's state and timers are in memory.
+    ``fn`` takes two records, named tuples of all columns but the keys, and returns one, such as
+    ``lambda a, b: a._replace(temperature=max(a.temperature, b.temperature))``. A window of one row
+    keeps it. Like :func:`reduce_window`, each task streams sorted rows and holds one record.
     """
+    size_us = micros(size)
+    slide_us = size_us if slide is None else micros(slide)
+    rest = [x for x in df.columns if x not in keys]
+    starts = _window_starts(F.unix_micros(time), size_us, slide_us, micros(offset) % slide_us)
+    rows = df.select(*keys, F.explode(starts).alias("__ws"), *rest)
+    group = [*keys, "__ws"]
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        Record = namedtuple("Record", rest)
+        current = record = schema = None
+        for batch in batches:
+            schema = batch.schema
+            columns = [x.to_pylist() for x in batch.columns]
+            done = []
+            for key, row in zip(zip(*columns[:len(group)]), map(Record._make, zip(*columns[len(group):]))):
+                if key == current:
+                    record = fn(record, row)
+                else:
+                    if current is not None:
+                        done.append((*current, *record))
+                    current, record = key, row
+            if done:
+                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*done), schema)], schema=schema)
+        if current is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip((*current, *record), schema)], schema=schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        proc, ctx = processor(), None
-        for pdf in batches:
-            out: list[tuple] = []
-            for row in pdf.to_dict("records"):
-                key = tuple(row[k] for k in keys)
-                if ctx is None or key != ctx.key:
-                    if ctx is not None:
-                        _fire_due(proc, ctx)
-                        out.extend(ctx.out)
-                    ctx = KeyedContext(key)
-                if time is not None:
-                    t = row[time]
-                    ctx.clock = t if ctx.clock is None else max(ctx.clock, t)
-                    _fire_due(proc, ctx, ctx.clock)
-                proc.process(row, ctx)
-                out.extend(ctx.out)
-                ctx.out = []
-            if out:
-                yield pd.DataFrame(out, columns=_names(schema))
-        if ctx is not None:
-            _fire_due(proc, ctx)
-            if ctx.out:
-                yield pd.DataFrame(ctx.out, columns=_names(schema))
-
-    arranged = df.repartition(*keys).sortWithinPartitions(*keys, order)
-    return arranged.mapInPandas(run, schema)
-
-
-def _names(schema: StructType | str) -> list[str]:
-    if isinstance(schema, StructType):
-        return schema.fieldNames()
-    return [part.strip().split()[0].strip("`") for part in schema.split(",")]
+    folded = rows.repartition(*group).sortWithinPartitions(*group, order).mapInArrow(fold, rows.schema)
+    return folded.select(
+        *keys, F.timestamp_micros("__ws").alias("window_start"),
+        F.timestamp_micros(F.col("__ws") + F.lit(size_us)).alias("window_end"), *rest,
+    )
 
 
 class PartitionSink:

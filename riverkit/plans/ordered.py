@@ -22,7 +22,7 @@ the bucket count is capped, which bounds what is broadcast back.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -47,6 +47,11 @@ class OrderRanges:
     def bucket(self) -> Column:
         return F.expr(f"(`{self.column}` - ({self.origin})) div {self.width}")
 
+    def from_one_before(self) -> OrderRanges:
+        """The same ranges with room in the first one for ``origin - 1``: the place of what came
+        before all rows."""
+        return replace(self, origin=self.origin - 1)
+
 
 def order_ranges(
     df: DataFrame,
@@ -110,8 +115,8 @@ def ordered_scan(
         if isinstance(s, Previous):
             local_cols.append(F.lag(s.expr).over(w).alias(f"__in{i}"))
             local_cols.append(s.expr.alias(f"__v{i}"))
-            last = F.max(F.struct(*[F.col(c) for c in order], F.col(f"__v{i}").alias("v")))
-            summary_aggs.append(last["v"].alias(f"__s{i}"))
+            at = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+            summary_aggs.append(F.max_by(f"__v{i}", at).alias(f"__s{i}"))
         elif isinstance(s, RunningMax):
             local_cols.append(F.max(s.expr).over(upto if s.inclusive else before).alias(f"__in{i}"))
             local_cols.append(s.expr.alias(f"__v{i}"))

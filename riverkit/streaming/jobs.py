@@ -3,7 +3,9 @@
 Each job reads its tables from ``folder`` with ``readStream``, runs to the end of the input
 available now (``trigger(availableNow=True)``), and writes to a sink under a fresh run folder
 in the cluster's shared checkpoint folder (``spark.checkpoint.dir``). The returned DataFrame
-reads that sink back. Keeping the same run folder (``run_dir``) resumes from the checkpoint.
+reads that sink back. Keeping the same run folder (``run_dir``) resumes from the checkpoint. Where a
+job takes ``every``, such as ``"60 seconds"``, it goes on until it is stopped and saves its progress
+that often.
 
 Sinks are exactly-once: Spark's file sink commits through its own log, and ``foreachBatch``
 writers key every write by the batch id, so a replayed micro-batch overwrites its own output.
@@ -16,15 +18,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from riverkit.jobs import sensors
-from riverkit.operators import messages, parsing, relational, routing, sinks, udfs, words, windows
+from riverkit.operators import parsing, relational, routing, sinks, udfs, words, windows
 from riverkit.plans import order_ranges
 from riverkit.session import work_path
 from riverkit.sources import read_table, stream_table
 from riverkit.sources.topics import decoded_records, topic_values
-from riverkit.streaming.processors import JumpAlertProcessor, RunningCountProcessor
-
-JUMPS_SCHEMA = "line_id long, id string, prev_temperature double, temperature double"
+from riverkit.streaming.carried import CarriedRows
+from riverkit.streaming.live_alerts import JumpAlerts, RiseAlerts
+from riverkit.streaming.live_windows import EarliestEvent, SensorMinimum
+from riverkit.streaming.processors import HottestSoFar
 
 
 def _run_to_parquet(
@@ -44,13 +46,15 @@ def _run_to_parquet(
 
 def _run_batches(
     df: DataFrame, run_dir: str, write: Callable[[DataFrame, int], None], mode: str = "append", name: str = "out",
+    every: str | None = None,
 ) -> None:
-    """Run ``df`` to the end of the available input through a ``foreachBatch`` writer."""
+    """Run ``df`` through a ``foreachBatch`` writer: to the end of the available input, or a
+    micro-batch ``every`` so often until the query is stopped."""
     checkpoint = os.path.join(run_dir, f"{name}-checkpoint")
     query = (
         df.writeStream.outputMode(mode).foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
     query.awaitTermination()
@@ -65,26 +69,17 @@ def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbered version folders under ``path`` (Hadoop file system, so shared storage works)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
-    return sorted(int(n) for n in names if n.isdigit())
-
-
-def _version_path(path: str, version: int) -> str:
-    return os.path.join(path, f"{version:012d}")
+def _printed(readings: DataFrame, run_dir: str, batch_id: int, label: str) -> None:
+    """Write a batch's readings as the lines that a console would show."""
+    lines = sinks.print_labelled(readings, label, keep=[])
+    sinks.write_lines(lines, os.path.join(run_dir, label, f"batch_id={batch_id}"))
 
 
 def _latest_updates(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """Final result of an update-mode stream: per key, the row of its latest batch."""
     updates = spark.read.schema(f"{schema}, batch_id long").parquet(path)
     value_cols = [c for c in updates.columns if c not in (*keys, "batch_id")]
-    last = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in value_cols])).alias("__last")
+    last = F.max_by(F.struct(*value_cols), "batch_id").alias("__last")
     return updates.groupBy(*keys).agg(last).select(*keys, *[F.col(f"__last.{c}").alias(c) for c in value_cols])
 
 
@@ -109,19 +104,30 @@ def land(slice_df: DataFrame, landing: str, k: int) -> str:
 
 # --- stateful alert and count streams ----------------------------------------------------
 
-def jump_alerts_stream(lines: DataFrame) -> DataFrame:
-    """Jump alerts over a stream of raw reading lines, state per sensor across batches."""
-    parsed = parsing.parse_readings(lines)
-    return parsed.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=JumpAlertProcessor(order="line_id"),
-        outputStructType=JUMPS_SCHEMA, outputMode="Append", timeMode="None",
-    )
+def jump_alerts(readings: DataFrame, run_dir: str, order: str = "seq", every: str | None = None) -> DataFrame:
+    """Jump alerts over a stream of readings in ``order``, state per sensor across batches and runs."""
+    jumps = JumpAlerts(readings.sparkSession, run_dir, order)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _printed(batch, run_dir, batch_id, "input")
+            jumps.add(batch, batch_id)
+        finally:
+            batch.unpersist()
 
-def jump_alert_stream_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
-    """Parse reading lines as a stream and alert on jumps above 10 degrees; resumable."""
+    _run_batches(readings, run_dir, write, every=every)
+    return jumps.result()
+
+
+def jump_alert_stream_job(
+    spark: SparkSession, folder: str, run_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Parse reading lines as a stream and alert on jumps above 10 degrees; resumable. The parsed
+    input is printed under ``input`` in the run folder."""
     run_dir = run_dir or work_path(spark, "jump-alerts")
-    return _run_to_parquet(jump_alerts_stream(stream_table(spark, folder, "reading_lines")), run_dir)
+    parsed = parsing.parse_readings(stream_table(spark, folder, "reading_lines"))
+    return jump_alerts(parsed, run_dir, "line_id", every)
 
 
 def resume_from_checkpoint(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
@@ -130,58 +136,63 @@ def resume_from_checkpoint(spark: SparkSession, folder: str, runs: int = 3) -> D
     run_dir = work_path(spark, "resume")
     landing = os.path.join(run_dir, "landing")
     readings = read_table(spark, folder, "readings")
-    schema = readings.schema
     result = None
     for k, piece in enumerate(arrival_slices(readings, "seq", runs)):
         land(piece, landing, k)
-        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
-        alerts = stream.where(F.col("temperature").isNotNull()).groupBy("id").transformWithStateInPandas(
-            statefulProcessor=JumpAlertProcessor(order="seq"),
-            outputStructType="seq long, id string, prev_temperature double, temperature double",
-            outputMode="Append", timeMode="None",
-        )
-        result = _run_to_parquet(alerts, run_dir)
+        stream = spark.readStream.schema(readings.schema).option("recursiveFileLookup", "true").parquet(landing)
+        result = jump_alerts(stream, run_dir)
     return result
 
 
-def running_counts_stream(lines: DataFrame) -> DataFrame:
-    tokens = words.drop_empty(words.tokenize(lines))
-    return tokens.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=RunningCountProcessor(),
-        outputStructType="line_id long, pos int, word string, count long",
-        outputMode="Append", timeMode="None",
-    )
+def rising_alerts_stream(
+    spark: SparkSession, folder: str, run_dir: str | None = None, clock: str | None = "received_at",
+    every: str | None = None,
+) -> DataFrame:
+    """Alert on sensors whose temperature rises and doesn't fall for a second of processing time.
+
+    ``clock`` names the column that says when a reading was processed; with ``None`` it is the wall
+    clock at arrival, as on a live feed.
+    """
+    run_dir = run_dir or work_path(spark, "rising")
+    rises = RiseAlerts(spark, run_dir)
+    arrival = F.current_timestamp() if clock is None else F.col(clock)
+    readings = stream_table(spark, folder, "readings").withColumn("__arrival", arrival)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rises.add(batch, batch_id, F.col("__arrival"))
+        finally:
+            batch.unpersist()
+
+    _run_batches(readings, run_dir, write, every=every)
+    return rises.result()
 
 
 def running_counts_batches(tokens: DataFrame, run_dir: str, out: str) -> None:
     """Running word counts over a stream of tokens, kept JVM-side across micro-batches.
 
     Each micro-batch numbers its occurrences per word with an ordered scan, adds the word's
-    total from the previous version of a totals table, writes the rows under ``out``, and
-    writes the next totals version. A replayed batch reads the same previous version and
-    rewrites the same outputs, so results are exactly once.
+    total from earlier batches, writes the rows under ``out``, and passes on the totals of the
+    words it met. A replayed batch reads the same earlier totals and rewrites the same outputs, so
+    results are exactly once.
     """
-    spark = tokens.sparkSession
-    totals_path = os.path.join(run_dir, "totals")
+    totals = CarriedRows(tokens.sparkSession, os.path.join(run_dir, "totals"), "word string, total long", ["word"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, totals_path) if v < batch_id]
-        if earlier:
-            before = spark.read.schema("word string, total long").parquet(_version_path(totals_path, earlier[-1]))
-        else:
-            before = spark.createDataFrame([], "word string, total long")
+        before = totals.before(batch_id)
         batch.persist()
         try:
             running = words.running_word_count(batch)
+            total = F.coalesce(F.col("total"), F.lit(0))
             counted = running.join(before, on="word", how="left").select(
-                "line_id", "pos", "word", (F.col("count") + F.coalesce(F.col("total"), F.lit(0))).alias("count")
+                "line_id", "pos", "word", (F.col("count") + total).alias("count")
             )
             counted.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
             added = batch.groupBy("word").agg(F.count(F.lit(1)).alias("added"))
-            after = before.join(added, on="word", how="full_outer").select(
-                "word", (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).alias("total")
-            )
-            after.write.mode("overwrite").parquet(_version_path(totals_path, batch_id))
+            totals.update(batch_id, added.join(before, on="word", how="left").select(
+                "word", (F.col("added") + total).alias("total")
+            ))
         finally:
             batch.unpersist()
 
@@ -314,16 +325,68 @@ def stream_window_late_batches(spark: SparkSession, folder: str, parts: int = 4)
     return result
 
 
-def sensor_window_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """15 s / 5 s minima over reading lines with a 1 s lateness bound judged per line; end of
-    input closes every window. The live form is :func:`stream_window_late_batches`."""
-    return sensors.sensor_window_minimum(spark, folder)
+def sensor_windows(lines: DataFrame, run_dir: str, every: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Two outputs of a stream of reading lines in line order: each sensor's minimum over 15 s / 5 s
+    windows, and alerts on rising temperatures by arrival time. The parsed input is printed
+    under ``input`` in the run folder."""
+    spark = lines.sparkSession
+    minimum, rises = SensorMinimum(spark, run_dir), RiseAlerts(spark, run_dir, order="line_id")
+    parsed = parsing.parse_readings(lines, keep=["line_id", "received_at"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _printed(batch, run_dir, batch_id, "input")
+            minimum.add(batch, batch_id)
+            rises.add(batch, batch_id, F.col("received_at"))
+        finally:
+            batch.unpersist()
 
+    _run_batches(parsed, run_dir, write, every=every)
+    return minimum.result(), rises.result()
+
+
+def sensor_window_stream_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """15 s / 5 s minima over a stream of reading lines with a 1 s lateness bound judged per line; end
+    of input closes every window. Its second output, rising-temperature alerts, is written beside it."""
+    lines = stream_table(spark, folder, "reading_lines")
+    return sensor_windows(lines, run_dir or work_path(spark, "sensor-windows"))[0]
+
+
+def earliest_events(lines: DataFrame, run_dir: str, by_hour: bool = False, every: str | None = None) -> DataFrame:
+    """The earliest event per key and 5 s window of a stream of event lines.
+
+    Lines more than 5 s behind are dropped: behind the lines before them, or with ``by_hour`` behind
+    earlier arrival hours, however these are cut into micro-batches.
+    """
+    events = EarliestEvent(lines.sparkSession, run_dir)
 
-def keyed_event_window_job(spark: SparkSession, folder: str) -> DataFrame:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if by_hour:
+                events.add_hours(batch, batch_id)
+            else:
+                events.add(parsing.parse_keyed_events(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    _run_batches(lines, run_dir, write, every=every)
+    return events.result()
+
+
+def keyed_event_window_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Earliest event per key and 5 s window among events on time under a 5000 ms
     watermark judged per line; end of input closes every window."""
-    return sensors.keyed_event_window_job(spark, folder)
+    lines = stream_table(spark, folder, "event_lines")
+    return earliest_events(lines, run_dir or work_path(spark, "event-windows"))
+
+
+def keyed_event_window_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Earliest event per key and 5 s window where the watermark moves only from one hour of arrivals
+    to the next."""
+    lines = stream_table(spark, folder, "event_lines")
+    return earliest_events(lines, run_dir or work_path(spark, "event-hours"), by_hour=True)
 
 
 # --- sinks -------------------------------------------------------------------------------
@@ -331,31 +394,24 @@ def keyed_event_window_job(spark: SparkSession, folder: str) -> DataFrame:
 def temperature_upsert_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Load streamed readings into the temperatures table by update-or-insert per sensor.
 
-    Each micro-batch writes one new complete version of the table (the previous version
-    merged with the batch's last value per sensor) to ``versions/<batch id>``, so a batch is
-    one atomic commit and a replayed batch rewrites the same version. A version keeps the ``seq``
-    of each value: the later reading wins, however the readings are cut into batches.
+    Each micro-batch writes the sensors it touched, with the ``seq`` of each value: the later reading
+    wins, however the readings are cut into batches, and a replayed batch rewrites its own rows.
     """
     run_dir = run_dir or work_path(spark, "upsert")
-    versions = os.path.join(run_dir, "versions")
-    base = read_table(spark, folder, "temperatures").withColumn("seq", F.lit(None).cast("long"))
+    loaded = CarriedRows(spark, os.path.join(run_dir, "loaded"), "sensor string, temp double, seq long", ["sensor"])
 
-    def table_before(batch_id: int) -> DataFrame:
-        earlier = [v for v in _versions(spark, versions) if v < batch_id]
-        if not earlier:
-            return base
-        return spark.read.schema(base.schema).parquet(_version_path(versions, earlier[-1]))
+    def latest(rows: DataFrame) -> DataFrame:
+        order = F.coalesce("seq", F.lit(-1 << 63))
+        return rows.groupBy("sensor").agg(F.max_by("temp", order).alias("temp"), F.max("seq").alias("seq"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = sinks.last_values(batch).select(F.col("id").alias("sensor"), F.col("temperature").alias("temp"), "seq")
-        order = F.coalesce("seq", F.lit(-1 << 63))
-        merged = table_before(batch_id).unionByName(latest).groupBy("sensor").agg(
-            F.max_by("temp", order).alias("temp"), F.max("seq").alias("seq")
-        )
-        merged.write.mode("overwrite").parquet(_version_path(versions, batch_id))
+        new = sinks.last_values(batch).select(F.col("id").alias("sensor"), F.col("temperature").alias("temp"), "seq")
+        before = loaded.before(batch_id).join(new.select("sensor"), "sensor", "left_semi")
+        loaded.update(batch_id, latest(before.unionByName(new)))
 
     _run_batches(stream_table(spark, folder, "readings"), run_dir, write)
-    return table_before(1 << 62).select("sensor", "temp")
+    stored = read_table(spark, folder, "temperatures").withColumn("seq", F.lit(None).cast("long"))
+    return latest(stored.unionByName(loaded.before())).select("sensor", "temp")
 
 
 def reading_index_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,10 +446,9 @@ def write_partitions_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).option("allowNonNumericNumbers", "true").json(os.path.join(run_dir, "*.json"))
 
 
-__all__ = [
-    "freezing_alert_stream_job", "jump_alert_stream_job", "keyed_event_window_job", "messages",
-    "reading_index_job", "resume_from_checkpoint", "sensor_window_stream_job",
-    "sliding_max_stream_job", "stream_window_late_batches", "student_query_stream_job",
-    "temperature_upsert_job", "tokenize_stream_job", "topic_consumer_job", "topic_word_count_job",
-    "wordcount_stream_job", "wordcount_update_batches", "write_partitions_job",
-]
+def hottest_so_far(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Every reading that is hotter than all earlier ones of its sensor, found by user logic that keeps
+    a value for each sensor between micro-batches: ``(seq, id, temperature)``."""
+    readings = stream_table(spark, folder, "readings").select("seq", "id", "temperature")
+    found = udfs.process_keyed(readings, ["id"], HottestSoFar(), "seq long, id string, temperature double")
+    return _run_to_parquet(found, run_dir or work_path(spark, "hottest"))

@@ -1,9 +1,7 @@
-"""Stateful processors for Structured Streaming (``transformWithStateInPandas``).
+"""User logic with state per key, as Spark runs it (``transformWithStateInPandas``).
 
-Each keeps one small value state per key, so state grows with the number of keys, not with
-the input. Rows of a key inside one micro-batch are sorted by their arrival column before
-they are folded, which makes results independent of how the stream is cut into batches.
-The state store must be RocksDB (see :data:`riverkit.session.RECOMMENDED_CONF`).
+State lives in the RocksDB store (see :data:`riverkit.session.RECOMMENDED_CONF`) and is restored
+after a restart from the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -12,113 +10,26 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from riverkit.operators.alerts import RISING_SUFFIX
 
-
-def _sorted_rows(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    frames = [pdf for pdf in rows if len(pdf)]
-    if not frames:
-        return pd.DataFrame()
-    return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable")
-
-
-class JumpAlertProcessor(StatefulProcessor):
-    """Per key: emit ``(order, key, prev_temperature, temperature)`` when the temperature
-    moves strictly more than ``threshold`` from the key's previous one. A first reading
-    only seeds (or compares with ``initial`` when given); NaN is stored, never alerts."""
-
-    def __init__(self, order: str = "seq", threshold: float = 10.0, initial: float | None = None):
-        self.order = order
-        self.threshold = threshold
-        self.initial = initial
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.prev = handle.getValueState("prev", StructType([StructField("temperature", DoubleType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, [self.order])
-        if pdf.empty:
-            return
-        prev = self.prev.get()[0] if self.prev.exists() else self.initial
-        out = []
-        for order, temp in zip(pdf[self.order].tolist(), pdf["temperature"].tolist()):
-            if prev is not None and abs(temp - prev) > self.threshold:
-                out.append((order, key[0], prev, temp))
-            prev = temp
-        self.prev.update((prev,))
-        if out:
-            yield pd.DataFrame(out, columns=[self.order, "id", "prev_temperature", "temperature"])
-
-    def close(self) -> None:
-        return None
-
-
-class RunningCountProcessor(StatefulProcessor):
-    """Per word: the running total after every occurrence, in ``(line_id, pos)`` order."""
+class HottestSoFar(StatefulProcessor):
+    """Per sensor, passes on each reading that is hotter than all earlier ones, the first included.
+    Readings without a temperature, or with NaN, are left out."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", StructType([StructField("count", LongType())]))
+        self.top = handle.getValueState("top", StructType([StructField("temperature", DoubleType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, ["line_id", "pos"])
-        if pdf.empty:
-            return
-        start = self.total.get()[0] if self.total.exists() else 0
-        counts = pd.RangeIndex(start + 1, start + 1 + len(pdf))
-        self.total.update((int(start + len(pdf)),))
-        yield pd.DataFrame({
-            "line_id": pdf["line_id"].to_numpy(), "pos": pdf["pos"].to_numpy(),
-            "word": key[0], "count": counts.to_numpy(),
-        })
-
-    def close(self) -> None:
-        return None
-
-
-class RisingAlertProcessor(StatefulProcessor):
-    """Per sensor, alert ``hold`` after a rise that no fall cancels, on the wall clock.
-
-    A rise with no pending timer registers a processing-time timer; a fall deletes it; on
-    expiry the alert ``<id>温度上升 `` is emitted. Equal values and NaN change nothing.
-    """
-
-    def __init__(self, hold_ms: int = 1000):
-        self.hold_ms = hold_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState(
-            "state", StructType([StructField("prev", DoubleType()), StructField("timer", LongType())])
-        )
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_rows(rows, ["seq"])
-        if pdf.empty:
-            return
-        now = timerValues.getCurrentProcessingTimeInMs()
-        prev, timer = self.state.get() if self.state.exists() else (None, None)
-        for temp in pdf["temperature"].tolist():
-            if prev is not None:
-                if temp > prev and timer is None:
-                    timer = now + self.hold_ms
-                    self.handle.registerTimer(timer)
-                elif temp < prev and timer is not None:
-                    self.handle.deleteTimer(timer)
-                    timer = None
-            prev = temp
-        self.state.update((prev, timer))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        fired = expiredTimerInfo.getExpiryTimeInMs()
-        prev = self.state.get()[0] if self.state.exists() else None
-        self.state.update((prev, None))
-        yield pd.DataFrame({
-            "id": [key[0]], "fire_time": [pd.Timestamp(fired, unit="ms")],
-            "message": [f"{key[0]}{RISING_SUFFIX}"],
-        })
+        top = self.top.get()[0] if self.top.exists() else float("-inf")
+        # Within a batch only a reading above the top of earlier batches can be one: few are kept.
+        new = [part[part["temperature"] > top] for part in rows]
+        found = pd.concat(new).sort_values("seq")
+        before = found["temperature"].cummax().shift(fill_value=top)
+        found = found[found["temperature"] > before]
+        if len(found):
+            self.top.update((float(found["temperature"].iloc[-1]),))
+            yield found[["seq", "id", "temperature"]]
 
     def close(self) -> None:
         return None
