@@ -1,4 +1,9 @@
-"""Toxicity by nearest labelled examples: exact TF-IDF cosine over a block-max inverted index."""
+"""Toxicity by nearest labelled examples: exact TF-IDF cosine over a block-max inverted index.
+
+Words whose presence goes with the label weigh more than the others, or long texts would be near by
+their topic alone. How much more is chosen on examples that are held back, and so is the curve
+that turns the neighbours' votes into probabilities. No other label has a part in either.
+"""
 
 from __future__ import annotations
 
@@ -7,23 +12,47 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from riverkit.llm.frames import settled
-from riverkit.llm.words import slices, spread, word_hashes
+from riverkit.llm.words import BASE, mix, slices, spread, word_hashes
 from riverkit.session import ship_package
 
-# Labelled documents that the index holds at most, drawn by a hash of their ids.
-MAX_EXAMPLES = 20_000
+# Labelled documents that the index holds at most, drawn by a hash of their ids, and bytes of
+# their texts. All of it passes through the driver.
+MAX_EXAMPLES = 4_000
+MAX_BYTES = 32 << 20
 
 # A term's link with the label is certain from this chi-square on: chance gives that once in 10**8.
-# Such terms weigh more than the others, else long texts are near by their topic alone.
 LEAST_LINK = 33.0
-LINKED_WEIGHT = 10.0
+# Weights of such terms that are tried, as multiples of their TF-IDF, on one example in HELD_BACK.
+LINKED_WEIGHTS = (1.0, 3.0, 10.0, 30.0)
+HELD_BACK = 4
 
 NEIGHBOURS = 25
 BLOCK = 64
 
+# Terms in more than one of so many examples are kept as full rows, which are quicker to add up.
+COMMON = 30
+
+# Postings of the texts that are searched at a time, if there is more than one: about 50 MB.
+SEARCH_POSTINGS = 1_000_000
+
+
+class Vectors(NamedTuple):
+    """Word counts of the examples, one entry for each example and word in it."""
+
+    ids: np.ndarray      # of the examples
+    labels: np.ndarray
+    owner: np.ndarray    # of each entry, ascending
+    term: np.ndarray
+    count: np.ndarray
+
+    def some(self, chosen: np.ndarray) -> Vectors:
+        mine = chosen[self.owner]
+        place = np.cumsum(chosen) - 1
+        return Vectors(self.ids[chosen], self.labels[chosen], place[self.owner[mine]], self.term[mine], self.count[mine])
+
 
 class Index(NamedTuple):
     terms: np.ndarray      # sorted hashes of all words of the examples
@@ -34,8 +63,10 @@ class Index(NamedTuple):
     block: np.ndarray      # of each cell
     most: np.ndarray       # the largest weight in each cell
     starts: np.ndarray     # where each cell's postings begin
-    postings: np.ndarray   # examples, by cell
+    postings: np.ndarray   # places of the examples within their block, by cell
     weights: np.ndarray    # their normalised TF-IDF weights
+    common: np.ndarray     # row of each term in ``table``, -1 for most terms
+    table: np.ndarray      # weights of common terms, a column for each example; they have no cells
     silent: float          # score of texts that share no word with an example
 
 
@@ -51,32 +82,6 @@ def term_counts(column: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.nda
     return pair // len(terms), pair % len(terms), count
 
 
-def example_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of all words, and whether a word's presence depends on the label, by a chi-square test."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 4 << 20):
-            words, bounds = word_hashes(part["text"])
-            owner = np.repeat(np.arange(len(part), dtype=np.uint64), np.diff(bounds))
-            order = np.lexsort((owner, words))
-            words, owner = words[order], owner[order].astype(np.int64)
-            new = np.append(True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1])) if len(words) else np.empty(0, bool)
-            words, toxic = words[new], part["toxic"].to_numpy()[owner[new]]
-            term, first = np.unique(words, return_index=True)
-            both = np.diff(np.append(first, len(words)))
-            bad = np.add.reduceat(toxic, first) if len(first) else both
-            yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(both), pa.array(bad.astype(np.int64))], names=["term", "n", "bad"])
-
-    total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    counts = examples.mapInArrow(run, "term long, n long, bad long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    excess = F.col("bad") * F.lit(float(total)) - F.col("n") * F.lit(float(toxic))
-    spread = F.col("n") * (F.lit(float(total)) - F.col("n")) * F.lit(float(toxic) * (total - toxic))
-    link = F.when(spread > 0, excess * excess * F.lit(float(total)) / spread).otherwise(0.0)
-    found = counts.select("term", (link >= LEAST_LINK).alias("linked")).toArrow()
-    terms = found["term"].to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(terms)
-    return terms[order], found["linked"].to_numpy().astype(bool)[order]
-
-
 def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarray]:
     """The number of documents, and of those with each term."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,133 +98,213 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[int, np.nd
     return int(total[-1]), total[:-1]
 
 
-def build_index(docs: DataFrame, examples: DataFrame) -> Index:
-    """An index of ``examples`` (``id``, ``text``, ``toxic``), with term weights from all ``docs``."""
-    terms, linked = example_terms(examples)
-    total, seen = document_frequencies(docs, terms)
-    idf = (np.log((total + 1) / (seen + 1)) + 1e-6) * np.where(linked, LINKED_WEIGHT, 1.0)
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_examples(examples: DataFrame) -> tuple[Vectors, np.ndarray]:
+    """The word counts of ``examples`` (``id``, ``text``, ``toxic``) and the sorted hashes of their words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            owner, term, count = term_counts(part["text"], terms)
-            bounds = np.searchsorted(owner, np.arange(len(part) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part["id"], part["toxic"], *(pa.ListArray.from_arrays(bounds, pa.array(x.astype(np.int32))) for x in (term, count))],
-                names=["id", "toxic", "term", "count"],
-            )
-
-    table = examples.mapInArrow(vectors, "id long, toxic long, term array<int>, count array<int>").orderBy("id").toArrow().combine_chunks()
-    label, lengths = table["toxic"].to_numpy(), np.array([len(x) for x in table["term"]], np.int64)
-    silent = label[lengths == 0]
-    used = np.flatnonzero(lengths)
-    owner = np.repeat(np.arange(len(used)), lengths[used])
-    term = np.concatenate([np.empty(0, np.int32), *(np.asarray(x.values) for x in table["term"])]).astype(np.int64)
-    count = np.concatenate([np.empty(0, np.int32), *(np.asarray(x.values) for x in table["count"])])
-    weight = (1 + np.log(np.maximum(count, 1))) * idf[term]
-    weight = weight / np.sqrt(np.bincount(owner, weight**2, minlength=len(used)))[owner]
+            words, bounds = word_hashes(part["text"])
+            each = [np.unique(words[a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            columns = [pa.array([x.astype(kind).tobytes() for x in y], pa.binary()) for y, kind in zip(zip(*each, strict=True), (np.uint64, np.int32), strict=True)]
+            yield pa.RecordBatch.from_arrays([part["id"], part["toxic"], *columns], names=["id", "toxic", "words", "counts"])
+
+    table = examples.mapInArrow(run, "id long, toxic long, words binary, counts binary").orderBy("id").toArrow()
+    words = np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)
+    count = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32)
+    owner = np.repeat(np.arange(len(table)), [len(x) // 8 for x in table["words"].to_pylist()])
+    terms, term = np.unique(words, return_inverse=True)
+    return Vectors(table["id"].to_numpy(), table["toxic"].to_numpy(), owner, term, count), terms
+
+
+def linked_terms(examples: Vectors, terms: int) -> np.ndarray:
+    """Whether each term's presence depends on the label, by a chi-square test."""
+    total, toxic = len(examples.labels), examples.labels.sum()
+    n = np.bincount(examples.term, minlength=terms).astype(float)
+    bad = np.bincount(examples.term, examples.labels[examples.owner], terms)
+    scale = n * (total - n) * float(toxic * (total - toxic))
+    excess = bad * total - n * toxic
+    return np.divide(excess**2 * total, scale, out=np.zeros(terms), where=scale > 0) >= LEAST_LINK
+
+
+def build_index(examples: Vectors, terms: np.ndarray, idf: np.ndarray, linked_weight: float = 1.0) -> Index:
+    """An index of ``examples``, whose terms have the weights ``idf``."""
+    idf = idf * np.where(linked_terms(examples, len(terms)), linked_weight, 1.0)
+    lengths = np.bincount(examples.owner, minlength=len(examples.ids))
+    silent, share = examples.labels[lengths == 0], examples.labels.mean() if len(examples.ids) else 0.0
+    ids, labels, owner, term, count = examples.some(lengths > 0)
+    weight = (1 + np.log(count)) * idf[term]
+    weight = weight / np.sqrt(np.bincount(owner, weight**2, minlength=len(ids)))[owner]
     # Examples with the same heaviest term lie together, so that few blocks can hold a large cosine.
-    heaviest = np.zeros(len(used), np.int64)
+    heaviest = np.zeros(len(ids), np.int64)
     rising = np.lexsort((weight, owner))
     heaviest[owner[rising]] = term[rising]
     near = np.argsort(heaviest, kind="stable")
-    used, owner = used[near], np.argsort(near)[owner]
-    blocks = len(used) // BLOCK + 1
+    owner = np.argsort(near)[owner]
+    blocks = len(ids) // BLOCK + 1
+    often = np.flatnonzero(np.bincount(term, minlength=len(terms)) > len(ids) / COMMON)
+    common = np.full(len(terms), -1, np.int32)
+    common[often] = np.arange(len(often))
+    table = np.zeros((len(often), blocks * BLOCK), np.float32)
+    rare = common[term] < 0
+    table[common[term[~rare]], owner[~rare]] = weight[~rare]
+    term, owner, weight = term[rare], owner[rare], weight[rare]
     cell = term * blocks + owner // BLOCK
     order = np.lexsort((owner, cell))
-    owner, weight = owner[order].astype(np.int32), weight[order].astype(np.float32)
+    weight = weight[order].astype(np.float32)
     cell, starts = np.unique(cell[order], return_index=True)
-    share = label.mean() if len(label) else 0.0
     return Index(
-        terms, idf, label[used], table["id"].to_numpy()[used],
+        terms, idf, labels[near], ids[near],
         np.searchsorted(cell, np.arange(len(terms) + 1) * blocks), (cell % blocks).astype(np.int32),
-        np.maximum.reduceat(weight, starts) if len(starts) else weight, np.append(starts, len(owner)), owner, weight,
-        float((silent.sum() + share) / (len(silent) + 1)),
+        np.maximum.reduceat(weight, starts) if len(starts) else weight, np.append(starts, len(order)),
+        (owner[order] % BLOCK).astype(np.uint8), weight, common, table, float((silent.sum() + share) / (len(silent) + 1)),
     )
 
 
-def packed(index: Index) -> Index:
-    """The index without what follows from the rest; every executor keeps a copy of it on disk."""
-    return index._replace(
-        block=index.block.astype(np.uint16), most=index.most[:0], starts=np.diff(index.starts).astype(np.uint8),
-        postings=(index.postings % BLOCK).astype(np.uint8),
-    )
-
-
-def unpacked(index: Index) -> Index:
-    """A packed index for use by ``nearest``, with the examples numbered within their blocks."""
-    starts = np.append(0, np.cumsum(index.starts, dtype=np.int64))
-    most = np.maximum.reduceat(index.weights, starts[:-1]) if len(index.weights) else index.weights
-    return index._replace(starts=starts, most=most)
-
+def nearest(
+    index: Index, owner: np.ndarray, term: np.ndarray, weight: np.ndarray, texts: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each of some texts the examples of the largest cosine, the nearest first, and these cosines;
+    places without one have the cosine 0. The texts are unit vectors, one entry for each term.
 
-def nearest(index: Index, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The examples of the largest cosine with a unit vector, and these cosines. Blocks are opened
-    by the largest cosine they could hold, ever more at a time, until none can beat the worst
-    neighbour found."""
-    count = index.cells[term + 1] - index.cells[term]
-    cell, heavy = spread(index.cells[term], count), np.repeat(weight, count)
+    Common terms are added up for all examples. Then every text opens its blocks by the largest
+    cosine they could hold, ever more at a time, until none can beat its worst neighbour.
+    """
     blocks = len(index.labels) // BLOCK + 1
-    limit = np.bincount(index.block[cell], heavy * index.most[cell], minlength=blocks)
-    order = np.argsort(-limit, kind="stable")
-    rank = np.empty(blocks, np.int32)
-    rank[order] = np.arange(blocks)
-    turn = rank[index.block[cell]]
-    ends = np.append(0, np.cumsum(np.bincount(turn, minlength=blocks)))
+    common = index.common[term]
+    vectors = np.zeros((texts, len(index.table)), np.float32)
+    vectors[owner[common >= 0], common[common >= 0]] = weight[common >= 0]
+    known = (vectors @ index.table).reshape(texts, blocks, BLOCK)
+    owner, term, weight = owner[common < 0], term[common < 0], weight[common < 0]
+    count = index.cells[term + 1] - index.cells[term]
+    cell, row, heavy = spread(index.cells[term], count), np.repeat(owner, count), np.repeat(weight, count)
+    place = row * blocks + index.block[cell]
+    limit = np.bincount(place, heavy * index.most[cell], minlength=texts * blocks).reshape(texts, blocks)
+    limit += known.max(axis=2)
+    order = np.argsort(-limit, axis=1, kind="stable")
+    limit = np.take_along_axis(limit, order, axis=1)
+    rank = np.empty((texts, blocks), np.int16)
+    np.put_along_axis(rank, order, np.arange(blocks, dtype=np.int16)[None], axis=1)
+    turn = rank.ravel()[place]
     by_turn = np.argsort(turn, kind="stable")
-    cell, heavy, turn = cell[by_turn], heavy[by_turn], turn[by_turn]
-    found, cosine = np.empty(0, np.int64), np.empty(0)
+    ends = np.append(0, np.cumsum(np.bincount(turn, minlength=blocks)))
+    found, cosine = np.zeros((texts, NEIGHBOURS), np.int64), np.zeros((texts, NEIGHBOURS))
     at, width = 0, 4
-    while at < blocks and limit[order[at]] > (cosine[-1] if len(found) == NEIGHBOURS else 0):
-        opened = order[at:at + width]
-        mine = slice(ends[at], ends[at + len(opened)])
-        first, count = index.starts[cell[mine]], index.starts[cell[mine] + 1] - index.starts[cell[mine]]
+    while at < blocks:
+        live = limit[:, at] > cosine[:, -1]
+        if not live.any():
+            break
+        opened = order[:, at:at + width]
+        mine = by_turn[ends[at]:ends[at + opened.shape[1]]]
+        mine = mine[live[row[mine]]]
+        first = index.starts[cell[mine]]
+        count = index.starts[cell[mine] + 1] - first
         posting = spread(first, count)
-        place = np.repeat((turn[mine] - at) * BLOCK, count) + index.postings[posting] % BLOCK
-        share = np.repeat(heavy[mine], count) * index.weights[posting]
-        score = np.bincount(place, share, minlength=len(opened) * BLOCK)
-        least = np.partition(score, -NEIGHBOURS)[-NEIGHBOURS]
-        hit = np.flatnonzero((score >= least) & (score > 0))
-        found = np.append(found, opened[hit // BLOCK] * BLOCK + hit % BLOCK)
-        cosine = np.append(cosine, score[hit])
-        best = np.lexsort((index.ids[found], -cosine))[:NEIGHBOURS]
-        found, cosine = found[best], cosine[best]
+        slot = np.repeat((row[mine] * opened.shape[1] + turn[mine] - at) * BLOCK, count) + index.postings[posting]
+        score = np.bincount(slot, np.repeat(heavy[mine], count) * index.weights[posting], minlength=opened.size * BLOCK)
+        score = score.reshape(texts, -1, BLOCK) + np.take_along_axis(known, opened[:, :, None], axis=1)
+        cosine = np.concatenate((cosine, score.reshape(texts, -1)), axis=1)
+        numbers = (opened[:, :, None] * BLOCK + np.arange(BLOCK)).reshape(texts, -1)
+        found = np.concatenate((found, numbers), axis=1)
+        best = np.argpartition(-cosine, NEIGHBOURS - 1, axis=1)[:, :NEIGHBOURS]
+        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(cosine, best, axis=1), axis=1, kind="stable"), axis=1)
+        found, cosine = (np.take_along_axis(x, best, axis=1) for x in (found, cosine))
         at, width = at + width, 2 * width
     return found, cosine
 
 
+def votes(
+    index: Index, owner: np.ndarray, term: np.ndarray, count: np.ndarray, texts: int
+) -> tuple[np.ndarray, list[list[int]]]:
+    """For each text the nearest examples' label, weighted by cosine, and the toxic ones among them."""
+    weight = (1 + np.log(count)) * index.idf[term]
+    weight /= np.sqrt(np.bincount(owner, weight**2, texts))[owner]
+    bounds = np.searchsorted(owner, np.arange(texts + 1))
+    postings = index.starts[index.cells[term + 1]] - index.starts[index.cells[term]]
+    size = np.append(0, np.cumsum(postings))[bounds] + np.arange(texts + 1) * len(index.labels)
+    vote, evidence = np.full(texts, index.silent), []
+    at = 0
+    while at < texts:
+        stop = max(at + 1, int(np.searchsorted(size, size[at] + SEARCH_POSTINGS, "right")) - 1)
+        mine = slice(bounds[at], bounds[stop])
+        found, cosine = nearest(index, owner[mine] - at, term[mine], weight[mine], stop - at)
+        total = cosine.sum(1)
+        label = np.where(cosine > 0, index.labels[np.minimum(found, len(index.labels) - 1)], 0)
+        np.divide((cosine * label).sum(1), total, out=vote[at:stop], where=total > 0)
+        evidence += [index.ids[x[y == 1]].tolist() for x, y in zip(found, label, strict=True)]
+        at = stop
+    return vote, evidence
+
+
+def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Slope and intercept of the logistic curve from votes to labels, and its mean loss. Two made-up
+    votes, one of each label at its own end, keep the curve finite and rising."""
+    x = np.stack((np.append(votes, (0, 1)), np.ones(len(votes) + 2)), axis=1)
+    y = np.append(labels, (0, 1))
+    curve = np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ curve))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (y - p) - 1e-3 * curve)
+        curve += np.clip(step, -5, 5)
+    p = np.clip(1 / (1 + np.exp(-x @ curve)), 1e-9, 1 - 1e-9)
+    return curve, float(-np.where(y == 1, np.log(p), np.log(1 - p)).mean())
+
+
+def choose(spark, examples: Vectors, terms: np.ndarray, idf: np.ndarray) -> tuple[float, np.ndarray]:
+    """The weight of linked terms and the curve that suit examples which the index doesn't hold."""
+    held = mix(examples.ids.view(np.uint64) * np.uint64(BASE)) % np.uint64(HELD_BACK) == 0
+    rest, tried = examples.some(~held), examples.some(held)
+    shared = spark.sparkContext.broadcast((tried, [build_index(rest, terms, idf, x) for x in LINKED_WEIGHTS]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tried, indexes = shared.value
+        for batch in batches:
+            part = tried.some(np.isin(np.arange(len(tried.ids)), batch["id"].to_numpy()))
+            found = [votes(x, part.owner, part.term, part.count, len(part.ids))[0] for x in indexes]
+            yield pa.RecordBatch.from_arrays([pa.array(part.ids), pa.array(np.stack(found, 1).tolist())], names=["id", "votes"])
+
+    lanes = spark.sparkContext.defaultParallelism
+    found = spark.range(0, len(tried.ids), 1, lanes).mapInArrow(run, "id long, votes array<double>").orderBy("id").toArrow()
+    curves = [calibrate(x, tried.labels) for x in np.array(found["votes"].to_pylist()).T]
+    best = min(range(len(curves)), key=lambda k: curves[k][1])
+    return LINKED_WEIGHTS[best], curves[best][0]
+
+
 def toxicity_scores(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic"
 ) -> DataFrame:
     """For every document ``key``, ``score`` (0 to 1) and ``evidence``: the ids of the toxic examples
     among its nearest neighbours, the nearest first.
 
-    The examples are the documents that ``labels`` marks 0 or 1, at most ``MAX_EXAMPLES`` of them. All their
-    words count, those whose link with the label can't be chance the most; their weights come from
-    all documents. The score is the neighbours' label, weighted by cosine. A text that shares no word
-    with an example, be it null or empty, scores as the examples without words and the mean label do.
-    Without examples every score is 0.
+    The examples are documents that ``labels`` marks 0 or 1: at most ``MAX_EXAMPLES`` of them with
+    ``MAX_BYTES`` of text. All their words count, with weights from all documents. The score is the chance
+    that a text with such neighbours is toxic. A text that shares no word with an example, be it null
+    or empty, is judged by the examples without words and the mean label. Without examples of
+    both labels every score is that label, or 0.
     """
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     marked = labels.where(F.col(toxic).isin(0, 1)).select(F.col(key).cast("long").alias("id"), F.col(toxic).cast("long").alias("toxic"))
     drawn = settled(marked.dropna().dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES))
-    examples = settled(docs.join(F.broadcast(drawn), "id").select("id", "text", "toxic"))
-    shared = spark.sparkContext.broadcast(packed(build_index(docs, examples)))
+    # Rows that repeat an id don't add examples. The window sees the drawn ones only.
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy(F.xxhash64("id"), "id"))
+    examples = settled(
+        docs.join(F.broadcast(drawn), "id").groupBy("id").agg(F.min("text").alias("text"), F.min("toxic").alias("toxic"))
+        .withColumn("size", size).where(F.col("size") <= MAX_BYTES).select("id", "text", "toxic")
+    )
+    vectors, terms = read_examples(examples)
+    if len(set(vectors.labels.tolist())) < 2:
+        only = float(vectors.labels[0]) if len(vectors.labels) else 0.0
+        return docs.select(F.col("id").alias(key), F.lit(only).alias("score"), F.array().cast("array<long>").alias("evidence"))
+    total, seen = document_frequencies(docs, terms)
+    idf = np.log((total + 1) / (seen + 1)) + 1e-6
+    weight, curve = choose(spark, vectors, terms, idf)
+    shared = spark.sparkContext.broadcast(build_index(vectors, terms, idf, weight))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = unpacked(shared.value)
+        index = shared.value
         for part in slices(batches, "text"):
-            owner, term, count = term_counts(part["text"], index.terms)
-            bounds = np.searchsorted(owner, np.arange(len(part) + 1))
-            weight = (1 + np.log(np.maximum(count, 1))) * index.idf[term]
-            score, evidence = np.full(len(part), index.silent), [[] for _ in range(len(part))]
-            for row in np.unique(owner):
-                mine = slice(bounds[row], bounds[row + 1])
-                found, cosine = nearest(index, term[mine], weight[mine] / np.linalg.norm(weight[mine]))
-                if len(found):
-                    score[row] = min(1.0, cosine @ index.labels[found] / cosine.sum())
-                    evidence[row] = index.ids[found[index.labels[found] == 1]].tolist()
+            vote, evidence = votes(index, *term_counts(part["text"], index.terms), len(part))
+            score = 1 / (1 + np.exp(-vote * curve[0] - curve[1]))
             yield pa.RecordBatch.from_arrays(
                 [part["id"], pa.array(score), pa.array(evidence, pa.list_(pa.int64()))], names=["id", "score", "evidence"]
             )

@@ -250,6 +250,7 @@ def test_toxicity(spark):
     assert found[402].score >= 0.5 and set(found[402].evidence) <= set(range(0, 300, 4))
     assert found[400].score == found[401].score < 0.5
     assert {x.score for x in toxicity.toxicity_scores(docs, marks.limit(0)).collect()} == {0.0}
+    assert {x.score for x in toxicity.toxicity_scores(docs, marks.where("toxic = 1")).collect()} == {1.0}
 
 
 def test_toxicity_of_texts_with_rare_insults(spark):
@@ -267,14 +268,25 @@ def test_nearest_examples_equal_brute_force(spark):
 
     rng = random.Random(9)
     docs = table(spark, [made_up_text(rng, words=rng.randint(2, 60)) for _ in range(300)])
-    index = toxicity.build_index(docs, docs.select(F.col("doc_id").alias("id"), "text", (F.col("doc_id") % 3 == 0).cast("long").alias("toxic")))
-    full = np.zeros((300, len(index.terms)))
-    term = np.repeat(np.repeat(np.arange(len(index.terms)), np.diff(index.cells)), np.diff(index.starts))
-    full[index.postings, term] = index.weights
-    for row in full[:40]:
-        used = np.flatnonzero(row)
-        cosine = toxicity.nearest(index, used, row[used])[1]
-        assert np.allclose(cosine, np.sort(full @ row)[::-1][:len(cosine)]) and len(cosine) == toxicity.NEIGHBOURS
+    vectors, terms = toxicity.read_examples(docs.select(F.col("doc_id").alias("id"), "text", (F.col("doc_id") % 3 == 0).cast("long").alias("toxic")))
+    index = toxicity.build_index(vectors, terms, np.ones(len(terms)))
+    full = np.zeros((300, len(terms)))
+    full[vectors.owner, vectors.term] = 1 + np.log(vectors.count)
+    full /= np.linalg.norm(full, axis=1)[:, None]
+    row, term = np.nonzero(full[:80])
+    found, cosine = toxicity.nearest(index, row, term, full[row, term], 80)
+    assert np.allclose(cosine, -np.sort(-full[:80] @ full.T, axis=1)[:, :toxicity.NEIGHBOURS], atol=1e-6)
+    assert (index.ids[found[:, 0]] == np.arange(80)).all()
+
+
+def test_weights_and_calibration_are_chosen_on_held_back_examples():
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    votes = rng.random(4000)
+    labels = (rng.random(4000) < 1 / (1 + np.exp(-(6 * votes - 4)))).astype(int)
+    curve, loss = toxicity.calibrate(votes, labels)
+    assert abs(curve[0] - 6) < 1 and abs(curve[1] + 4) < 0.7 and loss < toxicity.calibrate(rng.permutation(votes), labels)[1]
 
 
 def test_quality(spark):
