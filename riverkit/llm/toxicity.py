@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from typing import NamedTuple
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from riverkit.llm.frames import settled
 from riverkit.llm.words import BASE, mix, slices, spread, word_hashes
@@ -45,13 +46,15 @@ class Vectors(NamedTuple):
     ids: np.ndarray      # of the examples
     labels: np.ndarray
     owner: np.ndarray    # of each entry, ascending
-    term: np.ndarray
+    term: np.ndarray     # its place among all terms
     count: np.ndarray
 
     def some(self, chosen: np.ndarray) -> Vectors:
         mine = chosen[self.owner]
         place = np.cumsum(chosen) - 1
-        return Vectors(self.ids[chosen], self.labels[chosen], place[self.owner[mine]], self.term[mine], self.count[mine])
+        return Vectors(
+            self.ids[chosen], self.labels[chosen], place[self.owner[mine]], self.term[mine].astype(np.int64), self.count[mine]
+        )
 
 
 class Index(NamedTuple):
@@ -112,7 +115,9 @@ def read_examples(examples: DataFrame) -> tuple[Vectors, np.ndarray]:
     count = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32)
     owner = np.repeat(np.arange(len(table)), [len(x) // 8 for x in table["words"].to_pylist()])
     terms, term = np.unique(words, return_inverse=True)
-    return Vectors(table["id"].to_numpy(), table["toxic"].to_numpy(), owner, term, count), terms
+    return Vectors(
+        table["id"].to_numpy(), table["toxic"].to_numpy(), owner.astype(np.int32), term.astype(np.int32), count
+    ), terms
 
 
 def linked_terms(examples: Vectors, terms: int) -> np.ndarray:
@@ -248,24 +253,37 @@ def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]
     return curve, float(-np.where(y == 1, np.log(p), np.log(1 - p)).mean())
 
 
-def choose(spark, examples: Vectors, terms: np.ndarray, idf: np.ndarray) -> tuple[float, np.ndarray]:
-    """The weight of linked terms and the curve that suit examples which the index doesn't hold."""
-    held = mix(examples.ids.view(np.uint64) * np.uint64(BASE)) % np.uint64(HELD_BACK) == 0
-    rest, tried = examples.some(~held), examples.some(held)
-    shared = spark.sparkContext.broadcast((tried, [build_index(rest, terms, idf, x) for x in LINKED_WEIGHTS]))
+def choose(spark: SparkSession, examples: Vectors, terms: np.ndarray, idf: np.ndarray) -> tuple[float, np.ndarray]:
+    """The weight of linked terms and the curve that suit examples which the index doesn't hold. Each
+    weight is one task's work."""
+    shared = spark.sparkContext.broadcast((examples, terms, idf))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tried, indexes = shared.value
+        examples, terms, idf = shared.value
+        held = mix(examples.ids.view(np.uint64) * np.uint64(BASE)) % np.uint64(HELD_BACK) == 0
+        rest, tried = examples.some(~held), examples.some(held)
         for batch in batches:
-            part = tried.some(np.isin(np.arange(len(tried.ids)), batch["id"].to_numpy()))
-            found = [votes(x, part.owner, part.term, part.count, len(part.ids))[0] for x in indexes]
-            yield pa.RecordBatch.from_arrays([pa.array(part.ids), pa.array(np.stack(found, 1).tolist())], names=["id", "votes"])
+            for k in batch["id"].to_pylist():
+                index = build_index(rest, terms, idf, LINKED_WEIGHTS[k])
+                found = votes(index, tried.owner, tried.term, tried.count, len(tried.ids))[0]
+                curve, loss = calibrate(found, tried.labels)
+                yield pa.RecordBatch.from_arrays([pa.array([loss]), pa.array([k]), pa.array([curve.tolist()])], names=["loss", "k", "curve"])
 
-    lanes = spark.sparkContext.defaultParallelism
-    found = spark.range(0, len(tried.ids), 1, lanes).mapInArrow(run, "id long, votes array<double>").orderBy("id").toArrow()
-    curves = [calibrate(x, tried.labels) for x in np.array(found["votes"].to_pylist()).T]
-    best = min(range(len(curves)), key=lambda k: curves[k][1])
-    return LINKED_WEIGHTS[best], curves[best][0]
+    weights = len(LINKED_WEIGHTS)
+    best = min(spark.range(0, weights, 1, weights).mapInArrow(run, "loss double, k long, curve array<double>").collect())
+    return LINKED_WEIGHTS[best.k], np.array(best.curve)
+
+
+# The index that this process has built last, and for which broadcast.
+_built: dict[str, Index] = {}
+
+
+def index_for(name: str, examples: Vectors, terms: np.ndarray, idf: np.ndarray, weight: float) -> Index:
+    """The index of broadcast examples. They are a third of its size, so each process builds its own."""
+    if name not in _built:
+        _built.clear()
+        _built[name] = build_index(examples, terms, idf, weight)
+    return _built[name]
 
 
 def toxicity_scores(
@@ -298,10 +316,10 @@ def toxicity_scores(
     total, seen = document_frequencies(docs, terms)
     idf = np.log((total + 1) / (seen + 1)) + 1e-6
     weight, curve = choose(spark, vectors, terms, idf)
-    shared = spark.sparkContext.broadcast(build_index(vectors, terms, idf, weight))
+    shared = spark.sparkContext.broadcast((uuid4().hex, vectors, terms, idf, weight))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+        index = index_for(*shared.value)
         for part in slices(batches, "text"):
             vote, evidence = votes(index, *term_counts(part["text"], index.terms), len(part))
             score = 1 / (1 + np.exp(-vote * curve[0] - curve[1]))
