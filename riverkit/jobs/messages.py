@@ -77,9 +77,15 @@ def assign_partition(spark: SparkSession, folder: str) -> DataFrame:
     return messages.assign_partition(records).select("topic", "source_partition", "source_offset", "partition")
 
 
-def readings_to_topic(spark: SparkSession, folder: str, topic: str = "test") -> DataFrame:
-    """Every reading as a keyless string message ``id,timestamp,temperature``."""
-    return messages.readings_to_topic(read_table(spark, folder, "readings"), topic)
+def readings_to_topic(
+    spark: SparkSession, folder: str, topic: str = "test", write: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Every reading published as a keyless string message ``id,timestamp,temperature``. ``write`` sends the
+    messages, as in :func:`published_readings`; by default they are written as files."""
+    outgoing = messages.readings_to_topic(read_table(spark, folder, "readings"), topic)
+    path = work_path(spark, "topic")
+    messages.counted_write(outgoing, write or (lambda rows: rows.write.parquet(path)))
+    return outgoing if write else spark.read.schema(outgoing.schema).parquet(path)
 
 
 def topic_readings(spark: SparkSession, folder: str) -> DataFrame:

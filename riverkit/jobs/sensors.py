@@ -22,6 +22,13 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "readings")
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """The rows as written to a new folder of that name under the shared folder."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # --- parsing -----------------------------------------------------------------------------
 
 def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,8 +37,9 @@ def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw reading lines that do not parse, unchanged: ``(line_id, value)``."""
-    return parsing.quarantine_readings(read_table(spark, folder, "reading_lines"))
+    """The raw reading lines that do not parse, unchanged, written to a quarantine table:
+    ``(line_id, value)``."""
+    return _written(parsing.quarantine_readings(read_table(spark, folder, "reading_lines")), "quarantine")
 
 
 def parse_keyed_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +104,10 @@ def divert_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def print_labelled(spark: SparkSession, folder: str, label: str | None = "input") -> DataFrame:
-    """Readings rendered as console lines ``input> (id,timestamp,temperature)``."""
-    return sinks.print_labelled(_readings(spark, folder), label)
+    """Readings rendered as console lines ``input> (id,timestamp,temperature)``, and written as text."""
+    lines = sinks.print_labelled(_readings(spark, folder), label)
+    sinks.write_lines(lines, work_path(spark, "printed"))
+    return lines
 
 
 # --- summaries ---------------------------------------------------------------------------

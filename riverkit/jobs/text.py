@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riverkit.operators import udfs, words
+from riverkit.operators import sinks, udfs, words
 from riverkit.plans import order_ranges
 from riverkit.sources import read_table
 from riverkit.sources.topics import topic_values
@@ -20,6 +20,15 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return words.word_count(words.tokenize(_lines(spark, folder)))
 
 
+def count_file_words(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Count the words of the text files under ``source`` and write a record ``(word,count)`` for each to the
+    new folder ``target``."""
+    lines = spark.read.text(source, lineSep="\n").select(F.lit(0).cast("long").alias("line_id"), "value")
+    counts = words.word_count(words.tokenize(lines))
+    sinks.write_lines(counts.select(sinks.labelled_line([F.col("word"), F.col("count").cast("string")]).alias("line")), target)
+    return counts
+
+
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """Every token with its line and position: ``(line_id, pos, word)``."""
     return words.tokenize(_lines(spark, folder))

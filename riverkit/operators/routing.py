@@ -80,10 +80,10 @@ def divert_alerts(
     return readings.where(~alerting), side
 
 
-def deliver(df: DataFrame, routes: dict[str, Column], path: str) -> dict[str, DataFrame]:
+def deliver(df: DataFrame, routes: dict[str, Column], path: str, mode: str = "error") -> dict[str, DataFrame]:
     """Write each row to every output whose condition it meets, in one pass over ``df``, and return the
-    outputs by name. They are folders under ``path``, a new folder."""
+    outputs by name. They are folders under ``path``, by default a new one."""
     names = F.filter(F.array(*[F.when(meets, F.lit(name)) for name, meets in routes.items()]), lambda x: x.isNotNull())
-    df.select("*", F.explode(names).alias("output")).write.partitionBy("output").parquet(path)
+    df.select("*", F.explode(names).alias("output")).write.mode(mode).partitionBy("output").parquet(path)
     written = df.sparkSession.read.schema(T.StructType([*df.schema, T.StructField("output", T.StringType())])).parquet(path)
     return {name: written.where(F.col("output") == name).drop("output") for name in routes}

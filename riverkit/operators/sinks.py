@@ -30,9 +30,9 @@ def print_labelled(readings: DataFrame, label: str | None = None, keep: list[str
     return readings.select(*keep, labelled_line(fields, label).alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
-    """Write one text line per row to the files of a new folder. Run again, it writes the same ones."""
-    lines.select(column).write.mode("overwrite").text(path)
+def write_lines(lines: DataFrame, path: str, column: str = "line", mode: str = "error") -> None:
+    """Write one text line per row to the files of a folder, by default a new one."""
+    lines.select(column).write.mode(mode).text(path)
 
 
 def reading_documents(readings: DataFrame, keep: list[str] | None = None, index: str = READING_INDEX) -> DataFrame:

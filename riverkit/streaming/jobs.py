@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from riverkit.functions import utf8_text
 from riverkit.operators import parsing, relational, routing, sinks, udfs, words, windows
 from riverkit.plans import order_ranges
 from riverkit.session import work_path
@@ -72,7 +73,7 @@ def _batch_writer(path: str) -> Callable[[DataFrame, int], None]:
 def _printed(readings: DataFrame, run_dir: str, batch_id: int, label: str) -> None:
     """Write a batch's readings as the lines that a console would show."""
     lines = sinks.print_labelled(readings, label, keep=[])
-    sinks.write_lines(lines, os.path.join(run_dir, label, f"batch_id={batch_id}"))
+    sinks.write_lines(lines, os.path.join(run_dir, label, f"batch_id={batch_id}"), mode="overwrite")
 
 
 def _latest_updates(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
@@ -284,6 +285,31 @@ def topic_consumer_job(
     return _run_to_parquet(records, run_dir)
 
 
+def topic_readings_job(
+    spark: SparkSession, folder: str, topic: str = "sensor-readings", run_dir: str | None = None
+) -> DataFrame:
+    """Typed readings from a topic read as a stream: ``(partition, offset, id, timestamp, temperature)``.
+
+    Records whose value doesn't parse are kept apart, whole, under ``records/batch_id=*/output=bad`` in
+    the run folder. Records without a value are neither.
+    """
+    run_dir = run_dir or work_path(spark, "topic-readings")
+    out = os.path.join(run_dir, "records")
+    records = stream_table(spark, folder, "topic_records").where((F.col("topic") == topic) & F.col("value").isNotNull())
+    sensor, seconds, temperature, parsed = parsing.reading_fields(utf8_text(F.col("value")))
+    rows = records.withColumns({"id": sensor, "seconds": seconds, "temperature": temperature, "parsed": parsed})
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        good = F.col("parsed")
+        routing.deliver(batch, {"good": good, "bad": ~good}, os.path.join(out, f"batch_id={batch_id}"), "overwrite")
+
+    _run_batches(rows, run_dir, write)
+    schema = T.StructType([*rows.schema, T.StructField("batch_id", T.LongType()), T.StructField("output", T.StringType())])
+    return spark.read.schema(schema).parquet(out).where("output = 'good'").select(
+        "partition", "offset", "id", F.col("seconds").alias("timestamp"), "temperature"
+    )
+
+
 # --- windows on streams ------------------------------------------------------------------
 
 def sliding_max_stream_job(spark: SparkSession, folder: str, clock: str = "received_at") -> DataFrame:
