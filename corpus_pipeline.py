@@ -14,10 +14,8 @@ from riverkit.sources import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is recognised; it fills in a missing ``lang``."""
-    model = language.train_languages(docs)
-    found = language.predict_languages(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Documents in a language that is recognised; it fills in a missing ``lang``."""
+    return language.in_known_language(docs)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -51,6 +51,19 @@ def exact_duplicates(
 
 
 def without_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with one row of each group of equal texts, all columns unchanged."""
-    dropped = settled(exact_duplicates(docs, key, text).where(~F.col("kept")).select(key))
-    return docs.join(sized(dropped), key, "left_anti").select(docs.columns)
+    """The documents with one row of each group of equal texts, all columns unchanged.
+
+    An id may come with several texts: each is judged by itself. Of rows that repeat an id and its
+    text, and of copies without an id, one stays.
+    """
+    found = exact_duplicates(docs, key, text).select(F.col(key).alias("_id"), F.col("text_sha256").alias("_digest"), "kept")
+    fates = found.groupBy("_id", "_digest").agg(F.min("kept").alias("kept"), F.count("*").alias("n"))
+    fates = settled(fates.where("not kept or n > 1"))
+    marked = docs.withColumn("_own", F.sha2(ascii_lower(F.coalesce(F.col(text), F.lit(""))), 256))
+    same = F.col(key).eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_digest"))
+    single = marked.join(sized(fates), same, "left_anti")
+    repeated = fates.where("kept")
+    if repeated.isEmpty():
+        return single.select(docs.columns)
+    first = marked.join(sized(repeated), same, "left_semi").dropDuplicates([key, "_own"])
+    return single.union(first).select(docs.columns)

@@ -84,7 +84,8 @@ def train_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
 
 
 def predict_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "text") -> DataFrame:
-    """The documents with ``lang_pred`` and ``score``, the posterior probability of that language.
+    """The documents with ``lang_pred``, ``score``, the posterior probability of that language, and ``fit``,
+    the mean log-probability of the text's n-grams in it.
 
     The whole text counts. A null text, one without a letter, or a model without languages gives
     ``und`` and 0. Of languages with equal scores the first by name wins. Columns of ``docs``
@@ -93,7 +94,7 @@ def predict_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], text
     ship_package(docs.sparkSession)
     names, logs = model
     shared = docs.sparkSession.sparkContext.broadcast(logs.astype(np.float32))
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "fit")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value.copy()
@@ -102,18 +103,38 @@ def predict_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], text
         for part in slices(batches, text, GRAM_SLICE_BYTES):
             texts = [x or "" for x in part[text].to_pylist()]
             ids, bounds = grams(texts)
-            total = prior + np.stack([np.add.reduceat(w[ids], bounds[:-1], dtype=float) for w in weights.T], 1)
+            total = np.stack([np.add.reduceat(w[ids], bounds[:-1], dtype=float) for w in weights.T], 1)
+            fit = total / np.diff(bounds)[:, None]
+            total += prior
             total = np.exp(total - total.max(1, keepdims=True))
             best = total.argmax(1)
             worded = [any(map(str.isalpha, x)) for x in texts]
             found = [names[k] if w else UNKNOWN for k, w in zip(best, worded, strict=True)]
             sure = np.where(worded, total.max(1) / total.sum(1), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [*part.columns, pa.array(found, pa.string()), pa.array(sure)],
-                names=[*part.schema.names, "lang_pred", "score"],
+                [*part.columns, pa.array(found, pa.string()), pa.array(sure), pa.array(fit[np.arange(len(best)), best])],
+                names=[*part.schema.names, "lang_pred", "score", "fit"],
             )
 
     if not names:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "fit": F.lit(0.0)})
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return docs.mapInArrow(score, ", ".join([*fields, "lang_pred string", "score double"]))
+    return docs.mapInArrow(score, ", ".join([*fields, "lang_pred string", "score double", "fit double"]))
+
+
+def in_known_language(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The documents in a language that those with a ``lang`` teach, which also fills in a missing one.
+
+    Others go: texts without a letter, and texts that fit their likeliest language worse than every
+    text that is labelled with it. Other columns stay as they are, whatever their names.
+    """
+    model = train_languages(docs, text, lang)
+    rows = docs.select(F.col(text).alias("text"), F.col(lang).alias("known"), F.struct(*docs.columns).alias("row"))
+    labelled = predict_languages(rows.where("known is not null").select("text", "known"), model)
+    # One row per language. An equal text passes, however the sums are rounded.
+    least = labelled.where("lang_pred = known").groupBy("lang_pred").agg((F.min("fit") - 1e-6).alias("least"))
+    found = predict_languages(rows, model).where(F.col("lang_pred") != UNKNOWN).join(F.broadcast(least), "lang_pred", "left")
+    named = F.coalesce("known", "lang_pred")
+    return found.where("known is not null or fit >= least").select(
+        *[named.alias(x) if x == lang else F.col(f"row.`{x}`") for x in docs.columns]
+    )

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1 << 16
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -44,7 +45,8 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each part has at most ``limit`` bytes of text, or one row."""
+    """Cut record batches so that each part has at most ``limit`` bytes of text and ``SLICE_ROWS`` rows, or
+    one row."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(size, dtype=np.int64)
@@ -52,6 +54,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
         while at < len(size):
             done = ends[at - 1] if at else 0
             stop = max(at + 1, int(np.searchsorted(ends, done + limit, "right")))
+            stop = min(stop, at + SLICE_ROWS)
             yield batch.slice(at, stop - at)
             at = stop
 
