@@ -320,6 +320,38 @@ def test_page_texts(spark):
     assert {found[30 + n].text for n in range(6)} == {"same text"}
 
 
+def texts_of(spark, sources, host="one.example"):
+    rows = [(n, f"http://{host}/{n}", x) for n, x in enumerate(sources)]
+    found = by_id(html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    return [found[n].text for n in range(len(sources))]
+
+
+def test_articles_in_doubtful_surroundings(spark):
+    story = "<h1>Head</h1><p>" + "A long story. " * 20 + "</p>"
+    want = "Head\n\n" + " ".join(["A long story."] * 20)
+    assert texts_of(spark, [
+        f"<div class='with-sidebar'><article>{story}</article><div class=sidebar>Links</div></div>",
+        f"<body><form action=/><nav>Menu</nav><div>{story}</div></form><footer>F</footer></body>",
+        f"<div id='search-results'>{story}</div>",
+        f"<p class='cookie-notice'>We use cookies<p>{story}<span class='ad'>Buy</span><li class=share>Share",
+        f"<aside><article>Read this too</article></aside><main>{story}</main>",
+    ]) == [want] * 5
+
+
+def test_boilerplate_of_some_pages(spark):
+    """Every third page has an offer of two parts, twice; nothing names it."""
+    offer = "<div class=x><p>Special offer</p><p>Only today</p></div>"
+    pages = [f"<body><h1>Site</h1>{offer * (n % 3 == 0)}<div class=y><p>Story {n}</p></div>{offer * (n % 3 == 0)}</body>" for n in range(30)]
+    assert texts_of(spark, pages) == [f"Story {n}" for n in range(30)]
+
+
+def test_tokens_in_no_fixed_order_are_no_template(spark):
+    """Two words that change places are on every other page."""
+    pages = [f"<body><p>Story {n}</p>" + "".join(f"<p>{x}</p>" for x in (["red", "blue"][::1 if n % 4 else -1] if n % 2 == 0 else [])) for n in range(24)]
+    found = texts_of(spark, pages)
+    assert found[0] == "Story 0\n\nblue\n\nred" and found[1] == "Story 1" and found[2] == "Story 2\n\nred\n\nblue"
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     for found in (
