@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from riverkit.llm.frames import settled
-from riverkit.llm.words import IS_SPACE, slices, text_bytes, word_hashes
+from riverkit.llm.words import IS_LINE_END, slices, text_bytes, word_hashes
 from riverkit.session import ship_package
 
 # Documents that the scorer is fitted on at most, drawn by a hash of their ids.
@@ -22,84 +22,125 @@ MAX_TRAINING = 10_000
 FEATURES = 1 << 10
 ROUNDS = 300
 
+# Words of the whole collection that count as frequent. Running text of any language is full of them.
+FREQUENT = 200
+
+# Texts of fewer words are short.
+SHORT = 20
+
 UPPER = np.zeros(256, bool)
 UPPER[65:91] = True
 LETTER = UPPER.copy()
 LETTER[97:123] = LETTER[128:] = True
 SYMBOL = np.zeros(256, bool)
-SYMBOL[list(b"#$%&*+<=>@\\^_`{|}~!")] = True
+SYMBOL[list(b"#$%&*+<=>@\\^_`{|}~")] = True
+STOP = np.zeros(256, bool)
+STOP[list(b".!?")] = True
 
-# For each measure, the share from which a text is objectionable, and that up to which it is sound.
+# One labeller for each kind of evidence: it votes good within the first range, bad outside the second
+# one, and is silent between them.
 VOTES = {
-    "symbols": (0.04, 0.01), "capitals": (0.3, 0.1), "repeats": (0.2, 0.02),
-    "symbol words": (0.3, 0.05), "lone symbols": (0.1, 0.01),
+    "words": ((50, np.inf), (2, np.inf)),
+    "sentence ends": ((0.03, 0.3), (0.01, 1)),
+    "frequent words": ((0.15, 1), (0.05, 1)),
+    "variety": ((0.5, 1), (0.2, 1)),
+    "repeated lines": ((0, 0.05), (0, 0.3)),
+    "symbols": ((0, 0.01), (0, 0.04)),
+    "capitals": ((0, 0.1), (0, 0.3)),
 }
 
 
-def measures(column: pa.Array) -> np.ndarray:
-    """One row per text: the share of symbols and of capitals in its characters; the share of words
-    that repeat the one before, that end in a symbol, and that are a symbol."""
+def measures(column: pa.Array, frequent: np.ndarray) -> np.ndarray:
+    """One row per text with a number for each labeller: words; the share of words that end a sentence,
+    that are frequent and that are new in the text; of lines that repeat an earlier one; of symbols in
+    the characters and of capitals in the letters. ``frequent`` has sorted word hashes."""
     raw, bounds = text_bytes(column)
     words, at = word_hashes(column)
+    lines, line_at = word_hashes(column, IS_LINE_END)
+    letters = LETTER[raw]
 
     def per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         sums = np.concatenate(([0], np.cumsum(flags)))
         return sums[bounds[1:]] - sums[bounds[:-1]]
 
-    solid = ~IS_SPACE[raw]
-    edge = np.zeros(len(raw) + 1, bool)
-    edge[bounds] = True
-    ends = solid & (np.append(~solid[1:], True)[:len(raw)] | edge[1:])
-    begins = solid & (np.append(True, ~solid[:-1])[:len(raw)] | edge[:-1])
-    symbol = SYMBOL[raw]
-    repeat = np.append(False, words[1:] == words[:-1])[:len(words)]
-    repeat[at[:-1][at[:-1] < len(words)]] = False
-    chars, letters, count = (np.maximum(x, 1) for x in (per_text(solid, bounds), per_text(LETTER[raw], bounds), np.diff(at)))
+    def different(items: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        owner = np.repeat(np.arange(len(column)), np.diff(bounds))
+        order = np.lexsort((items, owner))
+        items, owner = items[order], owner[order]
+        new = np.append(True, (np.diff(items) != 0) | (np.diff(owner) != 0))[:len(items)]
+        return np.bincount(owner[new], minlength=len(column))
+
+    count = np.maximum(np.diff(at), 1)
+    ends = STOP[raw] & ~np.append(STOP[raw][1:] | letters[1:], False)[:len(raw)]
+    place = np.minimum(np.searchsorted(frequent, words), max(len(frequent) - 1, 0))
+    known = frequent[place] == words if len(frequent) else np.zeros(len(words), bool)
+    size = np.maximum(np.diff(bounds), 1)
     return np.stack([
-        per_text(symbol, bounds) / chars, per_text(UPPER[raw], bounds) / letters, per_text(repeat, at) / count,
-        per_text(symbol & ends, bounds) / count, per_text(symbol & ends & begins, bounds) / count,
+        np.diff(at), per_text(ends, bounds) / count, per_text(known, at) / count, different(words, at) / count,
+        1 - different(lines, line_at) / np.maximum(np.diff(line_at), 1) * (np.diff(line_at) > 0) - (np.diff(line_at) == 0),
+        per_text(SYMBOL[raw], bounds) / size, per_text(UPPER[raw], bounds) / np.maximum(per_text(letters, bounds), 1),
     ], 1)
 
 
-def votes(column: pa.Array) -> np.ndarray:
-    """1 for a good text, 0 for a bad one, -1 for no vote; nobody votes on a text without words. Each
-    measure has a labeller that only objects; the last labeller judges by all measures together."""
-    found = measures(column)
-    bad, good = np.array(list(VOTES.values())).T
-    object_ = found >= bad
-    overall = np.where(object_.any(1), 0, np.where((found <= good).all(1), 1, -1))
-    said = np.column_stack([np.where(object_, 0, -1), overall])
-    said[np.diff(word_hashes(column)[1]) == 0] = -1
+def votes(found: np.ndarray) -> np.ndarray:
+    """1 for a good text, 0 for a bad one, -1 for no vote. Nobody votes on a text without words, and shares
+    of words or lines say nothing about a short one."""
+    good, fair = (np.array(x, float) for x in zip(*VOTES.values(), strict=True))
+    said = np.where((found >= good[:, 0]) & (found <= good[:, 1]), 1, np.where((found < fair[:, 0]) | (found > fair[:, 1]), 0, -1))
+    said[found[:, 0] < SHORT, 1:5] = -1
+    said[found[:, 0] == 0] = -1
     return said
 
 
-def posteriors(patterns: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """The probability that a text is good for each pattern of votes, by expectation-maximisation
-    over how often each pattern occurs. Silence counts as a vote of its own; the first guess is
-    that a text to which nobody objects is good."""
-    good = np.where((patterns == 0).any(1), 0.1, 0.9)
-    for _ in range(100):
-        logs = []
-        for weight in (count * good, count * (1 - good)):
-            chance = np.log((weight.sum() + 1) / (count.sum() + 2))
-            for vote in (-1, 0, 1):
-                said = patterns == vote
-                share = ((weight[:, None] * said).sum(0) + 0.1) / (weight.sum() + 0.3)
-                chance = chance + (said * np.log(share)).sum(1)
-            logs.append(chance)
-        good = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50)))
-    return good
-
-
-def features(column: pa.Array) -> np.ndarray:
-    """Hashed pairs of neighbouring characters, scaled to unit length, and the measures."""
+def estimate(patterns: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By expectation-maximisation over how often each pattern of votes occurs: the probability that a
+    text with it is good; and the share of bad ones in each labeller's votes on good texts and on bad texts.
+
+    Texts are bad in several ways, and most labellers see only one of them. So there is a class of good
+    texts and one for each labeller's kind of bad ones. No label is known: at first a text is good
+    unless somebody objects, and the classes then draw texts to them by all votes together.
+    """
+    against = patterns == 0
+    share = np.column_stack([~against.any(1), against]) + 0.02
+    share = share / share.sum(1, keepdims=True)
+    said = np.stack([patterns == x for x in (0, 1)]).astype(float)
+    for _ in range(200):
+        weight = count[:, None] * share
+        # Shares of bad and good votes for each class and labeller. Silence says nothing.
+        votes = np.einsum("pc,vpl->vcl", weight, said) + 0.1
+        votes /= votes.sum(0)
+        logs = np.log((weight.sum(0) + 1) / (count.sum() + len(weight.T))) + np.einsum("vpl,vcl->pc", said, np.log(votes))
+        share = np.exp(logs - logs.max(1, keepdims=True))
+        share /= share.sum(1, keepdims=True)
+    weight = np.stack([count * share[:, 0], count * (1 - share[:, 0])])
+    votes = np.einsum("cp,vpl->clv", weight, said)
+    return share[:, 0], votes[:, :, 0] / np.maximum(votes.sum(2), 1e-9)
+
+
+def frequent_words(docs: DataFrame) -> np.ndarray:
+    """Sorted hashes of the ``FREQUENT`` most frequent words of all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", 16 << 20):
+            found, n = np.unique(word_hashes(part["text"])[0], return_counts=True)
+            # A word that is rarer than this in every part can't be among the most frequent ones.
+            often = n * FREQUENT * 50 >= n.sum()
+            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], names=["word", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()["word"].to_numpy()
+    return np.sort(top.astype(np.int64).view(np.uint64))
+
+
+def features(column: pa.Array, found: np.ndarray) -> np.ndarray:
+    """Hashed pairs of neighbouring characters, scaled to unit length, and the measures ``found``."""
     raw, bounds = text_bytes(column)
     pair = (raw[:-1].astype(np.int64) * 256 + raw[1:]) * 0x9E3779B1 >> 12 & (FEATURES - 1) if len(raw) else np.empty(0, np.int64)
     owner = np.repeat(np.arange(len(column)), np.diff(bounds))[:len(pair)]
     counts = np.bincount(owner * FEATURES + pair, minlength=len(column) * FEATURES).reshape(len(column), FEATURES)
     counts = np.sqrt(counts)
     counts /= np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1)
-    return np.hstack([counts, measures(column), np.ones((len(column), 1))]).astype(np.float32)
+    found = np.column_stack([np.minimum(found[:, 0], 100) / 100, found[:, 1:]])
+    return np.hstack([counts, found, np.ones((len(column), 1))]).astype(np.float32)
 
 
 def fit(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
@@ -122,22 +163,24 @@ def quality_scores(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    frequent = frequent_words(docs)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            found, count = np.unique(votes(part["text"]), axis=0, return_counts=True)
+            found, count = np.unique(votes(measures(part["text"], frequent)), axis=0, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.tolist(), pa.list_(pa.int64())), pa.array(count)], names=["votes", "n"])
 
     table = docs.select("text").mapInArrow(vote, "votes array<long>, n long").groupBy("votes").agg(F.sum("n").alias("n")).orderBy("votes").toArrow()
-    patterns = np.array(table["votes"].to_pylist(), np.int64).reshape(-1, len(VOTES) + 1)
+    patterns = np.array(table["votes"].to_pylist(), np.int64).reshape(-1, len(VOTES))
     heard = (patterns >= 0).any(1)
     patterns, count = patterns[heard], table["n"].to_numpy()[heard]
-    known = dict(zip(map(tuple, patterns.tolist()), posteriors(patterns, count).tolist(), strict=True))
+    known = dict(zip(map(tuple, patterns.tolist()), estimate(patterns, count)[0].tolist(), strict=True))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 18):
-            good = [known.get(tuple(x)) for x in votes(part["text"]).tolist()]
-            rows = [x.tobytes() for x in features(part["text"])]
+            found = measures(part["text"], frequent)
+            good = [known.get(tuple(x)) for x in votes(found).tolist()]
+            rows = [x.tobytes() for x in features(part["text"], found)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(good, pa.float64())], names=["row", "good"])
 
     drawn = settled(docs.select("id").dropna().orderBy(F.xxhash64("id"), "id").limit(MAX_TRAINING))
@@ -147,10 +190,10 @@ def quality_scores(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 1 << 18):
-            score = 1 / (1 + np.exp(-np.clip(features(part["text"]) @ shared.value, -30, 30).astype(float)))
-            weak = [known.get(tuple(x)) for x in votes(part["text"]).tolist()]
-            worded = np.diff(word_hashes(part["text"])[1]) > 0
-            yield pa.RecordBatch.from_arrays([part["id"], pa.array(np.where(worded, score, 0.0)), pa.array(weak, pa.float64())], names=["id", "score", "weak_label"])
+            found = measures(part["text"], frequent)
+            score = 1 / (1 + np.exp(-np.clip(features(part["text"], found) @ shared.value, -30, 30).astype(float)))
+            weak = [known.get(tuple(x)) for x in votes(found).tolist()]
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(np.where(found[:, 0] > 0, score, 0.0)), pa.array(weak, pa.float64())], names=["id", "score", "weak_label"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(run, f"id {kind}, score double, weak_label double").withColumn("kept", F.col("score") >= 0.5).withColumnRenamed("id", key)

@@ -19,6 +19,8 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, *range(9, 14)]] = True
+IS_LINE_END = np.zeros(256, bool)
+IS_LINE_END[[10, 13]] = True
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -68,8 +70,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of every text, and the bounds of each text's words.
+def word_hashes(column: pa.Array, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of every text, and the bounds of each text's words. Words are what lies
+    ``between`` bytes of other kinds too: lines, with ``IS_LINE_END``.
 
     The hash is a polynomial over the word's bytes, taken from running sums, so that no loop
     runs over words. Different words share one with a chance of about 2**-60.
@@ -77,7 +80,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     raw, bounds = text_bytes(column)
     if not len(raw):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-    gap = IS_SPACE[raw]
+    gap = between[raw]
     edge = np.zeros(len(raw) + 1, bool)
     edge[bounds] = True
     first = ~gap

@@ -289,16 +289,42 @@ def test_weights_and_calibration_are_chosen_on_held_back_examples():
     assert abs(curve[0] - 6) < 1 and abs(curve[1] + 4) < 0.7 and loss < toxicity.calibrate(rng.permutation(votes), labels)[1]
 
 
+def prose(rng, words=80):
+    """Made-up sentences with frequent short words."""
+    text = [rng.choice(["the", "and", "of", "in", "to"]) if k % 3 == 0 else made_up_text(rng, words=1) for k in range(words)]
+    return " ".join(x + "." * (k % 9 == 8) for k, x in enumerate(text)) + "."
+
+
 def test_quality(spark):
+    """Made-up poor texts of several kinds, one of which no labeller of symbols or capitals sees."""
     rng = random.Random(6)
-    good = [made_up_text(rng, words=80) for _ in range(150)]
-    bad = [" ".join(x + "###" for x in made_up_text(rng, words=40).split()) for _ in range(15)]
-    bad += [made_up_text(rng, words=40).upper() for _ in range(15)] + ["same " * 50 + "word " * 50] * 15
+    good = [prose(rng) for _ in range(300)]
+    bad = [" ".join(x + "###" for x in prose(rng, 40).split()) for _ in range(15)]
+    bad += [prose(rng, 40).upper() for _ in range(15)] + ["same " * 50 + "word " * 50] * 15
+    bad += [", ".join(made_up_text(rng, words=60).split()) for _ in range(15)]
+    bad += ["\n".join(["Home | About | Contact | Imprint | Search | Help"] * 8)] * 15 + ["a"] * 3
     found = by_id(quality.quality_scores(table(spark, [*good, *bad, None, " "])))
-    assert all(found[i].kept for i in range(150)) and not any(found[i].kept for i in range(150, 197))
+    assert not [(i, found[i]) for i in range(len(good)) if not found[i].kept]
+    assert not [i for i in range(len(good), len(found)) if found[i].kept]
     assert quality.quality_scores(table(spark, [])).count() == 0
 
 
+def test_accuracies_of_labellers_are_found_without_labels():
+    """Votes drawn with known accuracies; half of the bad texts are of either kind."""
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    kind = rng.choice([0, 1, 2], 60_000, p=[0.8, 0.1, 0.1])
+    chance = np.array([[0.002, 0.004, 0.003, 0.001], [0.9, 0.8, 0.1, 0.2], [0.1, 0.2, 0.85, 0.7]])[kind]
+    said = np.where(rng.random(chance.shape) < 0.2, -1, rng.random(chance.shape) >= chance)
+    patterns, count = np.unique(said, axis=0, return_counts=True)
+    good, (on_good, on_bad) = quality.estimate(patterns, count)
+    assert np.allclose(on_good, [0.002, 0.004, 0.003, 0.001], atol=0.01)
+    assert np.allclose(on_bad, [0.5, 0.5, 0.475, 0.45], atol=0.06)
+    known = {tuple(p): g for p, g in zip(patterns.tolist(), good, strict=True)}
+    assert np.mean([(known[tuple(x)] > 0.5) == (k == 0) for x, k in zip(said.tolist(), kind, strict=True)]) > 0.97
+
+
 PAGE = """<!DOCTYPE html><html><head><title>t</title><script>var t="</p>"</script></head><body class="page">
 <nav><a href=/>Home {n}</a></nav><!-- <p>no</p> --><div class="ad">Buy {n}</div>{body}
 <p>All rights reserved</p><div id=comments><p>reader {n}</p></div><footer>&copy; {n}</footer></body></html>"""
