@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riverkit.operators import messages
+from riverkit.operators import incidents, messages
 from riverkit.session import work_path
 from riverkit.sources import decoded_records, read_table
 
@@ -47,6 +47,11 @@ def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def alert_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Every freezing alert with the last reading of its sensor to arrive before it."""
+    return incidents.alert_context(read_table(spark, folder, "topic_records"))
+
+
 def message_delay_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and hour, how long stamped messages took to reach the topic."""
     return messages.message_delay_report(read_table(spark, folder, "topic_records"))

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riverkit.operators import alerts, eventtime, parsing, relational, routing, sessions, sinks, udfs, windows
+from riverkit.operators import alerts, eventtime, incidents, parsing, relational, routing, sessions, sinks, udfs, windows
 from riverkit.plans import order_ranges
 from riverkit.session import work_path
 from riverkit.sources import read_table
@@ -151,6 +151,21 @@ def sensor_hourly_summary(spark: SparkSession, folder: str, target: str | None =
     return hourly_temperatures(read_table(spark, folder, "reading_lines"), target or work_path(spark, "hourly-summary"))[0]
 
 
+def freezing_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's freezing readings merged into incidents with their length and coldest value."""
+    return incidents.freezing_episodes(_readings(spark, folder))
+
+
+def window_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """15 s / 5 s minima that a live job with a 1 s lateness bound got wrong or missed."""
+    return incidents.window_corrections(_readings(spark, folder), 15, 5, 1.0)
+
+
+def busiest_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The three busiest keys of the past hour, every five minutes."""
+    return incidents.busiest_keys(parse_keyed_events(spark, folder), 3)
+
+
 # --- alerts ------------------------------------------------------------------------------
 
 def temperature_jumps(spark: SparkSession, folder: str) -> DataFrame:
@@ -639,3 +654,34 @@ SELECT key, make_timestamp(start * 1000) AS window_start, make_timestamp((start
        arg_min(line_id, (ts_ms, line_id)) AS line_id, min(ts_ms) AS ts_ms
 FROM kept GROUP BY key, start
 """
+
+FREEZING_EPISODES_SQL = f"""
+WITH seconds AS (
+    SELECT id, timestamp, min(temperature) AS t, min(temperature) < 32.0 AS freezing
+    FROM readings WHERE temperature IS NOT NULL AND {_is_number_sql('temperature')} GROUP BY id, timestamp),
+marked AS (
+    SELECT *, lead(timestamp) OVER w AS next_time,
+           CASE WHEN freezing AND NOT coalesce(lag(freezing) OVER w, false) THEN 1 ELSE 0 END AS begins
+    FROM seconds WINDOW w AS (PARTITION BY id ORDER BY timestamp)),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY id ORDER BY timestamp) AS number FROM marked)
+SELECT id, min(timestamp) AS episode_start, max(timestamp) AS episode_end, arg_max(coalesce(next_time, -1), timestamp) AS after,
+       CASE WHEN after >= 0 THEN after END AS recovered_at, min(t) AS min_temperature
+FROM numbered WHERE freezing GROUP BY id, number
+"""
+
+WINDOW_CORRECTIONS_SQL = f"""
+SELECT id, window_start, window_end, published.min_temperature AS published_min, corrected.min_temperature AS corrected_min
+FROM ({SLIDING_MIN_OFFSET_SQL}) corrected
+LEFT JOIN ({_on_time_min_sql("SELECT * FROM readings", "seq", 1000)}) published USING (id, window_start, window_end)
+WHERE CAST(published.min_temperature AS VARCHAR) IS DISTINCT FROM CAST(corrected.min_temperature AS VARCHAR)
+"""
+
+BUSIEST_KEYS_SQL = f"""
+WITH starts AS (
+    SELECT key, (ts_ms - (ts_ms % 300000 + 300000) % 300000) // 1000 - 300 * back AS start
+    FROM ({PARSED_KEYED_EVENTS_SQL}), range(12) AS backs(back) WHERE abs(ts_ms) < 9007199254740992),
+counts AS (SELECT start, key, count(*) AS events FROM starts GROUP BY start, key)
+SELECT make_timestamp(start * 1000000) AS window_start, make_timestamp((start + 3600) * 1000000) AS window_end,
+       row_number() OVER (PARTITION BY start ORDER BY events DESC, key) AS rank, key, events
+FROM counts QUALIFY rank <= 3
+"""

@@ -155,10 +155,11 @@ def late_share_per_sensor(
 
 def on_time_panes(
     readings: DataFrame, size: int = 15, slide: int = 5, bound: float = 1.0, order: str = "seq",
-    ranges: OrderRanges | None = None, newest: int | None = None,
+    ranges: OrderRanges | None = None, newest: int | None = None, late_too: bool = False,
 ) -> DataFrame:
     """Smallest temperatures per sensor and sliding window, ``(id, window_start_s, min_temperature)``,
-    over the readings each window kept on arrival.
+    over the readings each window kept on arrival. With ``late_too``, windows that kept none are there as
+    well, and ``full_min`` is the smallest temperature of all readings.
 
     Readings with equal windows are aggregated before they are repeated for each window. Those with
     a null temperature move the watermark but are not aggregated; nor are times whose windows no
@@ -171,13 +172,15 @@ def on_time_panes(
     # The earliest window holds only the first part of a slide, unless the size is a multiple of it.
     windows = F.when(ts - last_start < size - (count - 1) * slide, count).otherwise(count - 1)
     kept = windows - _closed_window_count(ts, F.col("__max_before"), size, slide, bound)
-    panes = held.groupBy("id", last_start.alias("last_start"), kept.alias("kept")).agg(
-        F.min("temperature").alias("min_temperature")
+    panes = held.groupBy("id", last_start.alias("last_start"), kept.alias("kept"), windows.alias("all")).agg(
+        F.min("temperature").alias("least")
     )
-    each = F.explode(F.sequence(F.lit(0), F.col("kept") - 1)).alias("back")
-    return panes.where("kept > 0").select("id", "last_start", "min_temperature", each).groupBy(
-        "id", (F.col("last_start") - F.col("back") * slide).alias("window_start_s")
-    ).agg(F.min("min_temperature").alias("min_temperature"))
+    many = F.col("all" if late_too else "kept")
+    start = (F.col("last_start") - F.col("back") * slide).alias("window_start_s")
+    published = F.min(F.when(F.col("back") < F.col("kept"), F.col("least"))).alias("min_temperature")
+    return panes.where(many > 0).select("*", F.explode(F.sequence(F.lit(0), many - 1)).alias("back")).groupBy(
+        "id", start
+    ).agg(published, *[F.min("least").alias("full_min")] * late_too)
 
 
 def window_times(windows: DataFrame, size: int, start: str = "window_start_s") -> DataFrame:

@@ -77,15 +77,15 @@ def readings_to_topic(readings: DataFrame, topic: str = "test", keep: list[str]
     return readings.select(*keep, F.lit(topic).alias("topic"), reading_message(readings).alias("value"))
 
 
-def topic_readings(records: DataFrame, topic: str = "sensor-readings") -> DataFrame:
-    """Parse a topic's values as reading lines: ``(partition, offset, id, timestamp, temperature)``.
+def topic_readings(records: DataFrame, topic: str = "sensor-readings", keep: Sequence[str] = ()) -> DataFrame:
+    """Parse a topic's values as reading lines: ``(*keep, partition, offset, id, timestamp, temperature)``.
 
     Null values and values that do not parse are left out (see :func:`topic_reading_rejects`).
     """
     text = utf8_text(F.col("value"))
     sensor, ts, temp, ok = reading_fields(text)
     return records.where((F.col("topic") == F.lit(topic)) & F.col("value").isNotNull()).select(
-        "partition", "offset", sensor.alias("id"), ts.alias("timestamp"), temp.alias("temperature"), ok.alias("__ok")
+        *keep, "partition", "offset", sensor.alias("id"), ts.alias("timestamp"), temp.alias("temperature"), ok.alias("__ok")
     ).where("__ok").drop("__ok")
 
 
