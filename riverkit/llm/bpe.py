@@ -37,6 +37,9 @@ ASCII_WORDS = re.compile(
 # Array cells of all trees that are merged at a time: they stay in a core's cache.
 TREE_CELLS = 1 << 17
 
+# Words of more bytes are merged one at a time.
+LONG_WORD = 2048
+
 # Encoded words that a task keeps for later texts, about 50 MB.
 KEPT_WORDS = 200_000
 
@@ -127,6 +130,48 @@ class Vocabulary:
             live = live[tree[live, 1] < none]
         return symbols
 
+    def merge_long(self, symbols: list[int]) -> list[int]:
+        """Merge one long word, with the same tree as plain numbers: an update ends where it changes
+        nothing above."""
+        width = 1 << (len(symbols) - 1).bit_length()
+        none = len(self.codes) * width
+        merged, size = self.merged.tolist(), self.size
+        ranks = dict(zip(self.codes.tolist(), self.ranks.tolist(), strict=True))
+        row = np.array(symbols)
+        rank = self.rank(row[:-1], row[1:])
+        tree = np.full(2 * width, none, np.int64)
+        tree[width:width + len(rank)] = np.where(rank < len(self.codes), rank * width + np.arange(len(rank)), none)
+        level = width
+        while level > 1:
+            tree[level // 2:level] = np.minimum(tree[level:2 * level:2], tree[level + 1:2 * level:2])
+            level //= 2
+        tree = tree.tolist()
+        after, before = [*range(1, len(symbols)), -1], list(range(-1, len(symbols) - 1))
+
+        def update(at: int, right: int) -> None:
+            found = ranks.get(symbols[at] * size + symbols[right]) if right >= 0 else None
+            value = none if found is None else found * width + at
+            node = width + at
+            while node and tree[node] != value:
+                tree[node] = value
+                other = tree[node ^ 1]
+                value = value if value < other else other
+                node >>= 1
+
+        while tree[1] < none:
+            rank, at = divmod(tree[1], width)
+            gone = after[at]
+            symbols[at] = merged[rank]
+            right = after[at] = after[gone]
+            if right >= 0:
+                before[right] = at
+            symbols[gone] = -1
+            update(gone, -1)
+            update(at, right)
+            if before[at] >= 0:
+                update(before[at], at)
+        return [x for x in symbols if x >= 0]
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in a row, and the number of each word."""
         raw = [x.encode() for x in words]
@@ -136,7 +181,12 @@ class Vocabulary:
         width = 1 << np.ceil(np.log2(np.maximum(size, 2))).astype(np.int64)
         count = np.zeros(len(raw), np.int64)
         parts = []
-        for w in np.unique(width):
+        for k in np.flatnonzero(size > LONG_WORD):
+            ids = np.array(self.merge_long(data[start[k]:start[k] + size[k]].tolist()), np.int64)
+            count[k] = len(ids)
+            parts.append((np.array([k]), ids))
+            width[k] = 0
+        for w in np.unique(width[width > 0]):
             chosen = np.flatnonzero(width == w)
             step = max(1, TREE_CELLS // int(w))
             for some in (chosen[i:i + step] for i in range(0, len(chosen), step)):

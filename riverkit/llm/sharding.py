@@ -19,6 +19,10 @@ from riverkit.llm.frames import settled, sized
 STEP = 2
 DIGITS = 32
 
+# Part of a shard by which a cut may be off, rather than go through a group of equal texts. The first
+# half of a key's digits is the group's. Groups of less than 1 % of a shard are never cut.
+GROUP_TOLERANCE = 0.005
+
 # Rows that are numbered together.
 BLOCK_ROWS = 100_000
 
@@ -44,7 +48,8 @@ def find_cuts(rows: DataFrame, total: int, shards: int, tolerance: float) -> lis
             at = min(max(bisect_right(edges, goal) - 1, 0), len(edges) - 2)
             name = below[prefix][at].bin
             near = min(edges[at], edges[at + 1], key=lambda x: abs(x - goal))
-            if abs(near - goal) <= tolerance * total / shards or width == DIGITS:
+            allowed = max(tolerance, GROUP_TOLERANCE) if width == DIGITS // 2 else tolerance
+            if abs(near - goal) <= allowed * total / shards or width == DIGITS:
                 # "~" follows every hex digit, so it puts the cut behind the bin.
                 cuts[k] = name if near == edges[at] else name + "~"
                 del open_[k]
@@ -60,8 +65,8 @@ def balanced_shards(
     ``slot`` (a gapless number from 0 within the shard).
 
     Every cut is off by at most ``tolerance`` of a shard, or by half a row where one row is longer
-    than that. Equal texts lie next to each other in the order, so they share a shard unless a
-    group is too large for that. Slots follow a hash, which shuffles each shard. A null text has
+    than that. Equal texts lie next to each other in the order. They share a shard unless that would put
+    a cut off by more than ``GROUP_TOLERANCE``. Slots follow a hash, which shuffles each shard. A null text has
     size 1; rows that repeat an id and text stay together. An empty table gives an empty result.
     Columns of ``docs`` with the names of new ones are replaced.
     """

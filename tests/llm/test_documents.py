@@ -386,3 +386,24 @@ def test_empty_tables(spark):
         toxicity.toxicity_scores(docs, docs.select("doc_id", F.lit(1).alias("toxic"))),
     ):
         assert found.count() == 0
+
+
+def test_long_words_are_merged_like_short_ones():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    rng = random.Random(1)
+    words = ["a" * 5000, "ab" * 3000, "é" * 3001, "".join(rng.choices("thein", k=200_000)), "=" * 2049]
+    expected = [x.ids for x in Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)]
+    assert [x.tolist() for x in vocabulary.encode(words)] == expected
+
+
+def test_groups_of_equal_texts_stay_in_one_shard(spark):
+    """A thousand groups, each under 1 % of a shard, and many cuts that would fall inside one."""
+    docs = spark.range(0, 12_000).selectExpr("id AS doc_id", "repeat(concat('text ', id % 1000), 3) AS text")
+    found = sharding.balanced_shards(docs, 8)
+    assert found.groupBy("text").agg(F.countDistinct("shard").alias("n")).where("n > 1").isEmpty()
+    sizes = [x[1] for x in found.groupBy("shard").agg(F.sum("size")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.05 * min(sizes)
