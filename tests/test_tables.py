@@ -9,6 +9,7 @@ import duckdb
 import pytest
 
 from riverkit.jobs import messages, sensors, text
+from riverkit.streaming import jobs as streams
 
 TABLES = ["readings", "reading_lines", "event_lines", "word_lines", "student_lines",
           "topic_records", "send_receipts", "temperatures"]
@@ -33,6 +34,18 @@ CASES = [
     (sensors.ascending_window_min, sensors.ASCENDING_WINDOW_MIN_SQL),
     (sensors.sensor_window_minimum, sensors.LINE_WINDOW_MIN_SQL),
     (messages.delivery_report_per_topic, messages.DELIVERY_REPORT_SQL),
+    (messages.delivery_audit, messages.DELIVERY_AUDIT_SQL),
+    (messages.message_delay_report, messages.MESSAGE_DELAYS_SQL),
+    (messages.published_readings, messages.PUBLISHED_READINGS_SQL),
+    (sensors.sensor_sessions, sensors.SESSIONS_SQL),
+    (sensors.sensor_hourly_summary, sensors.HOURLY_SUMMARY_SQL),
+    (sensors.freezing_episodes, sensors.FREEZING_EPISODES_SQL),
+    (sensors.window_corrections, sensors.WINDOW_CORRECTIONS_SQL),
+    (sensors.busiest_keys, sensors.BUSIEST_KEYS_SQL),
+    (streams.keyed_event_window_stream, sensors.HOURLY_WATERMARK_WINDOWS_SQL),
+    (streams.keyed_event_window_job, sensors.ON_TIME_KEYED_WINDOWS_SQL),
+    (streams.sensor_window_stream_job, sensors.LINE_WINDOW_MIN_SQL),
+    (streams.jump_alert_stream_job, sensors.LINE_TEMPERATURE_JUMPS_SQL),
 ]
 
 
