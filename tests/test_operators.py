@@ -8,9 +8,9 @@ from tests.helpers import BOUNDARY_SAMPLE, SENSOR_SAMPLE, lines, readings, rows
 
 
 def test_word_count_and_running_count_on_sample(spark):
-    text = lines(spark, ["hello flink", "hello 123", "hello hello", "hello world", "hello spark"])
+    text = lines(spark, ["hello fling", "hello 123", "hello hello", "hello world", "hello spark"])
     counts = dict(words.word_count(words.tokenize(text)).collect())
-    assert counts == {"hello": 6, "flink": 1, "123": 1, "world": 1, "spark": 1}
+    assert counts == {"hello": 6, "fling": 1, "123": 1, "world": 1, "spark": 1}
     running = words.running_word_count(words.drop_empty(words.tokenize(text)))
     hello = [r["count"] for r in running.where("word = 'hello'").orderBy("line_id", "pos").collect()]
     assert running.count() == 10 and hello == [1, 2, 3, 4, 5, 6]
@@ -40,9 +40,9 @@ def test_parse_readings_and_quarantine_cover_the_input(spark):
 
 
 def test_keyed_events_are_not_trimmed(spark):
-    df = lines(spark, ["flink,1588659181000", " dev-1,5", "dev-1 ,6", "dev-1, 7", "dev-1", "DEV-1,-1", "a,1,x"])
+    df = lines(spark, ["fling,1588659181000", " dev-1,5", "dev-1 ,6", "dev-1, 7", "dev-1", "DEV-1,-1", "a,1,x"])
     assert rows(parsing.parse_keyed_events(df)) == [
-        (1, "flink", 1588659181000), (2, " dev-1", 5), (3, "dev-1 ", 6), (6, "DEV-1", -1), (7, "a", 1)]
+        (1, "fling", 1588659181000), (2, " dev-1", 5), (3, "dev-1 ", 6), (6, "DEV-1", -1), (7, "a", 1)]
 
 
 def test_students_parse_and_query(spark):
@@ -103,7 +103,7 @@ def test_windows_on_sample(spark):
 
 def test_min_by_window_and_lateness_on_keyed_events(spark):
     ts = [1588659181000 + 1000 * i for i in range(7)]
-    ev = spark.createDataFrame([(i + 1, "flink", t) for i, t in enumerate(ts)], "line_id long, key string, ts_ms long")
+    ev = spark.createDataFrame([(i + 1, "fling", t) for i, t in enumerate(ts)], "line_id long, key string, ts_ms long")
     got = windows.tumbling_min_by(ev).orderBy("window_start").collect()
     assert [r.ts_ms for r in got] == [1588659181000, 1588659185000]
     late = spark.createDataFrame(

@@ -37,7 +37,7 @@ def test_jump_alert_stream_survives_restarts(spark, workdir):
 
 
 def test_running_word_count_stream_equals_batch(spark, workdir):
-    values = ["hello flink", "hello  123", "", "hello hello", "Hello world", "hello spark"]
+    values = ["hello fling", "hello  123", "", "hello hello", "Hello world", "hello spark"]
     landing = os.path.join(workdir, "landing")
     table_run = os.path.join(workdir, "table-run")
     out = os.path.join(table_run, "counts")
