@@ -20,6 +20,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 from riverkit.operators.windows import event_time_millis, event_time_seconds, micros
 from riverkit.plans import OrderRanges, RunningMax, order_ranges, ordered_scan
 
+# Without a key, whole ranges go to one task each, which sorts their rows.
+ROWS_PER_RANGE = 1 << 18
+
+
+def watermark_ranges(df: DataFrame, order: str) -> OrderRanges:
+    """Ranges of the arrival column for running maxima over all keys: more of them for a longer table,
+    so that none gets too long for a task."""
+    return order_ranges(df, order, rows_per_bucket=ROWS_PER_RANGE)
+
 
 def with_running_max(
     df: DataFrame, order: str, time: Column, ranges: OrderRanges | None = None, newest: int | None = None,
@@ -28,7 +37,7 @@ def with_running_max(
     ``newest`` is the largest time of rows that came before all of ``df``, such as earlier
     micro-batches."""
     if ranges is None:
-        ranges = order_ranges(df, order)
+        ranges = watermark_ranges(df, order)
     scanned = ordered_scan(
         df.withColumn("__time", time), [], [order], ranges,
         [RunningMax("__max_upto", F.col("__time")), RunningMax("__max_before", F.col("__time"), inclusive=False)],
