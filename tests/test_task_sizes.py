@@ -1,6 +1,8 @@
 """Tasks get no more rows as tables grow."""
 
-from riverkit.operators import eventtime
+from pyspark.sql import functions as F
+
+from riverkit.operators import eventtime, routing
 
 
 def test_ranges_of_running_maxima_stay_short(spark):
@@ -8,3 +10,10 @@ def test_ranges_of_running_maxima_stay_short(spark):
     ranges = eventtime.watermark_ranges(rows, "id")
     assert ranges.width <= 1 << 18
     assert rows.groupBy(ranges.bucket()).count().count() == ranges.count
+
+
+def test_outputs_are_written_without_sorting(spark, workdir):
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 2
+    rows = spark.range(100)
+    outputs = routing.deliver(rows, {"all": F.lit(True), "even": F.col("id") % 2 == 0}, workdir)
+    assert {name: df.count() for name, df in outputs.items()} == {"all": 100, "even": 50}
