@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from riverkit.operators import eventtime, routing
+from riverkit.sources import read_table
 
 
 def test_ranges_of_running_maxima_stay_short(spark):
@@ -17,3 +18,9 @@ def test_outputs_are_written_without_sorting(spark, workdir):
     rows = spark.range(100)
     outputs = routing.deliver(rows, {"all": F.lit(True), "even": F.col("id") % 2 == 0}, workdir)
     assert {name: df.count() for name, df in outputs.items()} == {"all": 100, "even": 50}
+
+
+def test_a_task_reads_a_bounded_part_of_a_table(spark, workdir):
+    """Spark counts 4 MB for opening a file, so 64 small files stand for a table of 256 MB."""
+    spark.range(64).select(F.col("id").alias("seq")).repartition(64).write.parquet(f"{workdir}/readings.parquet")
+    assert read_table(spark, workdir, "readings").rdd.getNumPartitions() >= 10
