@@ -29,6 +29,10 @@ from riverkit.streaming.live_alerts import JumpAlerts, RiseAlerts
 from riverkit.streaming.live_windows import EarliestEvent, SensorMinimum
 from riverkit.streaming.processors import HottestSoFar
 
+# Files that one micro-batch of an aggregating stream takes. Adaptive execution doesn't size the tasks that
+# merge with kept state, so a long table goes through them in several batches.
+BATCH_BYTES = 64 << 20
+
 
 def _run_to_parquet(
     df: DataFrame, run_dir: str, mode: str = "append", name: str = "out",
@@ -320,7 +324,7 @@ def sliding_max_stream_job(spark: SparkSession, folder: str, clock: str = "recei
     latest update.
     """
     run_dir = work_path(spark, "sliding-max")
-    readings = stream_table(spark, folder, "readings")
+    readings = stream_table(spark, folder, "readings", max_bytes_per_trigger=BATCH_BYTES)
     stamped = readings.withColumn("proc_time", F.current_timestamp() if clock is None else F.col(clock))
     if clock is None:
         # The wall clock never runs behind, so old windows can go; a replayed one may arrive in any order.

@@ -1,9 +1,13 @@
 """Tasks get no more rows as tables grow."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
+from riverkit.jobs import sensors
 from riverkit.operators import eventtime, routing
 from riverkit.sources import read_table
+from riverkit.streaming import jobs as streams
 
 
 def test_ranges_of_running_maxima_stay_short(spark):
@@ -24,3 +28,17 @@ def test_a_task_reads_a_bounded_part_of_a_table(spark, workdir):
     """Spark counts 4 MB for opening a file, so 64 small files stand for a table of 256 MB."""
     spark.range(64).select(F.col("id").alias("seq")).repartition(64).write.parquet(f"{workdir}/readings.parquet")
     assert read_table(spark, workdir, "readings").rdd.getNumPartitions() >= 10
+
+
+def test_a_long_stream_of_windows_takes_several_batches(spark, workdir, monkeypatch):
+    start = datetime(2026, 3, 2, 6)
+    rows = [(i, f"s{i % 2}", 1_772_431_200 + i, float(i * 7 % 11), start + timedelta(seconds=i)) for i in range(60)]
+    table = spark.createDataFrame(rows, "seq long, id string, timestamp long, temperature double, received_at timestamp")
+    for part in range(3):
+        table.where(F.col("seq") % 3 == part).coalesce(1).write.mode("append").parquet(f"{workdir}/readings.parquet")
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    monkeypatch.setattr(streams, "work_path", lambda _, name: f"{workdir}/{name}")
+    found = streams.sliding_max_stream_job(spark, workdir)
+    assert sorted(found.collect()) == sorted(sensors.sliding_max_processing_time(spark, workdir).collect())
+    batches = spark.read.parquet(f"{workdir}/sliding-max/updates").select("batch_id").distinct().count()
+    assert batches == 3
