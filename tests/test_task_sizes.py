@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from riverkit.jobs import sensors
-from riverkit.operators import eventtime, routing
+from riverkit.operators import eventtime, routing, windows
 from riverkit.sources import read_table
 from riverkit.streaming import jobs as streams
 
@@ -42,3 +42,12 @@ def test_a_long_stream_of_windows_takes_several_batches(spark, workdir, monkeypa
     assert sorted(found.collect()) == sorted(sensors.sliding_max_processing_time(spark, workdir).collect())
     batches = spark.read.parquet(f"{workdir}/sliding-max/updates").select("batch_id").distinct().count()
     assert batches == 3
+
+
+def test_readings_are_aggregated_before_they_are_repeated_for_each_window(spark):
+    rows = spark.range(100).select(
+        F.col("id").alias("seq"), F.lit("a").alias("id"), F.col("id").alias("timestamp"), F.col("id").cast("double").alias("temperature")
+    )
+    for found in (windows.sliding_max(rows), windows.sliding_min(rows), windows.sliding_min_offset(rows)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < plan.index("Expand") < plan.rindex("Aggregate")
