@@ -250,20 +250,17 @@ def topic_word_count_job(spark: SparkSession, folder: str, topic: str = "demo-me
 # --- stateless streams -------------------------------------------------------------------
 
 def freezing_alert_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed reading lines on the main output and freezing alerts on a side output, both
-    written from one read of each micro-batch; returns the side output."""
+    """Parsed reading lines on the main output and freezing alerts on a side output, which are made
+    from what the main output wrote of each micro-batch; returns the side output."""
     run_dir = work_path(spark, "freezing")
     parsed = parsing.parse_readings(stream_table(spark, folder, "reading_lines"))
     main_path, side_path = os.path.join(run_dir, "main"), os.path.join(run_dir, "alerts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            main, side = routing.freezing_alerts(batch, keep=["line_id"])
-            main.write.mode("overwrite").parquet(os.path.join(main_path, f"batch_id={batch_id}"))
-            side.write.mode("overwrite").parquet(os.path.join(side_path, f"batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+        main = os.path.join(main_path, f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(main)
+        _, side = routing.freezing_alerts(batch.sparkSession.read.schema(parsed.schema).parquet(main), keep=["line_id"])
+        side.write.mode("overwrite").parquet(os.path.join(side_path, f"batch_id={batch_id}"))
 
     _run_batches(parsed, run_dir, write)
     return spark.read.schema("line_id long, id string, message string").parquet(side_path) \
@@ -445,22 +442,21 @@ def temperature_upsert_job(spark: SparkSession, folder: str, run_dir: str | None
 
 
 def reading_index_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reading as a search document for index 'sensor'; each micro-batch is written as
-    bulk request lines, and the documents are returned as ``(seq, index, doc)``."""
+    """Every reading as a search document for index 'sensor'; the documents of each micro-batch are
+    written, then read back as bulk request lines, so that no task holds them in memory. Returns
+    ``(seq, index, doc)``."""
     run_dir = work_path(spark, "index")
     docs = sinks.reading_documents(stream_table(spark, folder, "readings"))
     bulk, kept = os.path.join(run_dir, "bulk"), os.path.join(run_dir, "documents")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            sinks.bulk_lines(batch).write.mode("overwrite").text(os.path.join(bulk, f"batch_id={batch_id}"))
-            batch.write.mode("overwrite").parquet(os.path.join(kept, f"batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+        part = os.path.join(kept, f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(part)
+        written = batch.sparkSession.read.schema(docs.schema).parquet(part)
+        sinks.bulk_lines(written).write.mode("overwrite").text(os.path.join(bulk, f"batch_id={batch_id}"))
 
     _run_batches(docs, run_dir, write)
-    return spark.read.schema("seq long, index string, doc string").parquet(kept).select("seq", "index", "doc")
+    return spark.read.schema(docs.schema).parquet(kept).select("seq", "index", "doc")
 
 
 def write_partitions_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,3 +51,20 @@ def test_readings_are_aggregated_before_they_are_repeated_for_each_window(spark)
     for found in (windows.sliding_max(rows), windows.sliding_min(rows), windows.sliding_min_offset(rows)):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert 0 < plan.index("Expand") < plan.rindex("Aggregate")
+
+
+def test_stored_batches_are_not_held_in_memory(spark, workdir, monkeypatch):
+    def held(*_):
+        raise AssertionError("a batch was held in memory")
+
+    rows = [(i, f"s{i % 2}", 1_772_431_200 + i, float(i), datetime(2026, 3, 2, 6)) for i in range(40)]
+    spark.createDataFrame(rows, "seq long, id string, timestamp long, temperature double, received_at timestamp") \
+        .write.parquet(f"{workdir}/readings.parquet")
+    spark.createDataFrame([(i, f"s,{1_772_431_200 + i},{i}", rows[0][4]) for i in range(40)], "line_id long, value string, received_at timestamp") \
+        .write.parquet(f"{workdir}/reading_lines.parquet")
+    monkeypatch.setattr(type(spark.range(1)), "persist", held)
+    monkeypatch.setattr(streams, "work_path", lambda _, name: f"{workdir}/{name}")
+    docs = streams.reading_index_job(spark, workdir).collect()
+    lines = [x.value for x in spark.read.text(f"{workdir}/index/bulk").collect()]
+    assert len(docs) == 40 and sorted(lines[1::2]) == sorted(x.doc for x in docs)
+    assert streams.freezing_alert_stream_job(spark, workdir).count() == 32
