@@ -5,7 +5,11 @@ context restaurant, whose dishes are the words that follow it. All context resta
 parent, whose base is uniform. Seatings are sampled by Gibbs sweeps, and the predictive
 probabilities are taken from their averages.
 
-Pairs of words are counted, seated and looked up on the tasks, as tables that grow with the texts.
+Texts are kept as blocks of tokens. Each block sends its different pairs of words, compressed, to
+buckets by their hashes. A bucket counts and seats its pairs and answers every block that sent some,
+so that pairs are sent once and a pair has at most one entry a block, however common it is. What a
+bucket or a block needs to know about words it asks from the table of all words.
+
 The driver holds only the number of words by their guests in the parent, whose size is bounded by
 the root of twice the tokens: words with equally many guests there are equally likely.
 """
@@ -17,9 +21,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from riverkit.llm.frames import settled
+from riverkit.llm.frames import settled_lean
 from riverkit.llm.words import BASE, mix, slices, word_hashes
 from riverkit.session import ship_package
 
@@ -32,6 +36,14 @@ BASE_PRIOR = 0.1
 # Sweeps over the context restaurants, after which the tables hardly change any more.
 SWEEPS = 3
 
+BLOCK_BYTES = 8 << 20
+
+# Tokens for each bucket of pairs. One takes about 400 MB while its pairs are counted.
+BUCKET_TOKENS = 6_000_000
+
+# Pairs seated at a time.
+SEATED = 1 << 17
+
 
 class Parent(NamedTuple):
     guests: np.ndarray  # numbers of guests, ascending from 0 for unknown words
@@ -41,36 +53,140 @@ class Parent(NamedTuple):
         return self.chance[np.searchsorted(self.guests, np.rint(guests).astype(np.int64))]
 
 
-def token_stream(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with a 0 as each text's end, and the texts' bounds."""
-    words, bounds = word_hashes(column)
-    return np.insert(words, bounds[1:], 0), bounds + np.arange(len(bounds))
+def packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(value: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.input_stream(value.as_buffer(), compression="zstd").read(), kind)
+
+
+def steps(ascending: np.ndarray) -> np.ndarray:
+    """The first value and the differences to the next ones, which take less space when packed."""
+    return np.diff(ascending, prepend=ascending.dtype.type(0))
+
 
+def array_of(value: pa.Scalar) -> np.ndarray:
+    return value.values.to_numpy(zero_copy_only=False)
 
-def before(tokens: np.ndarray) -> np.ndarray:
-    """The token before each token; a text begins after an end."""
-    return np.append(np.uint64(0), tokens[:-1])
 
+def listed(values: np.ndarray | pa.Array) -> pa.Array:
+    """One row that holds all values."""
+    return pa.ListArray.from_arrays([0, len(values)], pa.array(values) if isinstance(values, np.ndarray) else values)
 
-def pair_hashes(tokens: np.ndarray) -> np.ndarray:
-    """One hash for each token and the one before it."""
-    return mix(before(tokens) * np.uint64(BASE) + tokens)
 
+def token_stream(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes with a 0 as each text's end, and the texts' numbers of tokens."""
+    tokens, lengths = [], []
+    for piece in slices([part], "text"):
+        words, bounds = word_hashes(piece["text"])
+        tokens.append(np.insert(words, bounds[1:], 0))
+        lengths.append(np.diff(bounds) + 1)
+    return np.concatenate(tokens), np.concatenate(lengths)
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """How often (``n``) each ``word`` follows each other one (``above``); 0 stands for the end."""
+
+def pair_hashes(above: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each word and the one before it."""
+    return mix(above * np.uint64(BASE) + word)
+
+
+def block_pairs(at: np.ndarray) -> np.ndarray:
+    """Each token and the one before it as one number, given the tokens' places among the block's
+    words. A text begins after an end, with which the block closes."""
+    return np.append(at[-1], at[:-1]).astype(np.int64) << 32 | at
+
+
+def token_blocks(texts: DataFrame) -> DataFrame:
+    """``texts`` (``id``, ``text``, ``learn``, ``wanted``) as blocks of tokens: the block's different
+    ``words``, how often each is in texts to learn from (``n``), and every token's place among them
+    (``word_at``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 16 << 20):
-            tokens = token_stream(part["text"])[0]
-            pair, first, count = np.unique(pair_hashes(tokens), return_index=True, return_counts=True)
-            columns = (pair, before(tokens)[first], tokens[first])
-            yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in columns), pa.array(count)], names=["pair", "above", "word", "n"])
-
-    return docs.mapInArrow(run, "pair long, above long, word long, n long").groupBy("pair").agg(
-        F.min("above").alias("above"), F.min("word").alias("word"), F.sum("n").alias("n")
+        from pyspark import TaskContext
+
+        for number, part in enumerate(slices(batches, "text", BLOCK_BYTES)):
+            tokens, lengths = token_stream(part)
+            words, at = np.unique(tokens, return_inverse=True)
+            learn = np.repeat(part["learn"].to_numpy(zero_copy_only=False), lengths)
+            columns = {
+                "block": pa.array([TaskContext.get().partitionId() << 32 | number]), "size": pa.array([len(tokens)]),
+                **{x: listed(part[x]) for x in ("id", "learn", "wanted")}, "lengths": pa.array([packed(lengths)]),
+                "word_at": pa.array([packed(at.astype(np.int32))]), "words": listed(words.view(np.int64)),
+                "n": listed(np.bincount(at[learn], minlength=len(words)).astype(np.int32)),
+            }
+            yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
+
+    return settled_lean(texts.mapInArrow(
+        run, f"block long, size long, id array<{texts.schema['id'].dataType.simpleString()}>, learn array<boolean>, "
+        "wanted array<boolean>, lengths binary, word_at binary, words array<long>, n array<int>",
+    ))
+
+
+def count_pairs(blocks: DataFrame) -> DataFrame:
+    """Buckets of the pairs of words in ``blocks``.
+
+    Of the pairs met more than once in texts to learn from, a bucket has the different ``words``, the
+    places of both among them (``above_at``, ``word_at``) and how often they were met (``n``). It starts with one
+    table for each; ``guests`` and ``own`` say how many fewer tables than customers that makes for each
+    word and in its restaurant. ``codes`` has for every block, by its pairs' hashes, 0 for a pair not
+    met, 1 for one met once, and else its place among the others plus 2."""
+    buckets = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // BUCKET_TOKENS
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                words = array_of(batch["words"][row]).view(np.uint64)
+                learn = np.repeat(array_of(batch["learn"][row]), unpacked(batch["lengths"][row], np.int64))
+                pairs = np.sort(block_pairs(unpacked(batch["word_at"][row], np.int32)) << 1 | learn)
+                first = np.flatnonzero(np.diff(pairs >> 1, prepend=-1))
+                count = np.add.reduceat(pairs & 1, first)
+                above, word = pairs[first] >> 33, pairs[first] >> 1 & 0xFFFFFFFF
+                bucket = bucket_of(pair_hashes(words[above], words[word]), buckets)
+                order = np.argsort(bucket, kind="stable")
+                for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                    used = np.zeros(len(words), bool)
+                    used[above[part]] = used[word[part]] = True
+                    place = np.cumsum(used, dtype=np.int32) - np.int32(1)
+                    columns = (steps(words[used]), steps(place[above[part]]), place[word[part]], count[part])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([int(bucket[part[0]])]), batch["block"].slice(row, 1), *(pa.array([packed(x)]) for x in columns)], names=["bucket", "block", "words", "above", "word", "n"]
+                    )
+
+    def merge(table: pa.Table) -> pa.Table:
+        names = [np.cumsum(unpacked(x, np.uint64)) for x in table["words"]]
+        above = np.concatenate([x[np.cumsum(unpacked(at, np.int32))] for x, at in zip(names, table["above"])])
+        word = np.concatenate([x[unpacked(at, np.int32)] for x, at in zip(names, table["word"])])
+        counts = [unpacked(x, np.int64) for x in table["n"]]
+        _, first, pair = np.unique(pair_hashes(above, word), return_index=True, return_inverse=True)
+        n = np.bincount(pair, np.concatenate(counts)).astype(np.int64)
+        more = n > 1
+        code = np.where(more, np.cumsum(more) + 1, n).astype(np.int32)
+        ends = np.cumsum([len(x) for x in counts])
+        codes = [packed(code[np.sort(x)]) for x in np.split(pair, ends[:-1])]
+        first, n = first[more], n[more]
+        words, at = np.unique(np.concatenate([above[first], word[first]]), return_inverse=True)
+        above_at, word_at = np.split(at.astype(np.int32), 2)
+        columns = {
+            "bucket": table["bucket"].combine_chunks()[:1], "words": listed(words.view(np.int64)),
+            **{name: listed(np.bincount(x, 1 - n, len(words)).astype(float)) for name, x in (("guests", word_at), ("own", above_at))},
+            **{name: pa.array([packed(x)]) for name, x in (("above_at", above_at), ("word_at", word_at), ("n", n))},
+            "blocks": listed(table["block"].combine_chunks()), "codes": listed(pa.array(codes, pa.binary())),
+        }
+        return pa.table(columns)
+
+    return settled_lean(
+        blocks.select("block", "learn", "lengths", "word_at", "words").mapInArrow(send, "bucket long, block long, words binary, above binary, word binary, n binary")
+        .groupBy("bucket").applyInArrow(
+            merge, "bucket long, words array<long>, guests array<double>, own array<double>, above_at binary, word_at binary, n binary, "
+            "blocks array<long>, codes array<binary>",
+        )
     )
 
 
+def bucket_of(pairs: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are ranges of hashes, so those of one block follow each other in the order of its pairs."""
+    return ((pairs >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Sample the tables of each dish: its customers come in one after the other and open a table
     in proportion to ``opening``, or join one in proportion to the customers there less the
@@ -107,18 +223,13 @@ def word_probabilities(count: np.ndarray, words: np.ndarray, discount: float, rn
     return mean / SAMPLES
 
 
-def tally(pairs: DataFrame) -> DataFrame:
+def tally(counts: DataFrame, seated: DataFrame) -> DataFrame:
     """For each word its count (``n``), its tables in all context restaurants, which are its
-    ``guests`` in the parent, and the tables in its own restaurant (``own``)."""
-    none = F.lit(0.0)
-    return add_up(
-        pairs.select("word", "n", F.col("tables").alias("guests"), none.alias("own"))
-        .unionAll(pairs.select("above", F.lit(0).cast("long"), none, "tables"))
-    )
-
-
-def add_up(words: DataFrame) -> DataFrame:
-    return words.groupBy("word").agg(*(F.sum(x).alias(x) for x in ("n", "guests", "own")))
+    ``guests`` in the parent, and the tables in its own restaurant (``own``). Both are its count less
+    the customers of ``seated`` pairs who joined a table."""
+    joined = seated.select(F.inline(F.arrays_zip("words", "guests", "own"))).select(F.col("words").alias("word"), F.lit(0).alias("n"), "guests", "own")
+    rows = counts.select("word", "n", F.col("n").cast("double").alias("guests"), F.col("n").cast("double").alias("own")).unionAll(joined)
+    return settled_lean(rows.groupBy("word").agg(*(F.sum(x).alias(x) for x in ("n", "guests", "own"))))
 
 
 def parent_of(words: DataFrame, discount: float) -> Parent:
@@ -128,114 +239,164 @@ def parent_of(words: DataFrame, discount: float) -> Parent:
     return Parent(guests, word_probabilities(guests, kinds, discount, np.random.default_rng(0)))
 
 
+def ask(rows: DataFrame, key: str, words: DataFrame) -> DataFrame:
+    """What the table of ``words`` knows of the words that each row lists, in their order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                at = array_of(batch["pos"][row])
+                known = np.zeros((3, at.max() + 1))
+                for values, name in zip(known, ("n", "guests", "own")):
+                    values[at] = array_of(batch[name][row])
+                yield pa.RecordBatch.from_arrays([batch[key].slice(row, 1), pa.array([packed(known)])], names=[key, "known"])
+
+    return settled_lean(
+        rows.select(key, F.posexplode("words").alias("pos", "word")).join(words, "word")
+        .groupBy(key).agg(*(F.collect_list(x).alias(x) for x in ("pos", "n", "guests", "own")))
+        .mapInArrow(run, f"{key} long, known binary")
+    )
+
+
+def answers(known: pa.Scalar, size: int) -> np.ndarray:
+    """Each listed word's count, guests and own tables; 0 for unknown words."""
+    found = unpacked(known, np.float64).reshape(3, -1) if known.is_valid else np.zeros((3, 0))
+    return np.pad(found, ((0, 0), (0, size - found.shape[1])))
+
+
 def sweep(pairs: DataFrame, words: DataFrame, parent: Parent, discount: float) -> DataFrame:
-    """``pairs`` with their mean number of ``tables`` over newly sampled seatings."""
+    """The mean number of ``tables`` of the ``pairs`` in each bucket over newly sampled seatings."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                n, guests, own = (batch[x].to_numpy() for x in ("n", "guests", "own"))
-                rng = np.random.default_rng(batch["pair"][0].as_py() & (1 << 63) - 1)
-                opening = (STRENGTH + discount * own) * parent.of(guests)
-                tables = seat(np.tile(n, (COPIES, 1)), opening, discount, rng).mean(0)
-                yield pa.RecordBatch.from_arrays([*(batch[x] for x in ("pair", "above", "word", "n")), pa.array(tables)], names=["pair", "above", "word", "n", "tables"])
-
-    return (
-        pairs.select("pair", "above", "word", "n")
-        .join(words.select("word", "guests"), "word").join(words.select(F.col("word").alias("above"), "own"), "above")
-        .select("pair", "above", "word", "n", "guests", "own").sortWithinPartitions("pair")  # the same draws in every run
-        .mapInArrow(run, "pair long, above long, word long, n long, tables double")
+            for row in range(len(batch)):
+                above, word = (unpacked(batch[x][row], np.int32) for x in ("above_at", "word_at"))
+                n, size = unpacked(batch["n"][row], np.int64), len(batch["words"][row])
+                _, guests, own = answers(batch["known"][row], size)
+                opening = (STRENGTH + discount * own[above]) * parent.of(guests)[word]
+                rng = np.random.default_rng(batch["bucket"][row].as_py())
+                tables = np.concatenate([
+                    seat(np.tile(n[i:i + SEATED], (COPIES, 1)), opening[i:i + SEATED], discount, rng).mean(0) for i in range(0, len(n), SEATED)
+                ] or [np.empty(0)])
+                joined = [listed(np.bincount(x, tables - n, size).astype(float)) for x in (word, above)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["bucket"].slice(row, 1), batch["words"].slice(row, 1), *joined, pa.array([packed(tables)])],
+                    names=["bucket", "words", "guests", "own", "tables"],
+                )
+
+    rows = pairs.select("bucket", "words", "above_at", "word_at", "n")
+    return settled_lean(
+        rows.join(ask(rows, "bucket", words), "bucket", "left")
+        .mapInArrow(run, "bucket long, words array<long>, guests array<double>, own array<double>, tables binary")
     )
 
 
-def train(docs: DataFrame) -> tuple[DataFrame, DataFrame, Parent, float]:
-    """The model of ``docs`` (``text``): the seated pairs, the tallied words, the parent's
-    probabilities and the discount. A pair met once always has one table."""
-    pairs = settled(count_pairs(docs).withColumn("tables", F.lit(1.0)))
-    once, more = pairs.where("n = 1"), pairs.where("n > 1")
-    still = settled(tally(once))
-    words = settled(add_up(still.unionAll(tally(more))))
-    single, double = words.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+class Model(NamedTuple):
+    pairs: DataFrame  # buckets of counted pairs
+    seated: DataFrame  # their tables
+    words: DataFrame
+    parent: Parent
+    discount: float
+
+
+def fit(blocks: DataFrame) -> Model:
+    """The model of the texts to learn from. A pair met once always has one table."""
+    counts = settled_lean(
+        blocks.select(F.inline(F.arrays_zip("words", "n"))).where("n > 0").groupBy(F.col("words").alias("word")).agg(F.sum("n").alias("n"))
+    )
+    pairs = seated = count_pairs(blocks)
+    single, double = counts.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = float(np.clip(single / max(single + 2 * double, 1), 0.1, 0.9))
-    parent = parent_of(words, discount)
+    words = tally(counts, seated)
     for _ in range(SWEEPS):
-        more = settled(sweep(more, words, parent, discount))
-        words = settled(add_up(still.unionAll(tally(more))))
-        parent = parent_of(words, discount)
-    return once.unionAll(more), words, parent, discount
+        seated = sweep(pairs, words, parent_of(words, discount), discount)
+        words = tally(counts, seated)
+    return Model(pairs, seated, words, parent_of(words, discount), discount)
+
+
+def train(docs: DataFrame) -> tuple[DataFrame, DataFrame, Parent, float]:
+    """The model of ``docs`` (``text``) as tables: the seated pairs, the tallied words, the parent's
+    probabilities and the discount. Pairs met once are one row for each word ``above``, without a ``word``."""
+    ship_package(docs.sparkSession)
+    pairs, seated, words, parent, discount = fit(token_blocks(docs.select(F.lit(0).alias("id"), "text", F.lit(True).alias("learn"), F.lit(False).alias("wanted"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                names = array_of(batch["words"][row])
+                columns = [names[unpacked(batch[x][row], np.int32)] for x in ("above_at", "word_at")]
+                columns += [unpacked(batch["n"][row], np.int64), unpacked(batch["tables"][row], np.float64)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["above", "word", "n", "tables"])
+
+    more = pairs.join(seated.select("bucket", "tables"), "bucket").select("words", "above_at", "word_at", "n", "tables").mapInArrow(run, "above long, word long, n long, tables double")
+    once = (
+        words.select("word", "n").unionAll(more.select("above", -F.col("n"))).groupBy(F.col("word").alias("above")).agg(F.sum("n").alias("n"))
+        .select("above", F.lit(None).cast("long").alias("word"), "n", F.col("n").cast("double").alias("tables"))
+    )
+    return more.unionAll(once), words, parent, discount
 
 
 def perplexity_scores(
-    docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, training: DataFrame | Column, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Score every text of ``docs`` with a model of the texts of ``training``.
+    """Score every text of ``docs`` with a model of the texts of ``training``: another table, or a
+    condition on ``docs``, which saves reading and sending the texts twice.
 
     Returns ``key``, ``n_tokens`` (words and the end), ``n_known`` (tokens met in training),
     ``train_tokens``, ``base_score`` (log10 probability under smoothed word counts) and ``score``
     (log10 probability under the model; perplexity is ``10 ** (-score / n_tokens)``).
 
-    Each block of documents asks for its distinct words and pairs, so that none brings more than
-    one row per block. A null or empty text is one end. Without training rows every token is unknown.
+    A null or empty text is one end. Without training rows every token is unknown.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    pairs, words, parent, discount = train(training.select(F.col(text).alias("text")))
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    id_type = docs.schema["id"].dataType.simpleString()
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        for number, part in enumerate(slices(batches, "text", 4 << 20)):
-            tokens, bounds = token_stream(part["text"])
-            asked = [np.unique(x, return_inverse=True) for x in (tokens, pair_hashes(tokens))]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([TaskContext.get().partitionId() << 32 | number]), pa.ListArray.from_arrays([0, len(part)], part["id"]),
-                    *(pa.array([x.astype(np.int32).tobytes()]) for x in (bounds, asked[0][1], asked[1][1])),
-                    *(pa.ListArray.from_arrays([0, len(x)], pa.array(x.view(np.int64))) for x, _ in asked),
-                ],
-                names=["block", "ids", "bounds", "word_at", "pair_at", "words", "pairs"],
-            )
+    apart = isinstance(training, DataFrame)
+    learn = F.lit(False) if apart else F.coalesce(training, F.lit(False))
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), learn.alias("learn"), F.lit(True).alias("wanted"))
+    id_type = texts.schema["id"].dataType.simpleString()
+    if apart:
+        texts = texts.unionAll(training.select(F.lit(None).cast(id_type), text, F.lit(True), F.lit(False)))
+    blocks = token_blocks(texts)
+    pairs, seated, words, parent, discount = fit(blocks)
+
+    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                n, tables = unpacked(batch["n"][row], np.int64), unpacked(batch["tables"][row], np.float64)
+                seats = np.array([[0, 1, *n], [0, COPIES, *np.rint(tables * COPIES).astype(np.int64)]])
+                for block, codes in zip(batch["blocks"][row].values, batch["codes"][row].values):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([block.as_py()]), batch["bucket"].slice(row, 1), pa.array([packed(seats[:, unpacked(codes, np.int32)])])], names=["block", "bucket", "seats"]
+                    )
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         norm = np.log10(total + BASE_PRIOR * (kinds + 1))
-
-        def answers(found: pa.Scalar, at: np.ndarray, name: str) -> np.ndarray:
-            value = np.zeros(int(at.max()) + 1)
-            if found.values is not None:
-                value[found.values.field("pos").to_numpy()] = found.values.field(name).to_numpy()
-            return value
-
         for batch in batches:
             for row in range(len(batch)):
-                ids = batch["ids"][row].values
-                bounds, word, pair = (np.frombuffer(batch[x][row].as_py(), np.int32) for x in ("bounds", "word_at", "pair_at"))
-                n, guests, own = (answers(batch["known"][row], word, x) for x in ("n", "guests", "own"))
-                above = np.append(word[bounds[1] - 1], word[:-1])
-                seated = answers(batch["seated"][row], pair, "share")[pair]
-                chance = (seated + (STRENGTH + discount * own)[above] * parent.of(guests)[word]) / (STRENGTH + n[above])
-                known, base, score = (np.add.reduceat(x, bounds[:-1]) for x in ((n > 0)[word].astype(np.int64), np.log10(n + BASE_PRIOR)[word], np.log10(chance)))
-                length = np.diff(bounds).astype(np.int64)
+                names = array_of(batch["words"][row]).view(np.uint64)
+                word, length = unpacked(batch["word_at"][row], np.int32), unpacked(batch["lengths"][row], np.int64)
+                n, guests, own = answers(batch["known"][row], len(names))
+                distinct, pair = np.unique(block_pairs(word), return_inverse=True)
+                parts = sorted(batch["seats"][row].values, key=lambda x: x["bucket"].as_py())
+                customers, tables = np.concatenate([unpacked(x["seats"], np.int64).reshape(2, -1) for x in parts], axis=1)
+                share = np.empty(len(distinct))
+                share[np.argsort(pair_hashes(names[distinct >> 32], names[distinct & 0xFFFFFFFF]))] = customers - discount * tables / COPIES
+                above = np.append(word[-1], word[:-1])
+                chance = (share[pair] + (STRENGTH + discount * own)[above] * parent.of(guests)[word]) / (STRENGTH + n[above])
+                first = np.cumsum(length) - length
+                known, base, score = (np.add.reduceat(x, first) for x in ((n > 0)[word].astype(np.int64), np.log10(n + BASE_PRIOR)[word], np.log10(chance)))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(length), pa.array(known), pa.array(np.full(len(ids), total, np.int64)), pa.array(base - length * norm), pa.array(score)],
+                    [batch["id"][row].values, pa.array(length), pa.array(known), pa.array(np.full(len(length), total, np.int64)), pa.array(base - length * norm), pa.array(score)],
                     names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+                ).filter(batch["wanted"][row].values)
 
-    made = settled(docs.mapInArrow(
-        blocks, f"block long, ids array<{id_type}>, bounds binary, word_at binary, pair_at binary, words array<long>, pairs array<long>"
-    ))
-    known = (
-        made.select("block", F.posexplode("words").alias("pos", "word")).join(words, "word")
-        .groupBy("block").agg(F.collect_list(F.struct("pos", "n", "guests", "own")).alias("known"))
+    seats = settled_lean(
+        pairs.select("bucket", "n", "blocks", "codes").join(seated.select("bucket", "tables"), "bucket")
+        .mapInArrow(reply, "block long, bucket long, seats binary").groupBy("block").agg(F.collect_list(F.struct("bucket", "seats")).alias("seats"))
     )
-    seated = (
-        made.select("block", F.posexplode("pairs").alias("pos", "pair"))
-        .join(pairs.select("pair", (F.col("n") - discount * F.col("tables")).alias("share")), "pair")
-        .groupBy("block").agg(F.collect_list(F.struct("pos", "share")).alias("seated"))
-    )
-    return (
-        made.drop("words", "pairs").join(known, "block", "left").join(seated, "block", "left")
-        .select("ids", "bounds", "word_at", "pair_at", "known", "seated")
+    del pairs, seated  # here and below: their checkpoints are no longer needed
+    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    known = ask(blocks, "block", words)
+    del words
+    return settled_lean(
+        blocks.select("block", "id", "wanted", "lengths", "word_at", "words").join(known, "block", "left").join(seats, "block")
         .mapInArrow(finish, f"id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
         .withColumnRenamed("id", key)
     )

@@ -65,7 +65,7 @@ def perplexity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of all documents, learned from nine tenths of them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = id_remainder(F.col("doc_id"), 10) == 0
-    return language_model.perplexity_scores(docs, docs.where(~held_out)).select(
+    return language_model.perplexity_scores(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 

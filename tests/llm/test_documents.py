@@ -15,6 +15,7 @@ from riverkit.llm import (
     bpe, components, decontamination, exact_dedup, html_text, language, language_model, near_dedup, quality,
     sharding, toxicity,
 )
+from riverkit.session import shared_dir
 
 SCHEMA = "doc_id long, text string, size string, score string, id string"
 LETTERS = {"en": "the of and thing ing tion her", "de": "der und sch keit ung ein ß", "fr": "les eau que é è aux ment"}
@@ -217,6 +218,32 @@ def test_rare_words_are_predicted_from_the_word_before(spark):
     assert found[0].score > found[1].score + 3
 
 
+def test_word_pairs_take_little_disk(spark):
+    """Nearly every pair of words is another one, and each used to be stored as a row of its own."""
+    rng = random.Random(5)
+    docs = table(spark, [" ".join(str(rng.randrange(3000)) for _ in range(2000)) for _ in range(100)])
+    folder = shared_dir(spark).removeprefix("file://")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, x)) for at, _, names in os.walk(folder) for x in names)
+
+    before = stored()
+    assert len(language_model.perplexity_scores(docs, docs).collect()) == 100
+    assert 0 < stored() - before < 20 * 200_000
+
+
+def test_scores_do_not_depend_on_blocks_and_buckets(spark, texts, monkeypatch):
+    docs = table(spark, texts)
+    whole = by_id(language_model.perplexity_scores(docs.coalesce(1), docs.where("doc_id % 5 > 0")))
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 1000)
+    parts = by_id(language_model.perplexity_scores(docs.repartition(5), F.col("doc_id") % 5 > 0))
+    assert len(parts) == len(whole) == len(texts)
+    for i, x in whole.items():
+        assert (parts[i].n_tokens, parts[i].n_known, parts[i].train_tokens) == (x.n_tokens, x.n_known, x.train_tokens)
+        assert math.isclose(parts[i].base_score, x.base_score, rel_tol=1e-9)
+        assert math.isclose(parts[i].score, x.score, rel_tol=0.02)  # seatings are sampled anew
+
+
 def test_word_model_is_a_distribution(spark, texts):
     import numpy as np
 
