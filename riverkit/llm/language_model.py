@@ -8,7 +8,8 @@ probabilities are taken from their averages.
 Texts are kept as blocks of tokens. Each block sends its different pairs of words, compressed, to
 buckets by their hashes. A bucket counts and seats its pairs and answers every block that sent some,
 so that pairs are sent once and a pair has at most one entry a block, however common it is. What a
-bucket or a block needs to know about words it asks from the table of all words.
+bucket or a block needs to know about words it asks from the table of all words, which is dealt by
+ranges of hashes.
 
 The driver holds only the number of words by their guests in the parent, whose size is bounded by
 the root of twice the tokens: words with equally many guests there are equally likely.
@@ -17,6 +18,7 @@ the root of twice the tokens: words with equally many guests there are equally l
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +43,12 @@ BLOCK_BYTES = 8 << 20
 # Tokens for each bucket of pairs. One takes about 400 MB while its pairs are counted.
 BUCKET_TOKENS = 6_000_000
 
+# The buckets are filled in so many turns, and the disk holds the pairs sent in one turn only.
+TURNS = 2
+
+# Ranges of words, or as many as there are buckets.
+WORD_RANGES = 64
+
 # Pairs seated at a time.
 SEATED = 1 << 17
 
@@ -54,11 +62,13 @@ class Parent(NamedTuple):
 
 
 def packed(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+    """Compressed values: first the lowest byte of each, then the next ones, which are often all 0."""
+    return pa.compress(values.ravel().view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(value: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.input_stream(value.as_buffer(), compression="zstd").read(), kind)
+    raw = np.frombuffer(pa.input_stream(value.as_buffer(), compression="zstd").read(), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def steps(ascending: np.ndarray) -> np.ndarray:
@@ -66,6 +76,14 @@ def steps(ascending: np.ndarray) -> np.ndarray:
     return np.diff(ascending, prepend=ascending.dtype.type(0))
 
 
+def packed_words(ascending: np.ndarray) -> bytes:
+    return packed(steps(ascending))
+
+
+def unpacked_words(value: pa.Scalar) -> np.ndarray:
+    return np.cumsum(unpacked(value, np.uint64))
+
+
 def array_of(value: pa.Scalar) -> np.ndarray:
     return value.values.to_numpy(zero_copy_only=False)
 
@@ -99,7 +117,7 @@ def block_pairs(at: np.ndarray) -> np.ndarray:
 def token_blocks(texts: DataFrame) -> DataFrame:
     """``texts`` (``id``, ``text``, ``learn``, ``wanted``) as blocks of tokens: the block's different
     ``words``, how often each is in texts to learn from (``n``), and every token's place among them
-    (``word_at``)."""
+    (``word_at``). Here and below, ``words`` are in the order of their hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -110,39 +128,51 @@ def token_blocks(texts: DataFrame) -> DataFrame:
             columns = {
                 "block": pa.array([TaskContext.get().partitionId() << 32 | number]), "size": pa.array([len(tokens)]),
                 **{x: listed(part[x]) for x in ("id", "learn", "wanted")}, "lengths": pa.array([packed(lengths)]),
-                "word_at": pa.array([packed(at.astype(np.int32))]), "words": listed(words.view(np.int64)),
-                "n": listed(np.bincount(at[learn], minlength=len(words)).astype(np.int32)),
+                "word_at": pa.array([packed(at.astype(np.int32))]), "words": pa.array([packed_words(words)]),
+                "n": pa.array([packed(np.bincount(at[learn], minlength=len(words)))]),
             }
             yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
 
     return settled_lean(texts.mapInArrow(
         run, f"block long, size long, id array<{texts.schema['id'].dataType.simpleString()}>, learn array<boolean>, "
-        "wanted array<boolean>, lengths binary, word_at binary, words array<long>, n array<int>",
+        "wanted array<boolean>, lengths binary, word_at binary, words binary, n binary",
     ))
 
 
-def count_pairs(blocks: DataFrame) -> DataFrame:
-    """Buckets of the pairs of words in ``blocks``.
+def each_word(rows: DataFrame, kind: str, *names: str) -> DataFrame:
+    """One row for each word that ``rows`` list, with its values, which are of one kind."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                values = [unpacked(batch[x][row], np.dtype(kind)) for x in names]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (unpacked_words(batch["words"][row]).view(np.int64), *values)], names=["word", *names])
+
+    return rows.select("words", *names).mapInArrow(run, ", ".join(["word long", *(f"{x} {kind}" for x in names)]))
+
+
+def count_pairs(blocks: DataFrame, buckets: int) -> DataFrame:
+    """The pairs of words in ``blocks``, in so many buckets.
 
     Of the pairs met more than once in texts to learn from, a bucket has the different ``words``, the
     places of both among them (``above_at``, ``word_at``) and how often they were met (``n``). It starts with one
     table for each; ``guests`` and ``own`` say how many fewer tables than customers that makes for each
     word and in its restaurant. ``codes`` has for every block, by its pairs' hashes, 0 for a pair not
     met, 1 for one met once, and else its place among the others plus 2."""
-    buckets = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // BUCKET_TOKENS
+    turns = min(TURNS, buckets)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                words = array_of(batch["words"][row]).view(np.uint64)
+                words = unpacked_words(batch["words"][row])
                 learn = np.repeat(array_of(batch["learn"][row]), unpacked(batch["lengths"][row], np.int64))
                 pairs = np.sort(block_pairs(unpacked(batch["word_at"][row], np.int32)) << 1 | learn)
                 first = np.flatnonzero(np.diff(pairs >> 1, prepend=-1))
                 count = np.add.reduceat(pairs & 1, first)
                 above, word = pairs[first] >> 33, pairs[first] >> 1 & 0xFFFFFFFF
                 bucket = bucket_of(pair_hashes(words[above], words[word]), buckets)
-                order = np.argsort(bucket, kind="stable")
-                for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                order = np.flatnonzero(bucket % turns == turn)
+                order = order[np.argsort(bucket[order], kind="stable")]
+                for part in np.split(order, np.flatnonzero(np.diff(bucket[order], prepend=-1)))[1:]:
                     used = np.zeros(len(words), bool)
                     used[above[part]] = used[word[part]] = True
                     place = np.cumsum(used, dtype=np.int32) - np.int32(1)
@@ -152,7 +182,7 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
                     )
 
     def merge(table: pa.Table) -> pa.Table:
-        names = [np.cumsum(unpacked(x, np.uint64)) for x in table["words"]]
+        names = [unpacked_words(x) for x in table["words"]]
         above = np.concatenate([x[np.cumsum(unpacked(at, np.int32))] for x, at in zip(names, table["above"])])
         word = np.concatenate([x[unpacked(at, np.int32)] for x, at in zip(names, table["word"])])
         counts = [unpacked(x, np.int64) for x in table["n"]]
@@ -166,25 +196,25 @@ def count_pairs(blocks: DataFrame) -> DataFrame:
         words, at = np.unique(np.concatenate([above[first], word[first]]), return_inverse=True)
         above_at, word_at = np.split(at.astype(np.int32), 2)
         columns = {
-            "bucket": table["bucket"].combine_chunks()[:1], "words": listed(words.view(np.int64)),
-            **{name: listed(np.bincount(x, 1 - n, len(words)).astype(float)) for name, x in (("guests", word_at), ("own", above_at))},
+            "bucket": table["bucket"].combine_chunks()[:1], "words": pa.array([packed_words(words)]),
+            **{name: pa.array([packed(np.bincount(x, 1 - n, len(words)).astype(float))]) for name, x in (("guests", word_at), ("own", above_at))},
             **{name: pa.array([packed(x)]) for name, x in (("above_at", above_at), ("word_at", word_at), ("n", n))},
             "blocks": listed(table["block"].combine_chunks()), "codes": listed(pa.array(codes, pa.binary())),
         }
         return pa.table(columns)
 
-    return settled_lean(
-        blocks.select("block", "learn", "lengths", "word_at", "words").mapInArrow(send, "bucket long, block long, words binary, above binary, word binary, n binary")
+    return reduce(DataFrame.unionAll, [settled_lean(
+        blocks.select("block", "learn", "lengths", "word_at", "words")
+        .mapInArrow(partial(send, turn=turn), "bucket long, block long, words binary, above binary, word binary, n binary")
         .groupBy("bucket").applyInArrow(
-            merge, "bucket long, words array<long>, guests array<double>, own array<double>, above_at binary, word_at binary, n binary, "
-            "blocks array<long>, codes array<binary>",
+            merge, "bucket long, words binary, guests binary, own binary, above_at binary, word_at binary, n binary, blocks array<long>, codes array<binary>",
         )
-    )
+    ) for turn in range(turns)])
 
 
-def bucket_of(pairs: np.ndarray, buckets: int) -> np.ndarray:
-    """Buckets are ranges of hashes, so those of one block follow each other in the order of its pairs."""
-    return ((pairs >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are ranges of hashes, so those of one block follow each other in the order of its hashes."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -227,7 +257,7 @@ def tally(counts: DataFrame, seated: DataFrame) -> DataFrame:
     """For each word its count (``n``), its tables in all context restaurants, which are its
     ``guests`` in the parent, and the tables in its own restaurant (``own``). Both are its count less
     the customers of ``seated`` pairs who joined a table."""
-    joined = seated.select(F.inline(F.arrays_zip("words", "guests", "own"))).select(F.col("words").alias("word"), F.lit(0).alias("n"), "guests", "own")
+    joined = each_word(seated, "double", "guests", "own").select("word", F.lit(0).alias("n"), "guests", "own")
     rows = counts.select("word", "n", F.col("n").cast("double").alias("guests"), F.col("n").cast("double").alias("own")).unionAll(joined)
     return settled_lean(rows.groupBy("word").agg(*(F.sum(x).alias(x) for x in ("n", "guests", "own"))))
 
@@ -239,44 +269,61 @@ def parent_of(words: DataFrame, discount: float) -> Parent:
     return Parent(guests, word_probabilities(guests, kinds, discount, np.random.default_rng(0)))
 
 
-def ask(rows: DataFrame, key: str, words: DataFrame) -> DataFrame:
-    """What the table of ``words`` knows of the words that each row lists, in their order."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def ask(rows: DataFrame, key: str, words: DataFrame, buckets: int) -> DataFrame:
+    """What the table of ``words`` knows of the words that each row lists. Both are dealt by ranges of
+    hashes; a row asks each range once, for all its words there."""
+    ranges = max(WORD_RANGES, buckets)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                at = array_of(batch["pos"][row])
-                known = np.zeros((3, at.max() + 1))
-                for values, name in zip(known, ("n", "guests", "own")):
-                    values[at] = array_of(batch[name][row])
-                yield pa.RecordBatch.from_arrays([batch[key].slice(row, 1), pa.array([packed(known)])], names=[key, "known"])
+                names = unpacked_words(batch["words"][row])
+                at = bucket_of(names, ranges)
+                first = np.flatnonzero(np.diff(at, prepend=-1))
+                asked = [packed_words(x) for x in np.split(names, first)[1:]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), batch[key][row].as_py())), pa.array(at[first]), pa.array(asked, pa.binary())], names=[key, "range", "words"]
+                )
 
+    def reply(asked: pa.Table, known: pa.Table) -> pa.Table:
+        names = known["word"].to_numpy().view(np.uint64)
+        order = np.argsort(names)
+        names = np.append(names[order], np.uint64(2**64 - 1))  # where unknown words above all others are looked up
+        values = np.pad([known[x].to_numpy()[order].astype(float) for x in ("n", "guests", "own")], ((0, 0), (0, 1)))
+        found = []
+        for wanted in map(unpacked_words, asked["words"]):
+            at = np.searchsorted(names, wanted)
+            found.append(packed(np.where(names[at] == wanted, values[:, at], 0)))
+        return pa.table({key: asked[key], "range": asked["range"], "known": pa.array(found, pa.binary())})
+
+    dealt = words.withColumn("range", F.shiftright(F.shiftrightunsigned("word", 32) * ranges, 32))
     return settled_lean(
-        rows.select(key, F.posexplode("words").alias("pos", "word")).join(words, "word")
-        .groupBy(key).agg(*(F.collect_list(x).alias(x) for x in ("pos", "n", "guests", "own")))
-        .mapInArrow(run, f"{key} long, known binary")
+        rows.select(key, "words").mapInArrow(send, f"{key} long, range long, words binary").groupBy("range")
+        .cogroup(dealt.groupBy("range")).applyInArrow(reply, f"{key} long, range long, known binary")
+        .groupBy(key).agg(F.sort_array(F.collect_list(F.struct("range", "known"))).alias("known"))
     )
 
 
-def answers(known: pa.Scalar, size: int) -> np.ndarray:
+def answers(known: pa.Scalar) -> np.ndarray:
     """Each listed word's count, guests and own tables; 0 for unknown words."""
-    found = unpacked(known, np.float64).reshape(3, -1) if known.is_valid else np.zeros((3, 0))
-    return np.pad(found, ((0, 0), (0, size - found.shape[1])))
+    parts = known.values if known.is_valid else []
+    return np.concatenate([np.zeros((3, 0)), *(unpacked(x["known"], np.float64).reshape(3, -1) for x in parts)], axis=1)
 
 
-def sweep(pairs: DataFrame, words: DataFrame, parent: Parent, discount: float) -> DataFrame:
+def sweep(pairs: DataFrame, words: DataFrame, parent: Parent, discount: float, buckets: int) -> DataFrame:
     """The mean number of ``tables`` of the ``pairs`` in each bucket over newly sampled seatings."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 above, word = (unpacked(batch[x][row], np.int32) for x in ("above_at", "word_at"))
-                n, size = unpacked(batch["n"][row], np.int64), len(batch["words"][row])
-                _, guests, own = answers(batch["known"][row], size)
+                n = unpacked(batch["n"][row], np.int64)
+                _, guests, own = answers(batch["known"][row])
                 opening = (STRENGTH + discount * own[above]) * parent.of(guests)[word]
                 rng = np.random.default_rng(batch["bucket"][row].as_py())
                 tables = np.concatenate([
                     seat(np.tile(n[i:i + SEATED], (COPIES, 1)), opening[i:i + SEATED], discount, rng).mean(0) for i in range(0, len(n), SEATED)
                 ] or [np.empty(0)])
-                joined = [listed(np.bincount(x, tables - n, size).astype(float)) for x in (word, above)]
+                joined = [pa.array([packed(np.bincount(x, tables - n, len(own)).astype(float))]) for x in (word, above)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["bucket"].slice(row, 1), batch["words"].slice(row, 1), *joined, pa.array([packed(tables)])],
                     names=["bucket", "words", "guests", "own", "tables"],
@@ -284,8 +331,8 @@ def sweep(pairs: DataFrame, words: DataFrame, parent: Parent, discount: float) -
 
     rows = pairs.select("bucket", "words", "above_at", "word_at", "n")
     return settled_lean(
-        rows.join(ask(rows, "bucket", words), "bucket", "left")
-        .mapInArrow(run, "bucket long, words array<long>, guests array<double>, own array<double>, tables binary")
+        rows.join(ask(rows, "bucket", words, buckets), "bucket", "left")
+        .mapInArrow(run, "bucket long, words binary, guests binary, own binary, tables binary")
     )
 
 
@@ -295,33 +342,33 @@ class Model(NamedTuple):
     words: DataFrame
     parent: Parent
     discount: float
+    buckets: int
 
 
 def fit(blocks: DataFrame) -> Model:
     """The model of the texts to learn from. A pair met once always has one table."""
-    counts = settled_lean(
-        blocks.select(F.inline(F.arrays_zip("words", "n"))).where("n > 0").groupBy(F.col("words").alias("word")).agg(F.sum("n").alias("n"))
-    )
-    pairs = seated = count_pairs(blocks)
+    buckets = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // BUCKET_TOKENS
+    counts = settled_lean(each_word(blocks, "long", "n").where("n > 0").groupBy("word").agg(F.sum("n").alias("n")))
+    pairs = seated = count_pairs(blocks, buckets)
     single, double = counts.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = float(np.clip(single / max(single + 2 * double, 1), 0.1, 0.9))
     words = tally(counts, seated)
     for _ in range(SWEEPS):
-        seated = sweep(pairs, words, parent_of(words, discount), discount)
+        seated = sweep(pairs, words, parent_of(words, discount), discount, buckets)
         words = tally(counts, seated)
-    return Model(pairs, seated, words, parent_of(words, discount), discount)
+    return Model(pairs, seated, words, parent_of(words, discount), discount, buckets)
 
 
 def train(docs: DataFrame) -> tuple[DataFrame, DataFrame, Parent, float]:
     """The model of ``docs`` (``text``) as tables: the seated pairs, the tallied words, the parent's
     probabilities and the discount. Pairs met once are one row for each word ``above``, without a ``word``."""
     ship_package(docs.sparkSession)
-    pairs, seated, words, parent, discount = fit(token_blocks(docs.select(F.lit(0).alias("id"), "text", F.lit(True).alias("learn"), F.lit(False).alias("wanted"))))
+    pairs, seated, words, parent, discount, _ = fit(token_blocks(docs.select(F.lit(0).alias("id"), "text", F.lit(True).alias("learn"), F.lit(False).alias("wanted"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                names = array_of(batch["words"][row])
+                names = unpacked_words(batch["words"][row]).view(np.int64)
                 columns = [names[unpacked(batch[x][row], np.int32)] for x in ("above_at", "word_at")]
                 columns += [unpacked(batch["n"][row], np.int64), unpacked(batch["tables"][row], np.float64)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["above", "word", "n", "tables"])
@@ -354,7 +401,7 @@ def perplexity_scores(
     if apart:
         texts = texts.unionAll(training.select(F.lit(None).cast(id_type), text, F.lit(True), F.lit(False)))
     blocks = token_blocks(texts)
-    pairs, seated, words, parent, discount = fit(blocks)
+    pairs, seated, words, parent, discount, buckets = fit(blocks)
 
     def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -370,9 +417,9 @@ def perplexity_scores(
         norm = np.log10(total + BASE_PRIOR * (kinds + 1))
         for batch in batches:
             for row in range(len(batch)):
-                names = array_of(batch["words"][row]).view(np.uint64)
+                names = unpacked_words(batch["words"][row])
                 word, length = unpacked(batch["word_at"][row], np.int32), unpacked(batch["lengths"][row], np.int64)
-                n, guests, own = answers(batch["known"][row], len(names))
+                n, guests, own = answers(batch["known"][row])
                 distinct, pair = np.unique(block_pairs(word), return_inverse=True)
                 parts = sorted(batch["seats"][row].values, key=lambda x: x["bucket"].as_py())
                 customers, tables = np.concatenate([unpacked(x["seats"], np.int64).reshape(2, -1) for x in parts], axis=1)
@@ -393,7 +440,7 @@ def perplexity_scores(
     )
     del pairs, seated  # here and below: their checkpoints are no longer needed
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = ask(blocks, "block", words)
+    known = ask(blocks, "block", words, buckets)
     del words
     return settled_lean(
         blocks.select("block", "id", "wanted", "lengths", "word_at", "words").join(known, "block", "left").join(seats, "block")

@@ -232,6 +232,21 @@ def test_word_pairs_take_little_disk(spark):
     assert 0 < stored() - before < 20 * 200_000
 
 
+def test_blocks_of_tokens_take_little_disk(spark):
+    """Many different words, which used to be stored as whole numbers of 8 bytes with 4 for each count."""
+    rng = random.Random(6)
+    texts = table(spark, [" ".join(str(rng.randrange(50_000)) for _ in range(1000)) for _ in range(200)]).coalesce(1)
+    folder = shared_dir(spark).removeprefix("file://")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, x)) for at, _, names in os.walk(folder) for x in names)
+
+    before = stored()
+    blocks = language_model.token_blocks(texts.select(F.col("doc_id").alias("id"), "text", F.lit(True).alias("learn"), F.lit(True).alias("wanted")))
+    assert blocks.agg(F.sum("size")).first()[0] == 200 * 1001
+    assert 0 < stored() - before < 4.5 * 200_000
+
+
 def test_scores_do_not_depend_on_blocks_and_buckets(spark, texts, monkeypatch):
     docs = table(spark, texts)
     whole = by_id(language_model.perplexity_scores(docs.coalesce(1), docs.where("doc_id % 5 > 0")))
